@@ -1,26 +1,29 @@
-"""Incremental, insert-only loads of claims deliveries into the transactions target.
+"""Ordered, insert-only loads of batches (deliveries or files) into a target.
 
-A delivery-by-delivery load has to behave as if each delivery were merged
-on its own, in order: a row is inserted when no target row, as it stood
-before that delivery, shares its key. That is the same as asking, once for
-all pending deliveries together:
+An ordered load must behave as if each batch were merged on its own, in
+order: a row is inserted when no target row, as it stood before that
+batch, shares its key. That is the same as asking, once for all pending
+batches together:
 
 * is the key absent from the target as it stands now (a left anti join), and
-* is this the earliest pending delivery that carries the key
+* is this the earliest pending batch that carries the key
   (a grouped ``min`` per key, semi-joined back on the same partitioning)?
 
 Rows with a NULL key part never match and are always inserted. The
 decisions are computed in one distributed job and staged, partitioned by
-delivery, under the shared checkpoint folder; then each delivery's rows are
+batch, under the shared checkpoint folder; then each batch's rows are
 appended to the target in order and a commit marker is written for it.
 
-Restarting continues with the first uncommitted delivery, re-deciding
-against the target as it now stands. A delivery whose rows were appended
-but whose marker was not yet written inserts nothing when re-run, because
-its keys are then present, so a restart never duplicates rows.
+Restarting continues with the first uncommitted batch, re-deciding against
+the target as it now stands. A batch whose rows were appended but whose
+marker was not yet written inserts nothing when re-run, because its keys
+are then present, so a restart never duplicates rows.
 
-A delivery with a claim whose number token is unusable fails: it and all
-later deliveries are not loaded and earlier ones stay.
+A batch that pairs a claim whose number token is unusable fails. With
+``on_failure="stop"`` it and all later batches are not loaded and earlier
+ones stay; with ``"skip"`` only that batch is left out and later batches go
+on. With ``"skip"``, a batch that pairs no rows at all also fails (an empty
+result is not loaded).
 """
 
 from __future__ import annotations
@@ -29,8 +32,10 @@ import json
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
+from typing import Any
+from urllib.parse import quote, unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline import paths
@@ -46,146 +51,212 @@ BAD = "_BAD"
 
 
 @dataclass
-class DeliveryResult:
-    delivery: date
+class BatchResult:
+    batch: Any
     rows_inserted: int
-    status: str  # "loaded", "nothing_new" or "failed"
+    status: str  # "loaded", "nothing_new", "failed" or "empty"
 
 
 @dataclass
 class LoadReport:
     target: str
     run: str
-    deliveries: list[DeliveryResult] = field(default_factory=list)
+    batches: list[BatchResult] = field(default_factory=list)
     skipped_committed: int = 0
 
     @property
-    def failed(self) -> DeliveryResult | None:
-        return next((d for d in self.deliveries if d.status == "failed"), None)
+    def failed(self) -> list[BatchResult]:
+        return [b for b in self.batches if b.status in ("failed", "empty")]
 
+    @property
+    def rows_inserted(self) -> int:
+        return sum(b.rows_inserted for b in self.batches)
+
+
+def _marker_name(value: Any) -> str:
+    text = value.isoformat() if isinstance(value, date) else str(value)
+    return quote(text, safe="") + ".json"
+
+
+def committed_batches(spark: SparkSession, target: str, run: str) -> set[str]:
+    """Marker names of the batches committed under ``run`` in ``target``."""
+    return {n for n in paths.list_names(spark, f"{target}/{COMMITS}/{run}") if n.endswith(".json")}
 
-def committed_deliveries(spark: SparkSession, target: str, run: str) -> set[str]:
-    """ISO dates of the deliveries whose load under ``run`` is committed in ``target``."""
-    return {n[: -len(".json")] for n in paths.list_names(spark, f"{target}/{COMMITS}/{run}") if n.endswith(".json")}
 
+def committed_values(spark: SparkSession, target: str, run: str) -> list[str]:
+    """The committed batch values of ``run`` as text, in commit-marker name order."""
+    return sorted(unquote(n[: -len(".json")]) for n in committed_batches(spark, target, run))
 
-def delivery_dates(claims: DataFrame) -> list[date]:
-    """Distinct delivery dates in order (one small aggregate; deliveries are few)."""
-    rows = claims.select("DELIVERY_DATE").where(F.col("DELIVERY_DATE").isNotNull()).distinct().collect()
+
+def batch_values(df: DataFrame, batch_col: str) -> list[Any]:
+    """Distinct non-NULL batch values in order (one small aggregate: batches are few)."""
+    rows = df.select(batch_col).where(F.col(batch_col).isNotNull()).distinct().collect()
     return sorted(r[0] for r in rows)
 
 
-def stage_delivery_decisions(
-    claims: DataFrame,
-    contracts: DataFrame,
+def stage_decisions(
+    paired: DataFrame,
     target: DataFrame,
+    batch_col: str,
+    system_timestamp: Column,
     keys: Sequence[str] = TRANSACTION_KEYS,
-    timestamp_offset_days: int = 1,
 ) -> DataFrame:
-    """Rows each pending delivery inserts, plus its unusable-claim rows flagged ``_BAD``.
+    """Rows each batch of ``paired`` inserts, plus its unusable-claim rows flagged ``_BAD``.
 
-    ``claims`` holds only the pending deliveries. The result has the
-    transactions columns plus DELIVERY_DATE and ``_BAD``; the digest is only
-    computed for rows that will be inserted.
+    ``paired`` holds keyed claim-contract pairs of the pending batches only,
+    with ``batch_col``. The result has the transactions columns, the batch
+    column and ``_BAD``; the digest is only computed for inserted rows.
     """
-    paired = keyed_pairs(pair_claims_with_contracts(claims, contracts, keep=("DELIVERY_DATE",)))
     fresh = new_key_rows(paired, target, keys)
     any_null = None
     for k in keys:
         c = F.col(k).isNull()
         any_null = c if any_null is None else any_null | c
     keyed = fresh.where(~any_null)
-    first = keyed.groupBy(*keys).agg(F.min("DELIVERY_DATE").alias("_FIRST"))
+    first = keyed.groupBy(*keys).agg(F.min(batch_col).alias("_FIRST"))
     cond = None
     for k in keys:
         c = keyed[k] == first[k]
         cond = c if cond is None else cond & c
-    chosen = keyed.join(first, cond & (keyed["DELIVERY_DATE"] == first["_FIRST"]), "left_semi")
+    chosen = keyed.join(first, cond & (keyed[batch_col] == first["_FIRST"]), "left_semi")
     decided = chosen.unionByName(fresh.where(any_null))
     bad = F.col(NUMBER).isNull()
     out = (
         decided.withColumn(BAD, bad)
-        .withColumn("SYSTEM_TIMESTAMP", day_start_utc("DELIVERY_DATE", timestamp_offset_days))
+        .withColumn("SYSTEM_TIMESTAMP", system_timestamp)
         .withColumn("NSE_ID", F.when(~bad, md4_hex("CLAIM_ID")))
     )
     return out.select(
         *[F.col(f.name).cast(f.dataType).alias(f.name) for f in TRANSACTIONS_SCHEMA.fields],
-        "DELIVERY_DATE",
+        batch_col,
         BAD,
     )
 
 
-def incremental_load(
+def load_batches(
     spark: SparkSession,
-    claims: DataFrame,
-    contracts: DataFrame,
+    paired: DataFrame,
     target_path: str,
+    batch_col: str,
     *,
     run: str = "load",
-    timestamp_offset_days: int = 1,
-    max_deliveries: int | None = None,
+    system_timestamp: Column,
+    on_failure: str = "stop",
+    max_batches: int | None = None,
     keys: Sequence[str] = TRANSACTION_KEYS,
-    after_write: Callable[[date], None] | None = None,
+    after_write: Callable[[Any], None] | None = None,
+    batches: Sequence[Any] | None = None,
 ) -> LoadReport:
-    """Load the claims deliveries in DELIVERY_DATE order into the target, insert-only.
-
-    ``run`` names the load in the target's commit log: deliveries already
-    committed under it are skipped. ``max_deliveries`` stops after that many
-    deliveries (a restart continues). SYSTEM_TIMESTAMP of a delivery's rows
-    is midnight UTC of the delivery date plus ``timestamp_offset_days``.
-    ``after_write`` is called after a delivery's rows are appended and
-    before its commit is recorded.
+    """Merge the batches of ``paired`` (keyed claim-contract pairs) into the target in order.
+
+    ``run`` names the load in the target's commit log; batches committed
+    under it are skipped. ``max_batches`` stops after that many batches (a
+    restart continues). ``after_write`` is called after a batch's rows are
+    appended and before its commit is recorded. ``batches`` lists every
+    batch when some may pair no rows at all (they are reported ``empty``).
     """
+    if on_failure not in ("stop", "skip"):
+        raise ValueError("on_failure must be 'stop' or 'skip'")
     target = open_or_create(spark, target_path, TRANSACTIONS_SCHEMA)
-    done = committed_deliveries(spark, target_path, run)
-    all_dates = delivery_dates(claims)
-    pending = [d for d in all_dates if d.isoformat() not in done]
-    report = LoadReport(target_path, run, skipped_committed=len(all_dates) - len(pending))
-    if max_deliveries is not None:
-        pending = pending[:max_deliveries]
+    done = committed_batches(spark, target_path, run)
+    report = LoadReport(target_path, run)
+
+    if on_failure == "skip":
+        stats = {
+            r[batch_col]: (int(r["rows"]), int(r["bad"]))
+            for r in paired.groupBy(batch_col)
+            .agg(F.count(F.lit(1)).alias("rows"), F.count_if(F.col(NUMBER).isNull()).alias("bad"))
+            .collect()
+        }
+        values = sorted(batches) if batches is not None else sorted(v for v in stats if v is not None)
+    else:
+        stats = {}
+        values = sorted(batches) if batches is not None else batch_values(paired, batch_col)
+
+    pending = [v for v in values if _marker_name(v) not in done]
+    report.skipped_committed = len(values) - len(pending)
+    if max_batches is not None:
+        pending = pending[:max_batches]
     if not pending:
         return report
 
-    batch = claims.where(F.col("DELIVERY_DATE").isin(pending))
+    to_stage = pending
+    if on_failure == "skip":
+        to_stage = [v for v in pending if stats.get(v, (0, 0))[0] > 0 and stats[v][1] == 0]
     staged_path = paths.fresh_dir(spark, "load-staging")
-    decisions = stage_delivery_decisions(batch, contracts, target, keys, timestamp_offset_days)
-    decisions.write.partitionBy("DELIVERY_DATE").parquet(staged_path)
+    decisions = stage_decisions(paired.where(F.col(batch_col).isin(to_stage)), target, batch_col, system_timestamp, keys)
+    decisions.write.partitionBy(batch_col).parquet(staged_path)
     staged = spark.read.schema(decisions.schema).parquet(staged_path)
-    stats = {
-        r["DELIVERY_DATE"]: (int(r["inserts"]), int(r["bad"]))
-        for r in staged.groupBy("DELIVERY_DATE")
-        .agg(
-            F.count_if(~F.col(BAD)).alias("inserts"),
-            F.count_if(F.col(BAD)).alias("bad"),
-        )
+    counts = {
+        r[batch_col]: (int(r["inserts"]), int(r["bad"]))
+        for r in staged.groupBy(batch_col)
+        .agg(F.count_if(~F.col(BAD)).alias("inserts"), F.count_if(F.col(BAD)).alias("bad"))
         .collect()
     }
     columns = [f.name for f in TRANSACTIONS_SCHEMA.fields]
-    for d in pending:
-        inserts, bad = stats.get(d, (0, 0))
+    for v in pending:
+        if on_failure == "skip":
+            rows, bad_rows = stats.get(v, (0, 0))
+            if rows == 0 or bad_rows:
+                report.batches.append(BatchResult(v, 0, "empty" if rows == 0 else "failed"))
+                continue
+        inserts, bad = counts.get(v, (0, 0))
         if bad:
-            report.deliveries.append(DeliveryResult(d, 0, "failed"))
+            report.batches.append(BatchResult(v, 0, "failed"))
             break
         if inserts:
-            rows = staged.where((F.col("DELIVERY_DATE") == F.lit(d)) & ~F.col(BAD)).select(*columns)
-            conform_to_schema(rows, target.schema).write.mode("append").parquet(target_path)
+            rows_df = staged.where((F.col(batch_col) == F.lit(v)) & ~F.col(BAD)).select(*columns)
+            conform_to_schema(rows_df, target.schema).write.mode("append").parquet(target_path)
         if after_write is not None:
-            after_write(d)
+            after_write(v)
         paths.write_marker(
             spark,
-            f"{target_path}/{COMMITS}/{run}/{d.isoformat()}.json",
+            f"{target_path}/{COMMITS}/{run}/{_marker_name(v)}",
             json.dumps(
                 {
-                    "delivery": d.isoformat(),
+                    "batch": v.isoformat() if isinstance(v, date) else str(v),
                     "rows_inserted": inserts,
                     "committed_at": datetime.now(timezone.utc).isoformat(),
                 }
             ),
         )
-        report.deliveries.append(DeliveryResult(d, inserts, "loaded" if inserts else "nothing_new"))
+        report.batches.append(BatchResult(v, inserts, "loaded" if inserts else "nothing_new"))
     return report
 
 
+def incremental_load(
+    spark: SparkSession,
+    claims: DataFrame,
+    contracts: DataFrame,
+    target_path: str,
+    *,
+    run: str = "load",
+    timestamp_offset_days: int = 1,
+    max_deliveries: int | None = None,
+    keys: Sequence[str] = TRANSACTION_KEYS,
+    after_write: Callable[[Any], None] | None = None,
+) -> LoadReport:
+    """Load the claims deliveries in DELIVERY_DATE order into the transactions target, insert-only.
+
+    SYSTEM_TIMESTAMP of a delivery's rows is midnight UTC of the delivery
+    date plus ``timestamp_offset_days``. The first delivery that pairs an
+    unusable claim id fails and stops the load; earlier deliveries stay.
+    """
+    paired = keyed_pairs(pair_claims_with_contracts(claims, contracts, keep=("DELIVERY_DATE",)))
+    return load_batches(
+        spark,
+        paired,
+        target_path,
+        "DELIVERY_DATE",
+        run=run,
+        system_timestamp=day_start_utc("DELIVERY_DATE", timestamp_offset_days),
+        on_failure="stop",
+        max_batches=max_deliveries,
+        keys=keys,
+        after_write=after_write,
+    )
+
+
 def seed_target(spark: SparkSession, source: DataFrame, target_path: str) -> str:
     """Start a working target as a copy of an existing table; the source is never modified."""
     if paths.has_data_files(spark, target_path):
