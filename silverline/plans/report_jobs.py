@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from silverline import paths
 from silverline.operators import checks, history, reports
+from silverline.operators.transactions import TRANSACTIONS_WITHOUT_DIGEST_SQL
 from silverline.operators.transactions import claims_to_transactions as build_transactions
 from silverline.plans.transaction_jobs import LOAD_TIME
 from silverline.sources import tables
@@ -24,24 +25,6 @@ def _transactions(spark: SparkSession, tables_dir: str, load_time: datetime = LO
     return build_transactions(tables.claims(spark, tables_dir), tables.contracts(spark, tables_dir), load_time)
 
 
-# Transaction rows without the digest column, as SQL, for the reports built on them.
-TRANSACTIONS_WITHOUT_DIGEST_SQL = """
-SELECT
-  COALESCE(REPLACE(k.SOURCE_SYSTEM, 'Contract_SR_', ''), 'Europe 3') AS CONTRACT_SOURCE_SYSTEM,
-  k.CONTRACT_ID AS CONTRACT_SOURCE_SYSTEM_ID,
-  CAST(string_split(c.CLAIM_ID, '_')[2] AS INTEGER) AS SOURCE_SYSTEM_ID,
-  CASE c.CLAIM_TYPE WHEN '1' THEN 'Private' WHEN '2' THEN 'Corporate' ELSE 'Unknown' END AS TRANSACTION_TYPE,
-  CASE string_split(c.CLAIM_ID, '_')[1] WHEN 'CL' THEN 'COINSURANCE' WHEN 'RX' THEN 'REINSURANCE'
-       ELSE 'UNKNOWN' END AS TRANSACTION_DIRECTION,
-  c.AMOUNT AS CONFORMED_VALUE,
-  c.DATE_OF_LOSS AS BUSINESS_DATE,
-  date_trunc('second', c.CREATION_DATE) AS CREATION_DATE,
-  c.CLAIM_ID AS CLAIM_ID
-FROM contracts k JOIN claims c ON c.CONTRAT_ID = k.CONTRACT_ID
-WHERE c.CLAIM_ID IS NOT NULL
-"""
-
-
 def claims_per_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Claims rows, distinct claims, money and loss-date range per contract id."""
     return reports.claims_per_contract(tables.claims(spark, tables_dir))

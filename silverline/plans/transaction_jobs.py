@@ -21,6 +21,7 @@ from silverline.operators.transactions import (
     claims_to_transactions as build_transactions,
 )
 from silverline.operators.transactions import (
+    TRANSACTIONS_WITHOUT_DIGEST_SQL,
     finish_transactions,
     keyed_pairs,
     pair_claims_with_contracts,
@@ -196,7 +197,21 @@ def keys_new_vs_loaded(spark: SparkSession, tables_dir: str, load_time: datetime
     )
 
 
+KEYS_NEW_VS_LOADED_SQL = f"""
+WITH b AS (SELECT CONTRACT_SOURCE_SYSTEM, CONTRACT_SOURCE_SYSTEM_ID, SOURCE_SYSTEM_ID, COUNT(*) AS N
+           FROM ({TRANSACTIONS_WITHOUT_DIGEST_SQL}) GROUP BY 1, 2, 3),
+t AS (SELECT CONTRACT_SOURCE_SYSTEM, CONTRACT_SOURCE_SYSTEM_ID, SOURCE_SYSTEM_ID, COUNT(*) AS N
+      FROM silver_transactions GROUP BY 1, 2, 3)
+SELECT CONTRACT_SOURCE_SYSTEM, CONTRACT_SOURCE_SYSTEM_ID, SOURCE_SYSTEM_ID,
+       CASE WHEN b.N IS NOT NULL AND t.N IS NOT NULL THEN 'both'
+            WHEN b.N IS NOT NULL THEN 'batch_only' ELSE 'target_only' END AS STATUS,
+       COALESCE(b.N, 0) AS BATCH_ROWS, COALESCE(t.N, 0) AS TARGET_ROWS
+FROM b FULL OUTER JOIN t USING (CONTRACT_SOURCE_SYSTEM, CONTRACT_SOURCE_SYSTEM_ID, SOURCE_SYSTEM_ID)
+"""
+
+
 __all__ = [
+    "KEYS_NEW_VS_LOADED_SQL",
     "LOAD_TIME",
     "add_key_digest_to_claims",
     "append_batch_to_silver",
