@@ -21,6 +21,9 @@ UNKNOWN_TYPE = "Unknown"
 DIRECTIONS = {"CL": "COINSURANCE", "RX": "REINSURANCE"}
 UNKNOWN_DIRECTION = "UNKNOWN"
 
+# Start of the error raised for a claim whose number token is unusable.
+MALFORMED_CLAIM_ID = "malformed claim id"
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -53,7 +56,7 @@ def require_claim_number(number: Column | str, claim_id: Column | str) -> Column
     Built on ``raise_error`` so the load fails whether or not ANSI mode is on.
     """
     return F.when(_col(number).isNotNull(), _col(number)).otherwise(
-        F.raise_error(F.concat(F.lit("malformed claim id, no INT number token: "), _col(claim_id)))
+        F.raise_error(F.concat(F.lit(f"{MALFORMED_CLAIM_ID}, no INT number token: "), _col(claim_id)))
     )
 
 

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from silverline.functions.md4 import md4_hex
+from silverline.operators.merge import append_counted, open_or_create
 
 
 def add_key_digest(df: DataFrame, column: str, out: str = "NSE_ID", algorithm: str = "md4") -> DataFrame:
@@ -54,13 +55,11 @@ def digest_missing_ids(
     that the table does not hold are digested and appended. Returns how
     many were added.
     """
-    from silverline.operators.merge import _append, open_or_create
-
     schema = StructType([StructField(column, StringType(), True), StructField(out, StringType(), True)])
     table = open_or_create(spark, digest_table, schema)
     wanted = ids.select(column).where(F.col(column).isNotNull()).distinct()
     missing = wanted.join(table.select(column), column, "left_anti")
-    return _append(add_key_digest(missing, column, out), digest_table, "digest_missing_ids")
+    return append_counted(add_key_digest(missing, column, out), digest_table, "digest_missing_ids")
 
 
 # Output columns of a lookup: the value, and why it is missing when the lookup failed.

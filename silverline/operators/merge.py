@@ -63,7 +63,8 @@ class WriteResult:
     rows_written: int
 
 
-def _append(df: DataFrame, path: str, label: str) -> int:
+def append_counted(df: DataFrame, path: str, label: str) -> int:
+    """Append ``df`` to the table at ``path``; the number of rows, counted by the write itself."""
     obs = Observation(label)
     df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
     return int(obs.get.get("rows", 0) or 0)
@@ -87,13 +88,13 @@ def merge_insert_only(
     target = open_or_create(spark, path, schema)
     conformed = conform_to_schema(batch, target.schema)
     inserts = new_key_rows(conformed, target, keys)
-    return WriteResult(path, _append(inserts, path, "merge_insert_only"))
+    return WriteResult(path, append_counted(inserts, path, "merge_insert_only"))
 
 
 def write_append(spark: SparkSession, batch: DataFrame, path: str, schema: StructType) -> WriteResult:
     """Append every batch row to the target, with no key check."""
     target = open_or_create(spark, path, schema)
-    return WriteResult(path, _append(conform_to_schema(batch, target.schema), path, "write_append"))
+    return WriteResult(path, append_counted(conform_to_schema(batch, target.schema), path, "write_append"))
 
 
 def _reads_path(df: DataFrame, path: str) -> bool:

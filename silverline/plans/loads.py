@@ -39,11 +39,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline import paths
-from silverline.functions.columns import day_start_utc
+from silverline.functions.columns import MALFORMED_CLAIM_ID, day_start_utc
 from silverline.functions.md4 import md4_hex
 from silverline.operators.conform import conform_to_schema
-from silverline.operators.merge import new_key_rows, open_or_create
-from silverline.operators.transactions import NUMBER, keyed_pairs, pair_claims_with_contracts
+from silverline.operators.merge import append_counted, new_key_rows, open_or_create
+from silverline.operators.transactions import NUMBER, finish_transactions, keyed_pairs, pair_claims_with_contracts
 from silverline.schemas import TRANSACTION_KEYS, TRANSACTIONS_SCHEMA
 
 COMMITS = "_loads"
@@ -183,6 +183,8 @@ def load_batches(
     to_stage = pending
     if on_failure == "skip":
         to_stage = [v for v in pending if stats.get(v, (0, 0))[0] > 0 and stats[v][1] == 0]
+    if len(pending) == 1 and len(to_stage) == 1:
+        return _load_one(spark, paired, target, target_path, batch_col, pending[0], run, system_timestamp, keys, after_write, report)
     staged_path = paths.fresh_dir(spark, "load-staging")
     decisions = stage_decisions(paired.where(F.col(batch_col).isin(to_stage)), target, batch_col, system_timestamp, keys)
     decisions.write.partitionBy(batch_col).parquet(staged_path)
@@ -209,21 +211,60 @@ def load_batches(
             conform_to_schema(rows_df, target.schema).write.mode("append").parquet(target_path)
         if after_write is not None:
             after_write(v)
-        paths.write_marker(
-            spark,
-            f"{target_path}/{COMMITS}/{run}/{_marker_name(v)}",
-            json.dumps(
-                {
-                    "batch": v.isoformat() if isinstance(v, date) else str(v),
-                    "rows_inserted": inserts,
-                    "committed_at": datetime.now(timezone.utc).isoformat(),
-                }
-            ),
-        )
+        _commit(spark, target_path, run, v, inserts)
         report.batches.append(BatchResult(v, inserts, "loaded" if inserts else "nothing_new"))
     return report
 
 
+def _commit(spark: SparkSession, target_path: str, run: str, value: Any, inserts: int) -> None:
+    paths.write_marker(
+        spark,
+        f"{target_path}/{COMMITS}/{run}/{_marker_name(value)}",
+        json.dumps(
+            {
+                "batch": value.isoformat() if isinstance(value, date) else str(value),
+                "rows_inserted": inserts,
+                "committed_at": datetime.now(timezone.utc).isoformat(),
+            }
+        ),
+    )
+
+
+def _load_one(
+    spark: SparkSession,
+    paired: DataFrame,
+    target: DataFrame,
+    target_path: str,
+    batch_col: str,
+    value: Any,
+    run: str,
+    system_timestamp: Column,
+    keys: Sequence[str],
+    after_write: Callable[[Any], None] | None,
+    report: LoadReport,
+) -> LoadReport:
+    """A single pending batch needs no staging: anti join, digest and append in one job.
+
+    A paired claim with an unusable number fails that job before its commit,
+    so nothing of the batch becomes visible.
+    """
+    batch = paired.where(F.col(batch_col) == F.lit(value))
+    fresh = new_key_rows(batch, target, keys)
+    rows = conform_to_schema(finish_transactions(fresh, system_timestamp), target.schema)
+    try:
+        inserts = append_counted(rows, target_path, "load_batch")
+    except Exception as exc:
+        if MALFORMED_CLAIM_ID not in str(exc):
+            raise
+        report.batches.append(BatchResult(value, 0, "failed"))
+        return report
+    if after_write is not None:
+        after_write(value)
+    _commit(spark, target_path, run, value, inserts)
+    report.batches.append(BatchResult(value, inserts, "loaded" if inserts else "nothing_new"))
+    return report
+
+
 def incremental_load(
     spark: SparkSession,
     claims: DataFrame,
