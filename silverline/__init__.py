@@ -14,4 +14,13 @@ Every step is a plain DataFrame function:
 * ``silverline.streaming``  -- the same loads as Structured Streaming jobs
 """
 
+import sys
+
+from pyspark.cloudpickle import register_pickle_by_value
+
 __version__ = "0.1.0"
+
+# Ship this package's code with the Python functions Spark sends to executors
+# (digests, lookups), so workers need not have the package installed, for
+# example when the driver runs from a source checkout.
+register_pickle_by_value(sys.modules[__name__])

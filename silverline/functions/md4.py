@@ -15,19 +15,13 @@ NULL gives NULL.
 from __future__ import annotations
 
 import binascii
-import sys
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql.functions import arrow_udf
-from pyspark.cloudpickle import register_pickle_by_value
 from pyspark.sql.types import StringType
 
-# Ship this module's code with the UDF, so Python workers need not have the
-# package installed (for example when the driver runs from a source checkout).
-register_pickle_by_value(sys.modules[__name__])
-
 # Initial chaining values A, B, C, D (RFC 1320, section 3.3).
 _INIT = (0x67452301, 0xEFCDAB89, 0x98BADCFE, 0x10325476)
 

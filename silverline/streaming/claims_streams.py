@@ -118,16 +118,21 @@ def stream_incremental_load(
     claims = _claims_stream(spark, claims_source_dir, CLAIMS_SCHEMA, max_files_per_trigger)
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        paired = keyed_pairs(pair_claims_with_contracts(batch, contracts, keep=("DELIVERY_DATE",)))
-        load_batches(
-            spark,
-            paired,
-            target_path,
-            "DELIVERY_DATE",
-            run="stream",
-            system_timestamp=day_start_utc("DELIVERY_DATE", timestamp_offset_days),
-            on_failure="stop",
-        )
+        # The micro-batch is read more than once (its deliveries, then its rows).
+        batch.persist()
+        try:
+            paired = keyed_pairs(pair_claims_with_contracts(batch, contracts, keep=("DELIVERY_DATE",)))
+            load_batches(
+                spark,
+                paired,
+                target_path,
+                "DELIVERY_DATE",
+                run="stream",
+                system_timestamp=day_start_utc("DELIVERY_DATE", timestamp_offset_days),
+                on_failure="stop",
+            )
+        finally:
+            batch.unpersist()
         if on_batch is not None:
             on_batch(batch_id)
 
