@@ -96,3 +96,10 @@ def read_text(spark: SparkSession, path: str) -> str:
         return "\n".join(lines)
     finally:
         stream.close()
+
+
+def remove_own(spark: SparkSession, path: str) -> None:
+    """Delete a folder this process created itself in the same run (a staging table)."""
+    fs, jpath = _fs(spark, path)
+    if fs.exists(jpath):
+        fs.delete(jpath, True)

@@ -6,8 +6,8 @@ batch, shares its key. That is the same as asking, once for all pending
 batches together:
 
 * is the key absent from the target as it stands now (a left anti join), and
-* is this the earliest pending batch that carries the key
-  (a grouped ``min`` per key, semi-joined back on the same partitioning)?
+* is this the earliest pending batch that carries the key (a ``min`` over
+  a window partitioned by the key, on the anti join's own partitioning)?
 
 Rows with a NULL key part never match and are always inserted. The
 decisions are computed in one distributed job and staged, partitioned by
@@ -35,7 +35,7 @@ from datetime import date, datetime, timezone
 from typing import Any
 from urllib.parse import quote, unquote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from silverline import paths
@@ -112,14 +112,11 @@ def stage_decisions(
     for k in keys:
         c = F.col(k).isNull()
         any_null = c if any_null is None else any_null | c
-    keyed = fresh.where(~any_null)
-    first = keyed.groupBy(*keys).agg(F.min(batch_col).alias("_FIRST"))
-    cond = None
-    for k in keys:
-        c = keyed[k] == first[k]
-        cond = c if cond is None else cond & c
-    chosen = keyed.join(first, cond & (keyed[batch_col] == first["_FIRST"]), "left_semi")
-    decided = chosen.unionByName(fresh.where(any_null))
+    # The anti join leaves its output partitioned and sorted by the key, so the
+    # earliest batch per key is a window over that same layout: no further
+    # shuffle, and the batch rows are computed once.
+    first = F.min(batch_col).over(Window.partitionBy(*keys))
+    decided = fresh.withColumn("_FIRST", first).where(any_null | (F.col(batch_col) == F.col("_FIRST")))
     bad = F.col(NUMBER).isNull()
     out = (
         decided.withColumn(BAD, bad)
@@ -186,33 +183,37 @@ def load_batches(
     if len(pending) == 1 and len(to_stage) == 1:
         return _load_one(spark, paired, target, target_path, batch_col, pending[0], run, system_timestamp, keys, after_write, report)
     staged_path = paths.fresh_dir(spark, "load-staging")
-    decisions = stage_decisions(paired.where(F.col(batch_col).isin(to_stage)), target, batch_col, system_timestamp, keys)
-    decisions.write.partitionBy(batch_col).parquet(staged_path)
-    staged = spark.read.schema(decisions.schema).parquet(staged_path)
-    counts = {
-        r[batch_col]: (int(r["inserts"]), int(r["bad"]))
-        for r in staged.groupBy(batch_col)
-        .agg(F.count_if(~F.col(BAD)).alias("inserts"), F.count_if(F.col(BAD)).alias("bad"))
-        .collect()
-    }
-    columns = [f.name for f in TRANSACTIONS_SCHEMA.fields]
-    for v in pending:
-        if on_failure == "skip":
-            rows, bad_rows = stats.get(v, (0, 0))
-            if rows == 0 or bad_rows:
-                report.batches.append(BatchResult(v, 0, "empty" if rows == 0 else "failed"))
-                continue
-        inserts, bad = counts.get(v, (0, 0))
-        if bad:
-            report.batches.append(BatchResult(v, 0, "failed"))
-            break
-        if inserts:
-            rows_df = staged.where((F.col(batch_col) == F.lit(v)) & ~F.col(BAD)).select(*columns)
-            conform_to_schema(rows_df, target.schema).write.mode("append").parquet(target_path)
-        if after_write is not None:
-            after_write(v)
-        _commit(spark, target_path, run, v, inserts)
-        report.batches.append(BatchResult(v, inserts, "loaded" if inserts else "nothing_new"))
+    try:
+        decisions = stage_decisions(paired.where(F.col(batch_col).isin(to_stage)), target, batch_col, system_timestamp, keys)
+        decisions.write.partitionBy(batch_col).parquet(staged_path)
+        staged = spark.read.schema(decisions.schema).parquet(staged_path)
+        counts = {
+            r[batch_col]: (int(r["inserts"]), int(r["bad"]))
+            for r in staged.groupBy(batch_col)
+            .agg(F.count_if(~F.col(BAD)).alias("inserts"), F.count_if(F.col(BAD)).alias("bad"))
+            .collect()
+        }
+        columns = [f.name for f in TRANSACTIONS_SCHEMA.fields]
+        for v in pending:
+            if on_failure == "skip":
+                rows, bad_rows = stats.get(v, (0, 0))
+                if rows == 0 or bad_rows:
+                    report.batches.append(BatchResult(v, 0, "empty" if rows == 0 else "failed"))
+                    continue
+            inserts, bad = counts.get(v, (0, 0))
+            if bad:
+                report.batches.append(BatchResult(v, 0, "failed"))
+                break
+            if inserts:
+                rows_df = staged.where((F.col(batch_col) == F.lit(v)) & ~F.col(BAD)).select(*columns)
+                conform_to_schema(rows_df, target.schema).write.mode("append").parquet(target_path)
+            if after_write is not None:
+                after_write(v)
+            _commit(spark, target_path, run, v, inserts)
+            report.batches.append(BatchResult(v, inserts, "loaded" if inserts else "nothing_new"))
+    finally:
+        # the staged decisions were made by this call; the target holds the result now
+        paths.remove_own(spark, staged_path)
     return report
 
 
