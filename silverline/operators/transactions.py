@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.functions.columns import (
@@ -24,6 +24,7 @@ from silverline.functions.columns import (
 )
 from silverline.functions.md4 import md4_hex
 from silverline.operators.conform import conform_to_schema
+from silverline.operators.skew import hot_key_buckets, salted_inner_join
 from silverline.schemas import TRANSACTIONS_SCHEMA
 
 # Working column names used between pairing and finishing.
@@ -38,14 +39,21 @@ def _as_column(value: Column | datetime | str) -> Column:
     return F.lit(value)
 
 
-def pair_claims_with_contracts(claims: DataFrame, contracts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+def pair_claims_with_contracts(
+    claims: DataFrame,
+    contracts: DataFrame,
+    keep: tuple[str, ...] = (),
+    hot: DataFrame | None = None,
+) -> DataFrame:
     """Join every claim that has an id to every contract row with its contract id.
 
     NULL ids never pair; repeated rows pair repeatedly; a contract id held
     under two systems pairs each claim twice. The result carries the decoded
     transaction columns plus ``CLAIM_ID`` and the leniently parsed claim
     number, so a caller may filter or digest before finishing. Columns named
-    in ``keep`` are carried over from the claims side.
+    in ``keep`` are carried over from the claims side. ``hot`` (from
+    ``hot_contracts``) salts the contract ids that carry a large share of
+    the claims, so no single task receives all of a pool contract's claims.
     """
     c = claims.where(F.col("CLAIM_ID").isNotNull() & F.col("CONTRAT_ID").isNotNull()).select(
         F.col("CONTRAT_ID").alias("_PAIR_ID"),
@@ -62,7 +70,13 @@ def pair_claims_with_contracts(claims: DataFrame, contracts: DataFrame, keep: tu
         contract_system("SOURCE_SYSTEM").alias("CONTRACT_SOURCE_SYSTEM"),
         F.col("CONTRACT_ID").alias("CONTRACT_SOURCE_SYSTEM_ID"),
     )
-    return k.join(c, k["CONTRACT_SOURCE_SYSTEM_ID"] == c["_PAIR_ID"], "inner").drop("_PAIR_ID")
+    return salted_inner_join(c, k, "_PAIR_ID", "CONTRACT_SOURCE_SYSTEM_ID", hot).drop("_PAIR_ID")
+
+
+def hot_contracts(spark: SparkSession, claims: DataFrame, min_share: float = 0.001) -> DataFrame | None:
+    """The contract ids whose claims are too many for one task, with their salt buckets."""
+    ids = claims.where(F.col("CLAIM_ID").isNotNull()).select(F.col("CONTRAT_ID"))
+    return hot_key_buckets(spark, ids, "CONTRAT_ID", min_share)
 
 
 def keyed_pairs(paired: DataFrame) -> DataFrame:
@@ -96,6 +110,7 @@ def claims_to_transactions(
     claims: DataFrame,
     contracts: DataFrame,
     system_timestamp: Column | datetime | str,
+    hot: DataFrame | None = None,
 ) -> DataFrame:
     """Transaction rows for every claim with an id that pairs with a contract row.
 
@@ -106,7 +121,7 @@ def claims_to_transactions(
     given load instant; NSE_ID is the hex MD4 of the whole claim id. Any
     paired claim with an unusable number fails the query.
     """
-    return finish_transactions(pair_claims_with_contracts(claims, contracts), system_timestamp)
+    return finish_transactions(pair_claims_with_contracts(claims, contracts, hot=hot), system_timestamp)
 
 
 # Transaction rows without the digest column, as SQL, for the reports built on them.

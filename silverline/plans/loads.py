@@ -43,7 +43,13 @@ from silverline.functions.columns import MALFORMED_CLAIM_ID, day_start_utc
 from silverline.functions.md4 import md4_hex
 from silverline.operators.conform import conform_to_schema
 from silverline.operators.merge import append_counted, new_key_rows, open_or_create
-from silverline.operators.transactions import NUMBER, finish_transactions, keyed_pairs, pair_claims_with_contracts
+from silverline.operators.transactions import (
+    NUMBER,
+    finish_transactions,
+    hot_contracts,
+    keyed_pairs,
+    pair_claims_with_contracts,
+)
 from silverline.schemas import TRANSACTION_KEYS, TRANSACTIONS_SCHEMA
 
 COMMITS = "_loads"
@@ -277,14 +283,18 @@ def incremental_load(
     max_deliveries: int | None = None,
     keys: Sequence[str] = TRANSACTION_KEYS,
     after_write: Callable[[Any], None] | None = None,
+    balance_hot_contracts: bool = True,
 ) -> LoadReport:
     """Load the claims deliveries in DELIVERY_DATE order into the transactions target, insert-only.
 
     SYSTEM_TIMESTAMP of a delivery's rows is midnight UTC of the delivery
     date plus ``timestamp_offset_days``. The first delivery that pairs an
     unusable claim id fails and stops the load; earlier deliveries stay.
+    With ``balance_hot_contracts`` the claims of very large contracts are
+    salted across tasks in the join (one extra count per contract id).
     """
-    paired = keyed_pairs(pair_claims_with_contracts(claims, contracts, keep=("DELIVERY_DATE",)))
+    hot = hot_contracts(spark, claims) if balance_hot_contracts else None
+    paired = keyed_pairs(pair_claims_with_contracts(claims, contracts, keep=("DELIVERY_DATE",), hot=hot))
     return load_batches(
         spark,
         paired,

@@ -23,6 +23,7 @@ from silverline.operators.transactions import (
 from silverline.operators.transactions import (
     TRANSACTIONS_WITHOUT_DIGEST_SQL,
     finish_transactions,
+    hot_contracts,
     keyed_pairs,
     pair_claims_with_contracts,
 )
@@ -43,7 +44,8 @@ def _target(spark: SparkSession, target_dir: str | None, label: str) -> str:
 
 
 def _batch(spark: SparkSession, tables_dir: str, load_time: datetime) -> DataFrame:
-    return build_transactions(tables.claims(spark, tables_dir), tables.contracts(spark, tables_dir), load_time)
+    claims = tables.claims(spark, tables_dir)
+    return build_transactions(claims, tables.contracts(spark, tables_dir), load_time, hot_contracts(spark, claims))
 
 
 def _working_copy(spark: SparkSession, tables_dir: str, target_dir: str | None, label: str) -> str:
