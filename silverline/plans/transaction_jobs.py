@@ -167,13 +167,26 @@ def replay_loaded_deliveries(spark: SparkSession, tables_dir: str, target_dir: s
     return spark.read.parquet(target)
 
 
+class _Interrupted(RuntimeError):
+    """Raised inside a load to stop it in the middle of a delivery."""
+
+
 def resume_interrupted_load(
     spark: SparkSession, tables_dir: str, target_dir: str | None = None, stop_after: int = 12
 ) -> DataFrame:
-    """Load part of the deliveries, stop, and restart the same load; the final rows."""
+    """Load deliveries, stop after ``stop_after`` of them, stop again in the middle of the next one
+    (its rows written, its commit not yet recorded), then restart the same load; the final rows."""
     target = _working_copy(spark, tables_dir, target_dir, "resume-target")
     claims, contracts = tables.claims(spark, tables_dir), tables.contracts(spark, tables_dir)
     load_deliveries(spark, claims, contracts, target, max_deliveries=stop_after)
+
+    def stop_mid_delivery(delivery) -> None:
+        raise _Interrupted(f"stopped after writing delivery {delivery}")
+
+    try:
+        load_deliveries(spark, claims, contracts, target, max_deliveries=1, after_write=stop_mid_delivery)
+    except _Interrupted:
+        pass
     load_deliveries(spark, claims, contracts, target)
     return spark.read.parquet(target)
 
