@@ -17,12 +17,14 @@ from silverline import paths
 from silverline.operators import checks, history, reports
 from silverline.operators.transactions import TRANSACTIONS_WITHOUT_DIGEST_SQL
 from silverline.operators.transactions import claims_to_transactions as build_transactions
+from silverline.operators.transactions import hot_contracts
 from silverline.plans.transaction_jobs import LOAD_TIME
 from silverline.sources import tables
 
 
 def _transactions(spark: SparkSession, tables_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
-    return build_transactions(tables.claims(spark, tables_dir), tables.contracts(spark, tables_dir), load_time)
+    claims = tables.claims(spark, tables_dir)
+    return build_transactions(claims, tables.contracts(spark, tables_dir), load_time, hot_contracts(spark, claims))
 
 
 def claims_per_contract(spark: SparkSession, tables_dir: str) -> DataFrame:
