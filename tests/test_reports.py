@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from silverline.operators.transactions import TRANSACTIONS_WITHOUT_DIGEST_SQL
-from silverline.plans import delivery_jobs, report_jobs
+from silverline.plans import column_jobs, delivery_jobs, report_jobs, transaction_jobs
 from silverline.streaming import claims_streams
 from tests.conftest import data_dir
 from tests.oracle import compare, duck
@@ -35,6 +35,23 @@ CASES = {
     "contract_latest_version": (report_jobs.contract_latest_version, report_jobs.CONTRACT_LATEST_VERSION_SQL),
     "latest_claim_version": (report_jobs.latest_claim_version, report_jobs.LATEST_CLAIM_VERSION_SQL),
     "resent_file_detection": (delivery_jobs.resent_file_detection, delivery_jobs.RESENT_FILE_DETECTION_SQL),
+    "open_silver_or_create": (transaction_jobs.open_silver_or_create, "SELECT * FROM silver_transactions"),
+    "conform_claims_to_spec_schema": (column_jobs.conform_claims_to_spec_schema, column_jobs.CONFORM_CLAIMS_TO_SPEC_SCHEMA_SQL),
+    "renamed_contract_columns": (
+        column_jobs.renamed_contract_columns,
+        column_jobs.RENAMED_CONTRACT_COLUMNS_QUERY.replace("CONTRACTS", "contracts"),
+    ),
+    "claim_numbers_by_cte": (column_jobs.claim_numbers_by_cte, column_jobs.CLAIM_NUMBERS_CTE_SQL),
+    "claim_contract_pairs": (column_jobs.claim_contract_pairs, column_jobs.CLAIM_CONTRACT_PAIRS_SQL),
+    "transactions_row_gate": (column_jobs.transactions_row_gate, column_jobs.TRANSACTIONS_ROW_GATE_SQL),
+    "contract_system_names": (column_jobs.contract_system_names, column_jobs.CONTRACT_SYSTEM_NAMES_SQL),
+    "claim_id_tokens": (column_jobs.claim_id_tokens, column_jobs.CLAIM_ID_TOKENS_SQL),
+    "decoded_claim_codes": (column_jobs.decoded_claim_codes, column_jobs.DECODED_CLAIM_CODES_SQL),
+    "formatted_claim_dates": (column_jobs.formatted_claim_dates, column_jobs.FORMATTED_CLAIM_DATES_SQL),
+    "claims_stamped_with_load_time": (
+        column_jobs.claims_stamped_with_load_time,
+        column_jobs.CLAIMS_STAMPED_WITH_LOAD_TIME_SQL,
+    ),
 }
 
 
@@ -98,8 +115,6 @@ def test_heavy_contracts(spark, tables):
 
 
 def test_keys_new_vs_loaded_counts(spark, tables):
-    from silverline.plans import transaction_jobs
-
     d, con = tables
     out = transaction_jobs.keys_new_vs_loaded(spark, d)
     sql = transaction_jobs.KEYS_NEW_VS_LOADED_SQL
