@@ -84,6 +84,25 @@ def _marker_name(value: Any) -> str:
     return quote(text, safe="") + ".json"
 
 
+FAILED = "_failed"
+
+
+def _record_failure(spark: SparkSession, target_path: str, run: str, value: Any, status: str) -> None:
+    """Log a failed or empty batch under the run's commit log (it is retried on the next run)."""
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%fZ")
+    paths.write_marker(
+        spark,
+        f"{target_path}/{COMMITS}/{run}/{FAILED}/{stamp}-{_marker_name(value)}",
+        json.dumps({"batch": value.isoformat() if isinstance(value, date) else str(value), "status": status}),
+    )
+
+
+def failed_batches(spark: SparkSession, target: str, run: str) -> list[dict]:
+    """Every failure recorded for ``run`` in ``target``, oldest first."""
+    folder = f"{target}/{COMMITS}/{run}/{FAILED}"
+    return [json.loads(paths.read_text(spark, f"{folder}/{n}")) for n in paths.list_names(spark, folder)]
+
+
 def committed_batches(spark: SparkSession, target: str, run: str) -> set[str]:
     """Marker names of the batches committed under ``run`` in ``target``."""
     return {n for n in paths.list_names(spark, f"{target}/{COMMITS}/{run}") if n.endswith(".json")}
@@ -204,11 +223,14 @@ def load_batches(
             if on_failure == "skip":
                 rows, bad_rows = stats.get(v, (0, 0))
                 if rows == 0 or bad_rows:
-                    report.batches.append(BatchResult(v, 0, "empty" if rows == 0 else "failed"))
+                    status = "empty" if rows == 0 else "failed"
+                    report.batches.append(BatchResult(v, 0, status))
+                    _record_failure(spark, target_path, run, v, status)
                     continue
             inserts, bad = counts.get(v, (0, 0))
             if bad:
                 report.batches.append(BatchResult(v, 0, "failed"))
+                _record_failure(spark, target_path, run, v, "failed")
                 break
             if inserts:
                 rows_df = staged.where((F.col(batch_col) == F.lit(v)) & ~F.col(BAD)).select(*columns)
@@ -264,6 +286,7 @@ def _load_one(
         if MALFORMED_CLAIM_ID not in str(exc):
             raise
         report.batches.append(BatchResult(value, 0, "failed"))
+        _record_failure(spark, target_path, run, value, "failed")
         return report
     if after_write is not None:
         after_write(value)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from silverline.functions.columns import day_start_utc
 from silverline.operators.transactions import claims_to_transactions, keyed_pairs, pair_claims_with_contracts
-from silverline.plans.loads import committed_values, incremental_load, load_batches, seed_target
+from silverline.plans.loads import committed_values, failed_batches, incremental_load, load_batches, seed_target
 from silverline.schemas import CLAIMS_SCHEMA, CONTRACTS_SCHEMA, TRANSACTION_KEYS, TRANSACTIONS_SCHEMA
 
 D = [dt.date(2021, 1, 31), dt.date(2021, 2, 28), dt.date(2021, 3, 31), dt.date(2021, 4, 30)]
@@ -145,6 +145,7 @@ def test_skipping_failed_batches_lets_later_ones_go_on(spark, scratch):
         batches=D + [dt.date(2021, 5, 31)],
     )
     assert [b.status for b in report.batches] == ["loaded", "failed", "loaded", "loaded", "empty"]
+    assert [f["status"] for f in failed_batches(spark, path, "files")] == ["failed", "empty"]
     good, _ = frames(spark)
     expected = brute_force(spark, good.where(F.col("DELIVERY_DATE") != D[1]), contracts, START)
     assert rows(spark, path) == expected
