@@ -156,14 +156,6 @@ def contract_as_of_claim(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     )
 
 
-def _null_safe_on(left: DataFrame, right: DataFrame, cols: Sequence[str]):
-    cond = None
-    for c in cols:
-        e = left[c].eqNullSafe(right[c])
-        cond = e if cond is None else cond & e
-    return cond
-
-
 def contract_latest_version(contracts: DataFrame) -> DataFrame:
     """Latest version per (SOURCE_SYSTEM, CONTRACT_ID) and the number of distinct rows of the pair.
 
