@@ -71,6 +71,7 @@ def enrich_by_lookup(
     key: str,
     resolver: Callable[[str], str | None],
     out: str,
+    max_parallel_calls: int | None = None,
 ) -> DataFrame:
     """Add ``out`` = ``resolver(key)`` and ``LOOKUP_ERROR``, calling the resolver once per distinct key.
 
@@ -78,10 +79,13 @@ def enrich_by_lookup(
     that raises gives NULL and the exception text in LOOKUP_ERROR; it is
     never retried here, so a row is never dropped for a failed lookup.
     Distinct keys are resolved in parallel, one Arrow batch at a time
-    (``mapInPandas``), then joined back on the key. Spark may re-run a task,
-    so the resolver must be idempotent.
+    (``mapInPandas``), then joined back on the key. ``max_parallel_calls``
+    caps how many tasks call the resolver at once (a limit a remote service
+    may need). Spark may re-run a task, so the resolver must be idempotent.
     """
     keys = df.select(F.col(key).alias("_KEY")).where(F.col("_KEY").isNotNull()).distinct()
+    if max_parallel_calls:
+        keys = keys.coalesce(max_parallel_calls)
     schema = StructType(
         [
             StructField("_KEY", df.schema[key].dataType, True),

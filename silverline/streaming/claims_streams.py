@@ -121,6 +121,7 @@ def stream_incremental_load(
         # The micro-batch is read more than once (its deliveries, then its rows).
         batch.persist()
         try:
+            deliveries = [r[0] for r in batch.select("DELIVERY_DATE").distinct().collect() if r[0] is not None]
             paired = keyed_pairs(pair_claims_with_contracts(batch, contracts, keep=("DELIVERY_DATE",)))
             load_batches(
                 spark,
@@ -130,6 +131,7 @@ def stream_incremental_load(
                 run="stream",
                 system_timestamp=day_start_utc("DELIVERY_DATE", timestamp_offset_days),
                 on_failure="stop",
+                batches=deliveries,
             )
         finally:
             batch.unpersist()

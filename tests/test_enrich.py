@@ -14,7 +14,7 @@ def test_lookup_skips_nulls_and_turns_failures_into_null_and_a_note(spark):
             raise TimeoutError("service did not answer")
         return {"test1": "aaa", "test2": "bbb"}[key]
 
-    out = enrich_by_lookup(df, "k", resolver, "V").collect()
+    out = enrich_by_lookup(df, "k", resolver, "V", max_parallel_calls=2).collect()
     got = Counter((r.k, r.V, r[LOOKUP_ERROR]) for r in out)
     assert got == Counter(
         {
