@@ -7,6 +7,7 @@ from silverline.operators.transactions import claims_to_transactions
 from silverline.schemas import CLAIMS_CSV_SCHEMA, CONTRACTS_SCHEMA, TRANSACTIONS_SCHEMA
 from silverline.sources.csv import read_csv
 
+# Contracts and claims made up for the test; each claim shows one edge of the rules.
 CONTRACTS_CSV = """SOURCE_SYSTEM,CONTRACT_ID,CONTRACT_TYPE,INSURED_PERIOD_FROM,INSUDRED_PERIOD_TO,CREATION_DATE
 Contract_SR_North,1,Direct,01.01.2020,31.12.2020,15.12.2019 09:30
 ,2,Direct,01.01.2021,31.12.2021,15.12.2020 09:30
