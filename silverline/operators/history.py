@@ -22,6 +22,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from silverline.operators.skew import salted_inner_join
+
 SALT_BUCKETS = 64
 
 
@@ -134,18 +136,21 @@ def contract_versions(contracts: DataFrame) -> DataFrame:
     return versions.withColumn("_VALID_TO", F.lead("CREATION_DATE").over(nxt))
 
 
-def contract_as_of_claim(claims: DataFrame, contracts: DataFrame) -> DataFrame:
-    """Each claim with, per contract system of its contract id, the version in force at claim creation."""
+def contract_as_of_claim(claims: DataFrame, contracts: DataFrame, hot: DataFrame | None = None) -> DataFrame:
+    """Each claim with, per contract system of its contract id, the version in force at claim creation.
+
+    ``hot`` (see ``transactions.hot_contracts``) salts very large contracts
+    in the join; the validity interval is then a filter on the pairs.
+    """
     c = claims.where(F.col("CONTRAT_ID").isNotNull() & F.col("CREATION_DATE").isNotNull()).select(
         "CLAIM_ID", "CONTRAT_ID", F.col("CREATION_DATE").alias("CLAIM_CREATED")
     )
     v = contract_versions(contracts)
-    cond = (
-        (c["CONTRAT_ID"] == v["CONTRACT_ID"])
-        & (v["CREATION_DATE"] <= c["CLAIM_CREATED"])
-        & (v["_VALID_TO"].isNull() | (c["CLAIM_CREATED"] < v["_VALID_TO"]))
+    pairs = salted_inner_join(c, v, "CONTRAT_ID", "CONTRACT_ID", hot)
+    in_force = (F.col("CREATION_DATE") <= F.col("CLAIM_CREATED")) & (
+        F.col("_VALID_TO").isNull() | (F.col("CLAIM_CREATED") < F.col("_VALID_TO"))
     )
-    return c.join(v, cond, "inner").select(
+    return pairs.where(in_force).select(
         "CLAIM_ID",
         "CONTRAT_ID",
         "CLAIM_CREATED",

@@ -348,7 +348,8 @@ WHERE RANK <= 100
 
 def contract_as_of_claim(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each claim matched to the contract version in force at its creation, per contract system."""
-    return history.contract_as_of_claim(tables.claims(spark, tables_dir), tables.contracts(spark, tables_dir))
+    claims = tables.claims(spark, tables_dir)
+    return history.contract_as_of_claim(claims, tables.contracts(spark, tables_dir), hot_contracts(spark, claims))
 
 
 CONTRACT_AS_OF_CLAIM_SQL = """

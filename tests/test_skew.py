@@ -48,3 +48,15 @@ def test_transactions_with_salted_pool_contract_are_unchanged(spark):
     b = claims_to_transactions(claims, contracts, "2024-01-01 00:00:00")
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
     assert hot_contracts(spark, claims.limit(0)) is None
+
+
+def test_as_of_match_with_a_salted_pool_contract_is_unchanged(spark):
+    from silverline.operators.history import contract_as_of_claim
+
+    d = data_dir("sf0.01")
+    claims = spark.read.parquet(f"{d}/claims.parquet")
+    contracts = spark.read.parquet(f"{d}/contracts.parquet")
+    hot = hot_key_buckets(spark, claims.select("CONTRAT_ID"), "CONTRAT_ID", rows_per_bucket=100)
+    a = contract_as_of_claim(claims, contracts, hot)
+    b = contract_as_of_claim(claims, contracts)
+    assert a.count() == b.count() and a.exceptAll(b).count() == 0
