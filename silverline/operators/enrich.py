@@ -69,20 +69,26 @@ LOOKUP_ERROR = "LOOKUP_ERROR"
 def enrich_by_lookup(
     df: DataFrame,
     key: str,
-    resolver: Callable[[str], str | None],
+    resolver: Callable[[str], str | None] | None,
     out: str,
     max_parallel_calls: int | None = None,
+    batch_resolver: Callable[[list[str]], list[str | None]] | None = None,
 ) -> DataFrame:
-    """Add ``out`` = ``resolver(key)`` and ``LOOKUP_ERROR``, calling the resolver once per distinct key.
-
-    NULL keys are never looked up and give NULL with no error. A resolver
-    that raises gives NULL and the exception text in LOOKUP_ERROR; it is
-    never retried here, so a row is never dropped for a failed lookup.
-    Distinct keys are resolved in parallel, one Arrow batch at a time
-    (``mapInPandas``), then joined back on the key. ``max_parallel_calls``
-    caps how many tasks call the resolver at once (a limit a remote service
-    may need). Spark may re-run a task, so the resolver must be idempotent.
+    """Add ``out`` = the lookup of ``key`` and ``LOOKUP_ERROR``, looking up each distinct key once.
+
+    NULL keys are never looked up and give NULL with no error. A lookup that
+    raises gives NULL and the exception text in LOOKUP_ERROR; it is never
+    retried here, so a row is never dropped for a failed lookup. Distinct
+    keys are resolved in parallel, one Arrow batch at a time
+    (``mapInPandas``), then joined back on the key. ``batch_resolver``, when
+    given, answers a whole batch of keys in one call (a service's bulk
+    endpoint); if it raises, the batch falls back to ``resolver`` key by key,
+    or fails as a whole when there is none. ``max_parallel_calls`` caps how
+    many tasks call the service at once. Spark may re-run a task, so the
+    lookups must be idempotent.
     """
+    if resolver is None and batch_resolver is None:
+        raise ValueError("give a resolver, a batch resolver, or both")
     keys = df.select(F.col(key).alias("_KEY")).where(F.col("_KEY").isNotNull()).distinct()
     if max_parallel_calls:
         keys = keys.coalesce(max_parallel_calls)
@@ -94,17 +100,35 @@ def enrich_by_lookup(
         ]
     )
 
+    def one_by_one(batch_keys):
+        values, errors = [], []
+        for k in batch_keys:
+            try:
+                v = resolver(k)
+                values.append(None if v is None else str(v))
+                errors.append(None)
+            except Exception as exc:  # every failure becomes NULL plus a note
+                values.append(None)
+                errors.append(f"{type(exc).__name__}: {exc}")
+        return values, errors
+
     def resolve(batches):
         for pdf in batches:
-            values, errors = [], []
-            for k in pdf["_KEY"]:
+            batch_keys = list(pdf["_KEY"])
+            values = errors = None
+            if batch_resolver is not None:
                 try:
-                    v = resolver(k)
-                    values.append(None if v is None else str(v))
-                    errors.append(None)
-                except Exception as exc:  # every failure becomes NULL plus a note
-                    values.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}")
+                    got = list(batch_resolver(batch_keys))
+                    if len(got) != len(batch_keys):
+                        raise ValueError(f"batch lookup answered {len(got)} of {len(batch_keys)} keys")
+                    values = [None if v is None else str(v) for v in got]
+                    errors = [None] * len(batch_keys)
+                except Exception as exc:  # fall back to single lookups, or fail the batch
+                    if resolver is None:
+                        values = [None] * len(batch_keys)
+                        errors = [f"{type(exc).__name__}: {exc}"] * len(batch_keys)
+            if values is None:
+                values, errors = one_by_one(batch_keys)
             yield pd.DataFrame({"_KEY": pdf["_KEY"], out: values, LOOKUP_ERROR: errors})
 
     resolved = keys.mapInPandas(resolve, schema)

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.functions.md4 import md4_hex_bytes
+from silverline.functions.md4 import md4_hex_array, md4_hex_bytes
 from silverline.operators.enrich import LOOKUP_ERROR, enrich_by_lookup
 from silverline.operators.sql import register_functions, sql_over_views
 from silverline.sources import tables
@@ -44,8 +45,13 @@ def digest_service(claim_id: str) -> str:
     return md4_hex_bytes(claim_id.encode("utf-8"))
 
 
+def digest_service_bulk(claim_ids: list[str]) -> list[str]:
+    """The same service's bulk answer for many ids at once."""
+    return md4_hex_array(pa.array(claim_ids, type=pa.string())).to_pylist()
+
+
 def claim_digests_by_lookup(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Claims with LOOKUP_VALUE from a per-key lookup, called once per distinct non-NULL claim id."""
+    """Claims with LOOKUP_VALUE from the lookup service, asked once per distinct non-NULL claim id."""
     claims = tables.claims(spark, tables_dir).select("CLAIM_ID", "DELIVERY_DATE")
-    out = enrich_by_lookup(claims, "CLAIM_ID", digest_service, "LOOKUP_VALUE")
+    out = enrich_by_lookup(claims, "CLAIM_ID", digest_service, "LOOKUP_VALUE", batch_resolver=digest_service_bulk)
     return out.select("CLAIM_ID", "DELIVERY_DATE", "LOOKUP_VALUE", F.col(LOOKUP_ERROR))

@@ -45,3 +45,25 @@ def test_other_digest_algorithms_use_built_ins(spark):
     df = spark.createDataFrame([("abc",)], "k string")
     r = add_key_digest(df, "k", "D", algorithm="md5").first()
     assert r.D == "900150983cd24fb0d6963f7d28e17f72"
+
+
+def test_bulk_lookup_falls_back_to_single_lookups_when_it_fails(spark):
+    df = spark.createDataFrame([("a",), ("b",), ("boom",), (None,)], "k string")
+
+    # Made-up bulk and single lookups: the bulk call fails on a batch holding "boom".
+    def bulk(keys):
+        if "boom" in keys:
+            raise ConnectionError("bulk endpoint down")
+        return [k.upper() for k in keys]
+
+    def single(key):
+        if key == "boom":
+            raise KeyError(key)
+        return key.upper()
+
+    got = {r.k: (r.V, r[LOOKUP_ERROR]) for r in enrich_by_lookup(df, "k", single, "V", batch_resolver=bulk).collect()}
+    assert got["a"] == ("A", None) and got["b"] == ("B", None)
+    assert got["boom"][0] is None and got["boom"][1].startswith("KeyError")
+    assert got[None] == (None, None)
+    only_bulk = {r.k: r.V for r in enrich_by_lookup(df.where("k != 'boom'"), "k", None, "V", batch_resolver=bulk).collect()}
+    assert only_bulk == {"a": "A", "b": "B"}
