@@ -76,6 +76,7 @@ def merge_insert_only(
     path: str,
     keys: Sequence[str],
     schema: StructType,
+    cluster_by: Sequence[str] = (),
 ) -> WriteResult:
     """Insert the batch rows whose ``keys`` the target at ``path`` lacks.
 
@@ -83,11 +84,14 @@ def merge_insert_only(
     conformed to the target's schema (by name, with casts). Matched rows are
     dropped even when other columns differ; target rows never change. The
     number of rows inserted comes from the write itself, so the batch is
-    evaluated once.
+    evaluated once. With ``cluster_by`` the inserted rows are written
+    range-partitioned and sorted by those columns (see ``write_clustered``).
     """
     target = open_or_create(spark, path, schema)
     conformed = conform_to_schema(batch, target.schema)
     inserts = new_key_rows(conformed, target, keys)
+    if cluster_by:
+        inserts = clustered(inserts, cluster_by)
     return WriteResult(path, append_counted(inserts, path, "merge_insert_only"))
 
 
@@ -121,6 +125,13 @@ def write_overwrite(spark: SparkSession, batch: DataFrame, path: str, schema: St
     return WriteResult(path, int(obs.get.get("rows", 0) or 0))
 
 
+def clustered(df: DataFrame, cluster_by: Sequence[str], partitions: int | None = None) -> DataFrame:
+    """``df`` range-partitioned and sorted within partitions by ``cluster_by`` (NULLs first)."""
+    cols = [F.col(c).asc_nulls_first() for c in cluster_by]
+    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
+    return ranged.sortWithinPartitions(*cols)
+
+
 def write_clustered(
     df: DataFrame,
     path: str,
@@ -135,6 +146,4 @@ def write_clustered(
     readers skip files and row groups by key. Strings order by bytes and
     NULLs come first.
     """
-    cols = [F.col(c).asc_nulls_first() for c in cluster_by]
-    ranged = df.repartitionByRange(partitions, *cols) if partitions else df.repartitionByRange(*cols)
-    ranged.sortWithinPartitions(*cols).write.mode(mode).parquet(path)
+    clustered(df, cluster_by, partitions).write.mode(mode).parquet(path)

@@ -9,7 +9,8 @@ holding:
   ``timestamp_format`` (dd.MM.yyyy HH:mm);
 * ``output_table`` and ``output_schema`` (DDL); ``write_mode`` (``merge``);
   ``merge_columns`` (at least one); ``sql_query``;
-* optional ``udfs`` (function names, case-insensitive), ``cluster_by``;
+* optional ``udfs`` (function names, case-insensitive) and ``cluster_by``
+  (inserted rows are written range-partitioned and sorted by these columns);
 * ``spark_config``, the name of a session profile (the caller owns the
   session, so it is only recorded).
 
@@ -178,6 +179,7 @@ def run_spec(spark: SparkSession, spec_text: str, base_dir: str, name: str = "")
             _resolve(base_dir, spec.output_table),
             list(spec.merge_columns),
             _schema(spark, spec.output_schema),
+            cluster_by=list(spec.cluster_by),
         )
     except Exception as exc:
         return JobResult(name, "failed", 0, f"{type(exc).__name__}: {str(exc)[:500]}")

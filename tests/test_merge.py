@@ -136,3 +136,14 @@ def test_clustered_files_are_sorted_and_do_not_overlap(spark, scratch):
     ranges.sort()
     for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
         assert hi <= lo
+
+
+def test_merge_can_cluster_the_inserted_rows(spark, scratch):
+    path = f"{scratch}/t"
+    batch = spark.createDataFrame([(i % 50, f"n{i}") for i in range(500)], SCHEMA)
+    res = merge.merge_insert_only(spark, batch, path, ["id"], SCHEMA, cluster_by=["id"])
+    assert res.rows_written == 500
+    for f in os.listdir(path):
+        if f.endswith(".parquet"):
+            ids = [r["id"] for r in pq.read_table(os.path.join(path, f)).to_pylist()]
+            assert ids == sorted(ids)
