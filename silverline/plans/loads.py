@@ -29,6 +29,7 @@ result is not loaded).
 from __future__ import annotations
 
 import json
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
@@ -55,6 +56,9 @@ from silverline.schemas import TRANSACTION_KEYS, TRANSACTIONS_SCHEMA
 COMMITS = "_loads"
 BAD = "_BAD"
 
+# Rows per written file when a batch's staged rows are appended to the target.
+ROWS_PER_FILE = 1_000_000
+
 
 @dataclass
 class BatchResult:
@@ -234,7 +238,9 @@ def load_batches(
                 break
             if inserts:
                 rows_df = staged.where((F.col(batch_col) == F.lit(v)) & ~F.col(BAD)).select(*columns)
-                conform_to_schema(rows_df, target.schema).write.mode("append").parquet(target_path)
+                # size the batch's files by its known row count rather than by the staging layout
+                files = max(1, math.ceil(inserts / ROWS_PER_FILE))
+                conform_to_schema(rows_df, target.schema).coalesce(files).write.mode("append").parquet(target_path)
             if after_write is not None:
                 after_write(v)
             _commit(spark, target_path, run, v, inserts)
