@@ -153,3 +153,59 @@ def test_skipping_failed_batches_lets_later_ones_go_on(spark, scratch):
 
 def test_keys_are_the_merge_keys():
     assert TRANSACTION_KEYS == ["CONTRACT_SOURCE_SYSTEM", "CONTRACT_SOURCE_SYSTEM_ID", "SOURCE_SYSTEM_ID"]
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_delivery_load_on_the_shared_tables_equals_a_sequential_merge(spark, sf):
+    import pyarrow as pa
+
+    from silverline.functions.md4 import md4_hex_array
+    from silverline.operators.transactions import TRANSACTIONS_WITHOUT_DIGEST_SQL
+    from silverline.plans.transaction_jobs import load_deliveries_into_silver
+    from tests.conftest import data_dir
+    from tests.oracle import _norm, duck
+
+    d = data_dir(sf)
+    con = duck(d)
+    sql = TRANSACTIONS_WITHOUT_DIGEST_SQL.replace("c.CLAIM_ID AS CLAIM_ID", "c.CLAIM_ID AS CLAIM_ID, c.DELIVERY_DATE AS D")
+    batch = con.execute(sql).fetchall()
+    digests = md4_hex_array(pa.array([r[8] for r in batch], type=pa.string())).to_pylist()
+    target = Counter(tuple(_norm(v) for v in r) for r in con.execute("SELECT * FROM silver_transactions").fetchall())
+    keys = {r[:3] for r in target}
+    for day in sorted({r[9] for r in batch}):
+        stamp = _norm(dt.datetime.combine(day + dt.timedelta(days=1), dt.time()))
+        rows = [
+            tuple(_norm(v) for v in r[:8]) + (stamp, h) for r, h in zip(batch, digests) if r[9] == day
+        ]
+        new = [r for r in rows if r[:3] not in keys]
+        target.update(new)
+        keys |= {r[:3] for r in new}
+    got = Counter(tuple(_norm(v) for v in r) for r in load_deliveries_into_silver(spark, d).collect())
+    assert got == target
+
+
+def test_file_by_file_csv_load_equals_a_sequential_merge(spark):
+    from pyspark.sql.utils import CapturedException
+
+    from silverline.plans import delivery_jobs
+    from silverline.plans.transaction_jobs import LOAD_TIME
+    from tests.conftest import data_dir
+    from tests.oracle import _norm
+
+    d = data_dir("sf0.01")
+    landing = spark.read.parquet(f"{d}/landing_lines.parquet")
+    claims = delivery_jobs.delivered_claims(landing, keep=("FILE_NAME",)).cache()
+    contracts = delivery_jobs.delivered_contracts(landing).cache()
+    target = Counter(tuple(_norm(v) for v in r) for r in spark.read.parquet(f"{d}/silver_transactions.parquet").collect())
+    keys = {r[:3] for r in target}
+    files = sorted(r[0] for r in landing.where(F.col("FEED") == "claims").select("FILE_NAME").distinct().collect())
+    for name in files:
+        try:
+            rows = claims_to_transactions(claims.where(F.col("FILE_NAME") == name), contracts, LOAD_TIME).collect()
+        except CapturedException:
+            continue  # a run with a malformed paired claim id changes nothing
+        new = [tuple(_norm(v) for v in r) for r in rows if tuple(r)[:3] not in keys]
+        target.update(new)
+        keys |= {r[:3] for r in new}
+    got = Counter(tuple(_norm(v) for v in r) for r in delivery_jobs.csv_deliveries_to_transactions(spark, d).collect())
+    assert got == target

@@ -111,3 +111,25 @@ def test_plan_digests_once_and_reads_only_needed_columns(spark, scratch):
     out = claims_to_transactions(claims, read_csv(spark, kdir, CONTRACTS_SCHEMA), LOAD)
     plan = out._jdf.queryExecution().executedPlan().toString()
     assert plan.count("ArrowEvalPython") == 1
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_transactions_equal_sql_plus_digest_on_the_shared_tables(spark, sf):
+    from collections import Counter
+
+    import pyarrow as pa
+
+    from silverline.functions.md4 import md4_hex_array
+    from silverline.operators.transactions import TRANSACTIONS_WITHOUT_DIGEST_SQL
+    from tests.conftest import data_dir
+    from tests.oracle import _norm, duck
+
+    d = data_dir(sf)
+    rows = duck(d).execute(TRANSACTIONS_WITHOUT_DIGEST_SQL).fetchall()
+    digests = md4_hex_array(pa.array([r[-1] for r in rows], type=pa.string())).to_pylist()
+    expected = Counter(tuple(_norm(v) for v in r[:-1]) + (h,) for r, h in zip(rows, digests))
+    claims = spark.read.parquet(f"{d}/claims.parquet")
+    contracts = spark.read.parquet(f"{d}/contracts.parquet")
+    out = claims_to_transactions(claims, contracts, LOAD).drop("SYSTEM_TIMESTAMP")
+    got = Counter(tuple(_norm(v) for v in r) for r in out.collect())
+    assert got == expected
