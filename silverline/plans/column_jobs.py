@@ -76,6 +76,10 @@ SELECT k.SOURCE_SYSTEM AS CONTRACT_SYSTEM, k.CONTRACT_ID AS CONTRACT_NUMBER, k.C
 """
 
 
+# The same projection over the stored contracts table.
+RENAMED_CONTRACT_COLUMNS_SQL = RENAMED_CONTRACT_COLUMNS_QUERY.replace("FROM CONTRACTS k", "FROM contracts k")
+
+
 def renamed_contract_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Contracts projected with qualified, renamed columns by user SQL."""
     return sql_over_views(spark, {"CONTRACTS": tables.contracts(spark, tables_dir)}, RENAMED_CONTRACT_COLUMNS_QUERY)

@@ -87,6 +87,10 @@ def open_silver_or_create(spark: SparkSession, tables_dir: str) -> DataFrame:
     return merge.open_or_create(spark, tables.table_path(tables_dir, "silver_transactions"), TRANSACTIONS_SCHEMA)
 
 
+# An existing target opens with its own rows unchanged.
+SILVER_TRANSACTIONS_SQL = "SELECT * FROM silver_transactions"
+
+
 def write_transactions_clustered(
     spark: SparkSession, tables_dir: str, target_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
@@ -227,6 +231,7 @@ FROM b FULL OUTER JOIN t USING (CONTRACT_SOURCE_SYSTEM, CONTRACT_SOURCE_SYSTEM_I
 
 __all__ = [
     "KEYS_NEW_VS_LOADED_SQL",
+    "SILVER_TRANSACTIONS_SQL",
     "LOAD_TIME",
     "add_key_digest_to_claims",
     "append_batch_to_silver",

@@ -35,12 +35,9 @@ CASES = {
     "contract_latest_version": (report_jobs.contract_latest_version, report_jobs.CONTRACT_LATEST_VERSION_SQL),
     "latest_claim_version": (report_jobs.latest_claim_version, report_jobs.LATEST_CLAIM_VERSION_SQL),
     "resent_file_detection": (delivery_jobs.resent_file_detection, delivery_jobs.RESENT_FILE_DETECTION_SQL),
-    "open_silver_or_create": (transaction_jobs.open_silver_or_create, "SELECT * FROM silver_transactions"),
+    "open_silver_or_create": (transaction_jobs.open_silver_or_create, transaction_jobs.SILVER_TRANSACTIONS_SQL),
     "conform_claims_to_spec_schema": (column_jobs.conform_claims_to_spec_schema, column_jobs.CONFORM_CLAIMS_TO_SPEC_SCHEMA_SQL),
-    "renamed_contract_columns": (
-        column_jobs.renamed_contract_columns,
-        column_jobs.RENAMED_CONTRACT_COLUMNS_QUERY.replace("CONTRACTS", "contracts"),
-    ),
+    "renamed_contract_columns": (column_jobs.renamed_contract_columns, column_jobs.RENAMED_CONTRACT_COLUMNS_SQL),
     "claim_numbers_by_cte": (column_jobs.claim_numbers_by_cte, column_jobs.CLAIM_NUMBERS_CTE_SQL),
     "claim_contract_pairs": (column_jobs.claim_contract_pairs, column_jobs.CLAIM_CONTRACT_PAIRS_SQL),
     "transactions_row_gate": (column_jobs.transactions_row_gate, column_jobs.TRANSACTIONS_ROW_GATE_SQL),
