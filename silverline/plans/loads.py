@@ -172,6 +172,7 @@ def load_batches(
     keys: Sequence[str] = TRANSACTION_KEYS,
     after_write: Callable[[Any], None] | None = None,
     batches: Sequence[Any] | None = None,
+    commit_note: dict | None = None,
 ) -> LoadReport:
     """Merge the batches of ``paired`` (keyed claim-contract pairs) into the target in order.
 
@@ -180,6 +181,8 @@ def load_batches(
     restart continues). ``after_write`` is called after a batch's rows are
     appended and before its commit is recorded. ``batches`` lists every
     batch when some may pair no rows at all (they are reported ``empty``).
+    ``commit_note`` is stored in each commit marker (for example the stream
+    micro-batch that committed the batch).
     """
     if on_failure not in ("stop", "skip"):
         raise ValueError("on_failure must be 'stop' or 'skip'")
@@ -210,7 +213,10 @@ def load_batches(
     if on_failure == "skip":
         to_stage = [v for v in pending if stats.get(v, (0, 0))[0] > 0 and stats[v][1] == 0]
     if len(pending) == 1 and len(to_stage) == 1:
-        return _load_one(spark, paired, target, target_path, batch_col, pending[0], run, system_timestamp, keys, after_write, report)
+        return _load_one(
+            spark, paired, target, target_path, batch_col, pending[0], run, system_timestamp, keys, after_write, report,
+            commit_note,
+        )
     staged_path = paths.fresh_dir(spark, "load-staging")
     try:
         decisions = stage_decisions(paired.where(F.col(batch_col).isin(to_stage)), target, batch_col, system_timestamp, keys)
@@ -243,7 +249,7 @@ def load_batches(
                 conform_to_schema(rows_df, target.schema).coalesce(files).write.mode("append").parquet(target_path)
             if after_write is not None:
                 after_write(v)
-            _commit(spark, target_path, run, v, inserts)
+            _commit(spark, target_path, run, v, inserts, commit_note)
             report.batches.append(BatchResult(v, inserts, "loaded" if inserts else "nothing_new"))
     finally:
         # the staged decisions were made by this call; the target holds the result now
@@ -251,18 +257,22 @@ def load_batches(
     return report
 
 
-def _commit(spark: SparkSession, target_path: str, run: str, value: Any, inserts: int) -> None:
-    paths.write_marker(
-        spark,
-        f"{target_path}/{COMMITS}/{run}/{_marker_name(value)}",
-        json.dumps(
-            {
-                "batch": value.isoformat() if isinstance(value, date) else str(value),
-                "rows_inserted": inserts,
-                "committed_at": datetime.now(timezone.utc).isoformat(),
-            }
-        ),
-    )
+def _commit(
+    spark: SparkSession, target_path: str, run: str, value: Any, inserts: int, note: dict | None = None
+) -> None:
+    record = {
+        "batch": value.isoformat() if isinstance(value, date) else str(value),
+        "rows_inserted": inserts,
+        "committed_at": datetime.now(timezone.utc).isoformat(),
+    }
+    record.update(note or {})
+    paths.write_marker(spark, f"{target_path}/{COMMITS}/{run}/{_marker_name(value)}", json.dumps(record))
+
+
+def commit_record(spark: SparkSession, target: str, run: str, value: Any) -> dict | None:
+    """The commit marker of ``value`` under ``run`` in ``target``, or None when it is not committed."""
+    path = f"{target}/{COMMITS}/{run}/{_marker_name(value)}"
+    return json.loads(paths.read_text(spark, path)) if paths.exists(spark, path) else None
 
 
 def _load_one(
@@ -277,6 +287,7 @@ def _load_one(
     keys: Sequence[str],
     after_write: Callable[[Any], None] | None,
     report: LoadReport,
+    commit_note: dict | None = None,
 ) -> LoadReport:
     """A single pending batch needs no staging: anti join, digest and append in one job.
 
@@ -296,7 +307,7 @@ def _load_one(
         return report
     if after_write is not None:
         after_write(value)
-    _commit(spark, target_path, run, value, inserts)
+    _commit(spark, target_path, run, value, inserts, commit_note)
     report.batches.append(BatchResult(value, inserts, "loaded" if inserts else "nothing_new"))
     return report
 

@@ -24,6 +24,7 @@ micro-batch takes. ``available_now`` processes what is there and stops.
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,12 +34,19 @@ from pyspark.sql.types import StructType
 from silverline.functions.columns import day_start_utc
 from silverline.operators.merge import open_or_create
 from silverline.operators.transactions import keyed_pairs, pair_claims_with_contracts
-from silverline.plans.loads import load_batches
+from silverline.plans.loads import commit_record, committed_values, load_batches
 from silverline.schemas import CLAIMS_SCHEMA, TRANSACTIONS_SCHEMA
 from silverline.sources.csv import DELIVERED, CsvDialect
 
 TOTAL = "decimal(26,5)"
 
+# Name of the streamed load in the target's commit log.
+STREAM_RUN = "stream"
+
+
+class SplitDeliveryError(RuntimeError):
+    """Rows of a delivery arrived after it, or a later delivery, was committed."""
+
 # Session setting that lets several stateful operators share a query; off, a
 # late row is judged against the watermark of the micro-batch it arrives in.
 SINGLE_OPERATOR_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
@@ -113,6 +121,11 @@ def stream_incremental_load(
     Every micro-batch is loaded delivery by delivery in DELIVERY_DATE order,
     exactly as the batch incremental load does, against the target as it
     then stands; SYSTEM_TIMESTAMP is midnight UTC after the delivery date.
+    A delivery must arrive whole within one micro-batch, and deliveries in
+    order: rows of a delivery that an earlier micro-batch already committed,
+    or a delivery older than one already loaded, stop the stream
+    (``SplitDeliveryError``) rather than being merged against the wrong
+    target state. A replayed micro-batch (same id) is a no-op.
     """
     open_or_create(spark, target_path, TRANSACTIONS_SCHEMA)
     claims = _claims_stream(spark, claims_source_dir, CLAIMS_SCHEMA, max_files_per_trigger)
@@ -122,16 +135,29 @@ def stream_incremental_load(
         batch.persist()
         try:
             deliveries = [r[0] for r in batch.select("DELIVERY_DATE").distinct().collect() if r[0] is not None]
+            latest = max((date.fromisoformat(v) for v in committed_values(spark, target_path, STREAM_RUN)), default=None)
+            for d in deliveries:
+                record = commit_record(spark, target_path, STREAM_RUN, d)
+                if record is not None and record.get("stream_batch") != batch_id:
+                    raise SplitDeliveryError(
+                        f"rows of delivery {d} arrived in micro-batch {batch_id} after micro-batch "
+                        f"{record.get('stream_batch')} committed it; a delivery must arrive whole"
+                    )
+                if record is None and latest is not None and d < latest:
+                    raise SplitDeliveryError(
+                        f"delivery {d} arrived after the later delivery {latest} was loaded; deliveries must arrive in order"
+                    )
             paired = keyed_pairs(pair_claims_with_contracts(batch, contracts, keep=("DELIVERY_DATE",)))
             load_batches(
                 spark,
                 paired,
                 target_path,
                 "DELIVERY_DATE",
-                run="stream",
+                run=STREAM_RUN,
                 system_timestamp=day_start_utc("DELIVERY_DATE", timestamp_offset_days),
                 on_failure="stop",
                 batches=deliveries,
+                commit_note={"stream_batch": batch_id},
             )
         finally:
             batch.unpersist()

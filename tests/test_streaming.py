@@ -70,3 +70,17 @@ def test_first_claims_keep_one_row_per_id_from_its_first_delivery(spark):
 
 def test_work_dirs_live_under_the_checkpoint_folder(spark):
     assert paths.fresh_dir(spark, "x").startswith(paths.checkpoint_root(spark))
+
+
+def test_a_delivery_split_over_micro_batches_stops_the_stream(spark, scratch):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    claims, contracts = frames(spark)
+    src = f"{scratch}/arrivals"
+    # two files for one delivery, so one-file triggers split it
+    claims.repartition(2).write.partitionBy("DELIVERY_DATE").parquet(src)
+    target, ckpt = f"{scratch}/stream", f"{scratch}/ckpt"
+    seed_target(spark, spark.createDataFrame(START, TRANSACTIONS_SCHEMA), target)
+    with pytest.raises((PySparkException, Exception), match="must arrive whole|SplitDeliveryError"):
+        streams.stream_incremental_load(spark, src, contracts, target, ckpt)
