@@ -139,5 +139,10 @@ def md4_hex(col: Column | str) -> Column:
     return _md4_udf(col)
 
 
-# The UDF object itself, for registration under a SQL name.
-md4_udf = _md4_udf
+def _md4_for_sql(values: pa.Array) -> pa.Array:
+    return md4_hex_array(values)
+
+
+# A separate UDF object for registration under a SQL name, marked non-deterministic there
+# without touching the column function above.
+md4_udf = arrow_udf(StringType())(_md4_for_sql)

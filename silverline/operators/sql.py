@@ -20,12 +20,18 @@ FUNCTIONS = {
 
 
 def register_functions(spark: SparkSession, names: list[str]) -> None:
-    """Register the named functions with the session; an unknown name fails before any work."""
+    """Register the named functions with the session; an unknown name fails before any work.
+
+    They are registered as non-deterministic: user SQL often filters on a
+    function's result (``WHERE NSE_ID IS NOT NULL``), and Catalyst would
+    otherwise copy that filter below the join and evaluate the Python
+    function twice. Non-deterministic calls are evaluated once per row.
+    """
     unknown = [n for n in names if n.lower() not in FUNCTIONS]
     if unknown:
         raise UnknownFunctionError(f"unknown function(s) {unknown}; known: {sorted(FUNCTIONS)}")
     for n in names:
-        spark.udf.register(n.lower(), FUNCTIONS[n.lower()])
+        spark.udf.register(n.lower(), FUNCTIONS[n.lower()].asNondeterministic())
 
 
 def sql_over_views(spark: SparkSession, inputs: Mapping[str, DataFrame], query: str) -> DataFrame:

@@ -30,3 +30,19 @@ def test_lookup_job_answers_like_the_digest(spark):
     assert out.where(F.col("LOOKUP_ERROR").isNotNull()).count() == 0
     mismatch = out.where(~F.col("LOOKUP_VALUE").eqNullSafe(md4_hex("CLAIM_ID")))
     assert mismatch.count() == 0
+
+
+def test_filtering_on_a_named_function_evaluates_it_once(spark):
+    from silverline.operators.sql import register_functions, sql_over_views
+
+    d = data_dir("odd")
+    register_functions(spark, ["GENERATE_NSE_ID"])
+    query = """
+    WITH t AS (SELECT k.CONTRACT_ID, c.CLAIM_ID, GENERATE_NSE_ID(c.CLAIM_ID) AS NSE_ID
+               FROM CONTRACTS k JOIN CLAIMS c ON c.CONTRAT_ID = k.CONTRACT_ID)
+    SELECT * FROM t WHERE NSE_ID IS NOT NULL
+    """
+    inputs = {"CLAIMS": spark.read.parquet(f"{d}/claims.parquet"), "CONTRACTS": spark.read.parquet(f"{d}/contracts.parquet")}
+    out = sql_over_views(spark, inputs, query)
+    assert out._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
+    assert out.where(F.col("NSE_ID") != md4_hex("CLAIM_ID")).count() == 0
