@@ -42,6 +42,7 @@ def _fs(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """True when anything is stored at ``path``."""
     fs, jpath = _fs(spark, path)
     return bool(fs.exists(jpath))
 
@@ -82,6 +83,7 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
 
 
 def read_text(spark: SparkSession, path: str) -> str:
+    """The text of a small file (a commit marker)."""
     fs, jpath = _fs(spark, path)
     stream = fs.open(jpath)
     try:

@@ -76,10 +76,12 @@ class LoadReport:
 
     @property
     def failed(self) -> list[BatchResult]:
+        """Batches that failed or had no rows."""
         return [b for b in self.batches if b.status in ("failed", "empty")]
 
     @property
     def rows_inserted(self) -> int:
+        """Rows appended to the target by this load."""
         return sum(b.rows_inserted for b in self.batches)
 
 
