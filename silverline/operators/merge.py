@@ -138,12 +138,17 @@ def write_clustered(
     cluster_by: Sequence[str],
     partitions: int | None = None,
     mode: str = "append",
+    rows_per_file: int | None = None,
 ) -> None:
     """Write ``df`` laid out by ``cluster_by``: range-partitioned across files, sorted within.
 
     Rows with equal cluster values land in one range, so the key ranges of
     different files do not overlap and Parquet min/max statistics let
     readers skip files and row groups by key. Strings order by bytes and
-    NULLs come first.
+    NULLs come first. ``rows_per_file`` caps the rows per file; a sorted
+    partition is then cut into consecutive files, which keeps the law.
     """
-    clustered(df, cluster_by, partitions).write.mode(mode).parquet(path)
+    writer = clustered(df, cluster_by, partitions).write.mode(mode)
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
+    writer.parquet(path)

@@ -147,3 +147,28 @@ def test_merge_can_cluster_the_inserted_rows(spark, scratch):
         if f.endswith(".parquet"):
             ids = [r["id"] for r in pq.read_table(os.path.join(path, f)).to_pylist()]
             assert ids == sorted(ids)
+
+
+def test_clustered_transactions_keep_the_layout_law(spark, scratch):
+    from silverline.operators.transactions import claims_to_transactions
+    from tests.conftest import data_dir
+
+    d = data_dir("sf0.01")
+    tx = claims_to_transactions(
+        spark.read.parquet(f"{d}/claims.parquet"), spark.read.parquet(f"{d}/contracts.parquet"), "2024-01-01 00:00:00"
+    )
+    cols = ["CONTRACT_SOURCE_SYSTEM", "CONTRACT_SOURCE_SYSTEM_ID", "SOURCE_SYSTEM_ID"]
+    merge.write_clustered(tx, f"{scratch}/c", cols, rows_per_file=2000)
+    out = spark.read.parquet(f"{scratch}/c")
+    assert rows(out) == rows(tx)
+    ranges = []
+    for f in out.inputFiles():
+        t = pq.read_table(f.replace("file:", ""), columns=cols).to_pylist()
+        keys = [((r[cols[0]] or "").encode(), r[cols[1]], r[cols[2]]) for r in t]
+        assert keys == sorted(keys)
+        if keys:
+            ranges.append((keys[0], keys[-1]))
+    ranges.sort()
+    assert len(ranges) > 1
+    for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
+        assert hi <= lo
