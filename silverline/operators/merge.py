@@ -21,6 +21,11 @@ from silverline import paths
 from silverline.operators.conform import conform_to_schema
 
 
+# Rows per file of a clustered write: a range holding one very common key is cut into
+# consecutive files of this size instead of one oversized file.
+ROWS_PER_CLUSTERED_FILE = 1_000_000
+
+
 class TargetIsInputError(RuntimeError):
     """Raised when a job would overwrite a table it also reads."""
 
@@ -138,7 +143,7 @@ def write_clustered(
     cluster_by: Sequence[str],
     partitions: int | None = None,
     mode: str = "append",
-    rows_per_file: int | None = None,
+    rows_per_file: int | None = ROWS_PER_CLUSTERED_FILE,
 ) -> None:
     """Write ``df`` laid out by ``cluster_by``: range-partitioned across files, sorted within.
 
