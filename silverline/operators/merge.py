@@ -68,10 +68,13 @@ class WriteResult:
     rows_written: int
 
 
-def append_counted(df: DataFrame, path: str, label: str) -> int:
+def append_counted(df: DataFrame, path: str, label: str, rows_per_file: int | None = None) -> int:
     """Append ``df`` to the table at ``path``; the number of rows, counted by the write itself."""
     obs = Observation(label)
-    df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append").parquet(path)
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
+    if rows_per_file:
+        writer = writer.option("maxRecordsPerFile", rows_per_file)
+    writer.parquet(path)
     return int(obs.get.get("rows", 0) or 0)
 
 
@@ -96,7 +99,8 @@ def merge_insert_only(
     conformed = conform_to_schema(batch, target.schema)
     inserts = new_key_rows(conformed, target, keys)
     if cluster_by:
-        inserts = clustered(inserts, cluster_by)
+        inserted = append_counted(clustered(inserts, cluster_by), path, "merge_insert_only", ROWS_PER_CLUSTERED_FILE)
+        return WriteResult(path, inserted)
     return WriteResult(path, append_counted(inserts, path, "merge_insert_only"))
 
 
