@@ -58,8 +58,8 @@ def equal_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rank = F.col("id") if keep == "largest" else -F.col("id")
     first, last = merge_runs(rows.select(*KEY, "run", F.struct(rank.alias("rank"), "row", "id").alias("best"), F.lit(1).alias("members")), runs, fan_in)
     # the way back down: the result goes to each run that held the text, then to the run's rows
-    to_runs = first.select(*KEY, "run").join(last, KEY)
-    return rows.join(to_runs, [*KEY, "run"]).select(
+    to_runs = first.select(*KEY, "run").join(last.hint("merge"), KEY)
+    return rows.join(to_runs.hint("merge"), [*KEY, "run"]).select(
         F.col("id").alias(id_col),
         F.col("best.id").alias("keep_id"),
         F.col("members").alias("group_size"),

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from silverline.llm.permutation import permuted, scramble
-from silverline.llm.support import WORD, durable, running_offsets
+from silverline.llm.support import SPACE, WORD, durable, running_offsets
 from silverline.sources.tables import read_table
 
 
@@ -135,12 +135,46 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     packed = packed.withColumn("block", F.explode(F.sequence(F.floor(F.col("offset") / block_words), F.floor((F.col("offset") + F.col("size") - 1) / block_words))))
     start = F.greatest(F.col("offset"), F.col("block") * block_words)
     taken = F.least(F.col("offset") + F.col("size"), F.col("block") * block_words + F.col("cut")) - start
-    pieces = packed.join(filled, ["number", "block"]).select("row", "shard", "slot", "pass", (start - F.col("offset")).alias("first_word"), taken.alias("words"))
+    pieces = packed.join(filled.hint("merge"), ["number", "block"]).select("row", "shard", "slot", "pass", (start - F.col("offset")).alias("first_word"), taken.alias("words"))
     return Mix(rows.select("row", F.col("id").alias(id_col), "size", "source_size", "target"), pieces.where("words > 0"))
 
 
+def words_between(text: str, first: int, words: int) -> str:
+    """The text from its word number ``first`` on, ``words`` words with what stands between them."""
+    data = text.encode("utf-8", "replace")
+    edges = np.flatnonzero(np.diff(np.concatenate(([True], SPACE[np.frombuffer(data, np.uint8)], [True]))))
+    return data[edges[2 * first] : edges[2 * (first + words) - 1]].decode("utf-8")
+
+
+def mixed_texts(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """The mix as rows like those of ``docs``, with their columns.
+
+    Each pass over a source gives one row for every unbroken run of a
+    document's words in the mix; a document taken whole keeps its text as it
+    is. A column n_chars, if any, is counted anew. Options are those of ``mix_sources``.
+    """
+    docs = durable(docs.withColumn("_row", F.monotonically_increasing_id()))
+    mix = mix_sources(docs, id_col="_row", text_col=text_col, **options)
+    pieces = mix.pieces.join(mix.sizes.select("row", "_row", "size").hint("merge"), "row")
+    # pieces that follow each other in a document are one run
+    order = Window.partitionBy("_row", "pass").orderBy("first_word")
+    broken = F.coalesce(F.lag(F.col("first_word") + F.col("words")).over(order) != F.col("first_word"), F.lit(True))
+    runs = pieces.withColumn("_broken", broken.cast("int")).withColumn("run", F.sum("_broken").over(order))
+    runs = runs.groupBy("_row", "pass", "run").agg(F.min("first_word").alias("_first"), F.sum("words").alias("_words"), F.max("size").alias("_size")).drop("pass", "run")
+
+    @F.pandas_udf("string")
+    def cut(text: pd.Series, first: pd.Series, words: pd.Series) -> pd.Series:
+        return pd.Series([words_between(*x) for x in zip(text, first, words)])
+
+    part = F.when(F.col("_words") == F.col("_size"), F.col(text_col)).otherwise(cut(F.col(text_col), "_first", "_words"))
+    mixed = docs.join(runs.hint("merge"), "_row").withColumn(text_col, part)
+    if "n_chars" in docs.columns:
+        mixed = mixed.withColumn("n_chars", F.length(text_col).cast(docs.schema["n_chars"].dataType))
+    return mixed.drop("_row", "_first", "_words", "_size")
+
+
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with the words that a mix of all sources takes from it, repeats counted."""
     mix = mix_sources(read_table(spark, tables_dir, "documents"))
     taken = mix.pieces.groupBy("row").agg(F.sum("words").alias("taken"))
-    return mix.sizes.join(taken, "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))
+    return mix.sizes.join(taken.hint("merge"), "row", "left").select("doc_id", "size", "source_size", "target", F.coalesce("taken", F.lit(0)).alias("taken"))

@@ -8,6 +8,7 @@ one owner alone carries looks live. Everything is DataFrame functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -76,21 +77,27 @@ def find_secrets(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
     # distinct pairs first: a value copied a million times is one row per task before it moves
     owners = held.groupBy("hash", "owner").agg(F.lit(1).alias("one")).groupBy("hash").agg(F.count("owner").alias("owners"))
     repositories = held.groupBy("hash", "owner", "repository").agg(F.lit(1).alias("one")).groupBy("hash").agg(F.count("repository").alias("repositories"))
-    judged = spread_lookup(held.select("row", "span", "hash"), owners.join(repositories, "hash"), ["hash"], F.xxhash64("row"))
+    judged = spread_lookup(held.select("row", "span", "hash"), owners.join(repositories.hint("merge"), "hash"), ["hash"], F.xxhash64("row"))
     span = F.struct(*[F.col("span")[x].alias(x) for x in ("start", "order", "end", "kind", "secret")], "repositories", "owners", (F.col("owners") < example_owners).alias("live"))
     secrets = judged.groupBy("row").agg(F.array_sort(F.collect_list(span)).alias("secrets"))
     none = F.array().cast(secrets.schema["secrets"].dataType)
-    return rows.select("id", "row").join(secrets, "row", "left").select(F.col("id").alias(id_col), F.coalesce("secrets", none).alias("secrets"))
+    return rows.select("id", "row").join(secrets.hint("merge"), "row", "left").select(F.col("id").alias(id_col), F.coalesce("secrets", none).alias("secrets"))
 
 
 def secrets_by_document(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document with its secrets counted by kind, listed as kind:start:end, and told live from example."""
     found = find_secrets(read_table(spark, tables_dir, "documents"))
-    count = lambda test: F.size(F.filter("secrets", test)).cast("long")
+
+    def count(test: Callable[[Column], Column]) -> Column:
+        return F.size(F.filter("secrets", test)).cast("long")
+
+    def of_kind(kind: SecretKind) -> Column:
+        return count(lambda s: s["kind"] == kind.name).alias(f"n_{kind.name}")
+
     spans = F.array_join(F.transform("secrets", lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
     return found.select(
         "doc_id",
-        *[count(lambda s, k=k: s["kind"] == k.name).alias(f"n_{k.name}") for k in KINDS],
+        *map(of_kind, KINDS),
         F.sha2(spans, 256).alias("base_sha256"),
         spans.alias("spans"),
         count(lambda s: s["live"]).alias("n_live"),

@@ -133,6 +133,13 @@ def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | No
     return running_offsets(durable(located), "shard", F.lit(1), F.col("row"), "slot").withColumnRenamed("id", id_col)
 
 
+def with_shards(docs: DataFrame, shards: int) -> DataFrame:
+    """``docs`` with columns shard and slot, which replace columns of these names."""
+    docs = durable(docs.drop("shard", "slot").withColumn("_row", F.monotonically_increasing_id()))
+    placed = kd_shards(docs, shards=shards, id_col="_row").select("_row", "shard", "slot")
+    return docs.join(placed.hint("merge"), "_row").drop("_row")
+
+
 def sharded_documents(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:
     """Every document with its place in shards of near-equal bytes."""
     placed = kd_shards(read_table(spark, tables_dir, "documents"), shards=shards)

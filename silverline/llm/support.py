@@ -1,9 +1,15 @@
-"""Helpers the corpus operators share: durable tables, numbering, and look-ups that survive hot keys."""
+"""Helpers the corpus operators share: durable tables, numbering, and look-ups that survive hot keys.
+
+Joins of two tables that both grow with the corpus ask for a merge join:
+Spark's size estimates of durable tables may be too low, and a broadcast of
+such a table would grow without bound.
+"""
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -12,6 +18,8 @@ from silverline.paths import checkpoint_root
 
 #: A word: a run of anything but ASCII white space.
 WORD = r"[^\x20\x09-\x0D]+"
+#: Whether a byte is ASCII white space.
+SPACE = np.array([b in b" \t\n\v\f\r" for b in range(256)])
 
 
 def durable(df: DataFrame) -> DataFrame:
@@ -35,8 +43,8 @@ def spread_lookup(rows: DataFrame, found: DataFrame, keys: list[str], spread: Co
     """
     salts = max(8, shuffle_partitions(rows.sparkSession))
     rows = rows.withColumn("_salt", F.pmod(spread, F.lit(salts)).cast("int"))
-    dealt = rows.select(*keys, "_salt").distinct().join(found, keys)
-    return rows.join(dealt, [*keys, "_salt"], how).drop("_salt")
+    dealt = rows.select(*keys, "_salt").distinct().join(found.hint("merge"), keys)
+    return rows.join(dealt.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
 def running_offsets(df: DataFrame, group: str, weight: Column, order: Column, name: str, chunk_rows: int = 100_000) -> DataFrame:
@@ -54,7 +62,7 @@ def running_offsets(df: DataFrame, group: str, weight: Column, order: Column, na
     inner = Window.partitionBy(group, "_chunk").orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("_inner", F.coalesce(F.sum("_weight").over(inner), F.lit(0)))
     return (
-        df.join(starts, [group, "_chunk"])
+        df.join(starts.hint("merge"), [group, "_chunk"])
         .withColumn(name, F.col("_start") + F.col("_inner"))
         .drop("_chunk", "_order", "_weight", "_start", "_inner")
     )
