@@ -125,7 +125,7 @@ def cross_parser(samples: dict[str, bytes]) -> CrossParser:
             root[code[b]] = (base + to) * width * 2 + 1
         table = np.tile(root, (len(moves), 1))
         for state, to in enumerate(moves):
-            if to:
+            if state and to:  # every move from the start opens a phrase
                 table[state, code[list(to)]] = (np.array(list(to.values())) + base) * width * 2
         roots.append(base * width * 2)
         base += len(moves)

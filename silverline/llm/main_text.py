@@ -95,8 +95,11 @@ class PageReader(HTMLParser):
 
 def page_blocks(html: str | None) -> list[dict]:
     """Text blocks of a page in order; empty without html."""
-    reader = PageReader()
-    reader.feed(html if isinstance(html, str) else "")
+    reader, html = PageReader(), html if isinstance(html, str) else ""
+    cut = html.rfind("<")
+    if cut >= 0 and ">" not in html[cut:] and re.match(r"</?[a-zA-Z]|<!|</?$", html[cut:]):
+        html = html[:cut]  # a tag that the page's end cuts off
+    reader.feed(html)
     reader.close()
     reader.flush()
     return [{"path": p, "article": a, "text": t} for p, a, t in reader.blocks]
@@ -110,16 +113,18 @@ def content_paths(blocks: DataFrame, threshold: float) -> DataFrame:
     page, near = Window.partitionBy("row"), Window.partitionBy("row").orderBy("n").rowsBetween(-1, 1)
     smooth = [(F.col(c) + F.avg(c).over(near)) / 2 for c in ("chars", "marks")]
     ratios = ratios.withColumn("fused", smooth[0] * (1 + smooth[1])).withColumn("marked", F.max("article").over(page))
-    chosen = F.when(F.col("marked"), F.col("article")).otherwise(F.col("fused") >= threshold * F.max("fused").over(page))
+    # headings and short blocks stand beside the text they belong to: paths under one parent are judged by their best
+    beside = Window.partitionBy("row", F.regexp_replace("path", "/?[^/]*$", ""))
+    chosen = F.when(F.col("marked"), F.col("article")).otherwise(F.max("fused").over(beside) >= threshold * F.max("fused").over(page))
     return ratios.withColumn("chosen", chosen).where("chosen").groupBy("row").agg(F.collect_set("path").alias("paths"))
 
 
-def main_text(pages: DataFrame, id_cols: tuple[str, ...] = ("page_id", "url"), html_col: str = "html", threshold: float = 0.2) -> DataFrame:
+def main_text(pages: DataFrame, id_cols: tuple[str, ...] = ("page_id", "url"), html_col: str = "html", threshold: float = 0.3) -> DataFrame:
     """One row per row of ``pages``: ``id_cols`` and text, the page's main text with its blocks parted by line breaks.
 
     Blocks inside an ``article`` or ``main`` element are content. On pages
-    without one, a block is content if the fused ratio of its path is at least
-    ``threshold`` times the page's greatest. NULL html is an empty page, whose
+    without one, a block is content if the fused ratio of its path, or of one
+    beside it, is at least ``threshold`` times the page's greatest. NULL html is an empty page, whose
     text is empty. Repeated rows each get a row; other columns are ignored.
     """
     @F.pandas_udf("array<struct<path: string, article: boolean, text: string>>")

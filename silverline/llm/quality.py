@@ -131,7 +131,7 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
     # at most ``documents`` rows are broadcast
     rows = texts.join(F.broadcast(chosen), "id").mapInPandas(draw, "id long, label int, buckets array<int>").collect()
     rows.sort(key=lambda r: (r.id, r.buckets))
-    return train(np.array([r.buckets for r in rows], np.int64).reshape(len(rows), -1), np.array([r.label for r in rows], np.int64))
+    return train(np.array([r.buckets for r in rows], np.int64).reshape(len(rows), drawn), np.array([r.label for r in rows], np.int64))
 
 
 def quality_column(spark: SparkSession, model: QualityModel) -> Callable:
