@@ -99,8 +99,12 @@ class CrossParser:
         np.add.at(total, owner[order], count.T)
         return total
 
-    def predict(self, texts: pd.Series) -> pd.DataFrame:
-        """``lang`` and ``score`` of each text."""
+    def predict(self, texts: pd.Series, part_chars: int = 4_000_000) -> pd.DataFrame:
+        """``lang`` and ``score`` of each text; memory follows ``part_chars`` and the longest text, not the number of texts."""
+        part = np.cumsum([len(t) if isinstance(t, str) else 0 for t in texts]) // part_chars
+        return pd.concat([self._predict(t) for _, t in texts.groupby(part)] or [self._predict(texts)], ignore_index=True)
+
+    def _predict(self, texts: pd.Series) -> pd.DataFrame:
         clean = [letters_of(t) if isinstance(t, str) else b"" for t in texts]
         bounds = np.cumsum([0, *map(len, clean)])
         cost = self.phrases(b"".join(clean), bounds) * self.bits if self.languages else np.ones((len(clean), 1))
@@ -115,7 +119,7 @@ def cross_parser(samples: dict[str, bytes]) -> CrossParser:
     """Index a sample of each language."""
     languages = sorted(samples)
     used = sorted({b for sample in samples.values() for b in sample})
-    code = np.zeros(256, np.int64)
+    code = np.zeros(256, np.uint8)  # UTF-8 uses fewer than 255 byte values
     code[used] = np.arange(1, len(used) + 1)
     width, tables, roots, base = len(used) + 1, [np.zeros((0, len(used) + 1), np.int64)], [], 0
     for language in languages:
