@@ -50,14 +50,17 @@ def claim_number_or_null(claim_id: Column | str) -> Column:
     return claim_id_token(claim_id, 1).try_cast("int")
 
 
-def require_claim_number(number: Column | str, claim_id: Column | str) -> Column:
-    """Pass a parsed claim number through; fail the query on a claim whose number is unusable.
+def has_claim_number(number: Column | str, claim_id: Column | str, contract_system: Column | str) -> Column:
+    """A filter that passes claims with a parsed number and fails the query on any other.
 
-    Built on ``raise_error`` so the load fails whether or not ANSI mode is on.
+    As a filter it holds whatever columns a reader uses. Its message names the
+    contract system, so Spark cannot move it below the join, where it would
+    meet claims without a contract. ``raise_error`` fails with or without ANSI mode.
     """
-    return F.when(_col(number).isNotNull(), _col(number)).otherwise(
-        F.raise_error(F.concat(F.lit(f"{MALFORMED_CLAIM_ID}, no INT number token: "), _col(claim_id)))
+    message = F.concat(
+        F.lit(f"{MALFORMED_CLAIM_ID}, no INT number token: "), _col(claim_id), F.lit(", contract system "), F.coalesce(_col(contract_system), F.lit("none"))
     )
+    return F.when(_col(number).isNotNull(), F.lit(True)).otherwise(F.raise_error(message).cast("boolean"))
 
 
 def transaction_type(claim_type: Column | str) -> Column:

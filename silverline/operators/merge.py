@@ -12,6 +12,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -111,26 +112,28 @@ def write_append(spark: SparkSession, batch: DataFrame, path: str, schema: Struc
 
 
 def _reads_path(df: DataFrame, path: str) -> bool:
-    root = path.rstrip("/")
-    root_uri = root if "://" in root else f"file:{root}"
-    for f in df.inputFiles():
-        norm = f.replace("file:///", "file:/")
-        if norm.startswith(root_uri.replace("file:///", "file:/") + "/") or f.startswith(root + "/"):
-            return True
-    return False
+    root = paths.qualified(df.sparkSession, path)
+    return any(paths.qualified(df.sparkSession, unquote(f)).startswith(root + "/") for f in df.inputFiles())
 
 
 def write_overwrite(spark: SparkSession, batch: DataFrame, path: str, schema: StructType) -> WriteResult:
     """Replace the target's rows with the batch.
 
     A batch that reads the target itself is refused before anything changes:
-    overwriting a folder while reading it would delete the input first.
+    overwriting a folder while reading it would delete the input first. The
+    batch is computed into a staging table before the target is touched, so
+    a batch that fails leaves the target as it was.
     """
     if _reads_path(batch, path):
         raise TargetIsInputError(f"refusing to overwrite {path}: the batch reads it")
     conformed = conform_to_schema(batch, schema)
     obs = Observation("write_overwrite")
-    conformed.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("overwrite").parquet(path)
+    staged = paths.fresh_dir(spark, "overwrite")
+    try:
+        conformed.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(staged)
+        spark.read.schema(conformed.schema).parquet(staged).write.mode("overwrite").parquet(path)
+    finally:
+        paths.remove_own(spark, staged)
     return WriteResult(path, int(obs.get.get("rows", 0) or 0))
 
 

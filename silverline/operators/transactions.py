@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from silverline.functions.columns import (
     claim_number_or_null,
     contract_system,
-    require_claim_number,
+    has_claim_number,
     to_second,
     transaction_direction,
     transaction_type,
@@ -97,8 +97,9 @@ def finish_transactions(
     NSE_ID as the MD4 of the claim id; without it the column must already
     be present.
     """
-    number = require_claim_number(NUMBER, "CLAIM_ID") if strict else F.col(NUMBER)
-    out = paired.withColumn("SOURCE_SYSTEM_ID", number).withColumn(
+    if strict:
+        paired = paired.where(has_claim_number(NUMBER, "CLAIM_ID", "CONTRACT_SOURCE_SYSTEM"))
+    out = paired.withColumn("SOURCE_SYSTEM_ID", F.col(NUMBER)).withColumn(
         "SYSTEM_TIMESTAMP", _as_column(system_timestamp)
     )
     if digest:

@@ -41,6 +41,12 @@ def _fs(spark: SparkSession, path: str):
     return jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), jpath
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` with its file system and full folder name, however it was written."""
+    fs, jpath = _fs(spark, path)
+    return str(fs.makeQualified(jpath).toString()).rstrip("/")
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """True when anything is stored at ``path``."""
     fs, jpath = _fs(spark, path)

@@ -52,6 +52,14 @@ class SplitDeliveryError(RuntimeError):
 SINGLE_OPERATOR_WATERMARK = "spark.sql.streaming.statefulOperator.allowMultiple"
 
 
+#: Files are read however old they are: a late file may carry an early modification time.
+MAX_FILE_AGE = "36500d"
+
+
+class DeliveryFailedError(RuntimeError):
+    """Raised when a streamed delivery cannot be loaded, so that the stream stops before it."""
+
+
 def _start(writer, available_now: bool) -> StreamingQuery:
     if available_now:
         writer = writer.trigger(availableNow=True)
@@ -74,7 +82,7 @@ def _run(query: StreamingQuery, stop_after_batches: int | None) -> None:
 
 
 def _claims_stream(spark: SparkSession, source_dir: str, schema: StructType, max_files_per_trigger: int) -> DataFrame:
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(source_dir)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).option("maxFileAge", MAX_FILE_AGE).parquet(source_dir)
 
 
 def ingest_csv_stream(
@@ -95,6 +103,7 @@ def ingest_csv_stream(
         spark.readStream.schema(schema)
         .options(**opts)
         .option("maxFilesPerTrigger", max_files_per_trigger)
+        .option("maxFileAge", MAX_FILE_AGE)
         .option("recursiveFileLookup", "true")
         .csv(source_dir)
     )
@@ -125,7 +134,9 @@ def stream_incremental_load(
     order: rows of a delivery that an earlier micro-batch already committed,
     or a delivery older than one already loaded, stop the stream
     (``SplitDeliveryError``) rather than being merged against the wrong
-    target state. A replayed micro-batch (same id) is a no-op.
+    target state. A replayed micro-batch (same id) is a no-op. A delivery
+    that cannot be loaded stops the stream (``DeliveryFailedError``): neither
+    it nor a later one is passed over, and a restart tries it again.
     """
     open_or_create(spark, target_path, TRANSACTIONS_SCHEMA)
     claims = _claims_stream(spark, claims_source_dir, CLAIMS_SCHEMA, max_files_per_trigger)
@@ -148,7 +159,7 @@ def stream_incremental_load(
                         f"delivery {d} arrived after the later delivery {latest} was loaded; deliveries must arrive in order"
                     )
             paired = keyed_pairs(pair_claims_with_contracts(batch, contracts, keep=("DELIVERY_DATE",)))
-            load_batches(
+            report = load_batches(
                 spark,
                 paired,
                 target_path,
@@ -159,6 +170,9 @@ def stream_incremental_load(
                 batches=deliveries,
                 commit_note={"stream_batch": batch_id},
             )
+            failed = [b for b in report.batches if b.status == "failed"]
+            if failed:
+                raise DeliveryFailedError(f"micro-batch {batch_id} holds a delivery that cannot be loaded: {failed[0]}")
         finally:
             batch.unpersist()
         if on_batch is not None:

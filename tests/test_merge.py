@@ -109,6 +109,26 @@ def test_overwrite_replaces_rows(spark, scratch):
     assert rows(spark.read.parquet(path)) == Counter({(2, "b"): 1})
 
 
+def test_overwrite_refuses_its_input_however_the_path_is_written(spark, scratch):
+    import os
+
+    path = f"{scratch}/with space/t"
+    spark.createDataFrame([(1, "a")], SCHEMA).write.parquet(path)
+    for written in (path, f"file:{path}", f"file://{path}", os.path.relpath(path), path + "/"):
+        with pytest.raises(merge.TargetIsInputError):
+            merge.write_overwrite(spark, spark.read.parquet(path), written, SCHEMA)
+    assert rows(spark.read.parquet(path)) == Counter({(1, "a"): 1})
+
+
+def test_a_batch_that_fails_leaves_the_target_as_it_was(spark, scratch):
+    path = f"{scratch}/t"
+    spark.createDataFrame([(1, "a")], SCHEMA).write.parquet(path)
+    batch = spark.createDataFrame([(2, "b")], SCHEMA).withColumn("name", F.raise_error(F.lit("broken")).cast("string"))
+    with pytest.raises(Exception, match="broken"):
+        merge.write_overwrite(spark, batch, path, SCHEMA)
+    assert rows(spark.read.parquet(path)) == Counter({(1, "a"): 1})
+
+
 def test_overwrite_refuses_a_target_it_reads(spark, scratch):
     path = f"{scratch}/t"
     spark.createDataFrame([(1, "a")], SCHEMA).write.parquet(path)

@@ -84,3 +84,35 @@ def test_a_delivery_split_over_micro_batches_stops_the_stream(spark, scratch):
     seed_target(spark, spark.createDataFrame(START, TRANSACTIONS_SCHEMA), target)
     with pytest.raises((PySparkException, Exception), match="must arrive whole|SplitDeliveryError"):
         streams.stream_incremental_load(spark, src, contracts, target, ckpt)
+
+
+def test_a_late_file_with_an_old_date_is_read(spark, scratch):
+    import time
+
+    src, bronze, ckpt = f"{scratch}/landing", f"{scratch}/bronze", f"{scratch}/ckpt"
+    os.makedirs(src)
+    for i, age in enumerate((0, 20)):
+        with open(f"{src}/f{i}.csv", "w", encoding="utf-8") as fh:
+            fh.write(f"H\nS,CL_{i},X,{i},1,01.01.2021,{i}.5,02.01.2021 10:00\n")
+        then = time.time() - age * 86400
+        os.utime(f"{src}/f{i}.csv", (then, then))
+        streams.ingest_csv_stream(spark, src, bronze, ckpt, CLAIMS_CSV_SCHEMA)
+    assert spark.read.parquet(bronze).count() == 2
+
+
+def test_a_delivery_that_cannot_be_loaded_stops_the_stream(spark, scratch):
+    import pytest
+
+    claims, contracts = frames(spark)
+    second = sorted(r[0] for r in claims.select("DELIVERY_DATE").distinct().collect())[1]
+    # the claim ids of the second delivery are malformed on purpose
+    claims = claims.withColumn("CLAIM_ID", F.when(F.col("DELIVERY_DATE") == F.lit(second), F.lit("CL_x")).otherwise(F.col("CLAIM_ID")))
+    _deliveries(spark, claims, f"{scratch}/arrivals")
+    batch, target = f"{scratch}/batch", f"{scratch}/stream"
+    for path in (batch, target):
+        seed_target(spark, spark.createDataFrame(START, TRANSACTIONS_SCHEMA), path)
+    incremental_load(spark, claims, contracts, batch)
+    for _ in range(2):  # a restart stops there again
+        with pytest.raises(Exception, match="cannot be loaded"):
+            streams.stream_incremental_load(spark, f"{scratch}/arrivals", contracts, target, f"{scratch}/ckpt")
+        assert rows(spark.read.parquet(target)) == rows(spark.read.parquet(batch))

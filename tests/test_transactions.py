@@ -98,6 +98,21 @@ def test_a_paired_unusable_claim_number_fails_the_job(spark, scratch, bad_id):
         out.collect()
 
 
+def test_an_unusable_claim_number_fails_readers_that_do_not_need_it(spark, scratch):
+    # the claim id is malformed on purpose
+    cdir, kdir = _files(scratch, CLAIMS_CSV + "S,CL_x,Contract_SR_North,1,1,01.05.2020,5,02.05.2020 12:00\n")
+    out = claims_to_transactions(read_csv(spark, cdir, CLAIMS_CSV_SCHEMA), read_csv(spark, kdir, CONTRACTS_SCHEMA), LOAD)
+    for read in (out.count, out.groupBy("TRANSACTION_TYPE").count().collect):
+        with pytest.raises(Exception, match="malformed claim id"):
+            read()
+
+
+def test_a_filter_on_the_number_meets_no_unpaired_claim(spark, scratch):
+    cdir, kdir = _files(scratch, CLAIMS_CSV + "S,CL_x,Contract_SR_North,999999,1,01.05.2020,5,02.05.2020 12:00\n")
+    out = claims_to_transactions(read_csv(spark, cdir, CLAIMS_CSV_SCHEMA), read_csv(spark, kdir, CONTRACTS_SCHEMA), LOAD)
+    assert out.where("SOURCE_SYSTEM_ID > 0").count() == out.count()
+
+
 def test_an_unpaired_unusable_claim_number_is_harmless(spark, scratch):
     text = CLAIMS_CSV + "S,CL101,Contract_SR_North,99,1,01.05.2020,5,02.05.2020 12:00\n"
     cdir, kdir = _files(scratch, text)
