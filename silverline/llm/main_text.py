@@ -12,12 +12,11 @@ from __future__ import annotations
 import re
 from html.parser import HTMLParser
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.window import Window
 
-from silverline.llm.support import durable
 from silverline.sources.tables import read_table
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
@@ -36,6 +35,7 @@ COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|replies|reply)(?:$|[\s_-])", re
 #: An element that ends when another of its group starts.
 SIBLINGS = {t: g for g in (("li",), ("dt", "dd"), ("td", "th"), ("tr",), ("option",)) for t in g}
 DEPTH = 12
+PUNCTUATION = re.compile(r"[.,;:!?]")
 
 
 class PageReader(HTMLParser):
@@ -93,8 +93,8 @@ class PageReader(HTMLParser):
             self.text.append(data)
 
 
-def page_blocks(html: str | None) -> list[dict]:
-    """Text blocks of a page in order; empty without html."""
+def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
+    """(path, inside an article, text) of a page's blocks in order; none without html."""
     reader, html = PageReader(), html if isinstance(html, str) else ""
     cut = html.rfind("<")
     if cut >= 0 and ">" not in html[cut:] and re.match(r"</?[a-zA-Z]|<!|</?$", html[cut:]):
@@ -102,21 +102,29 @@ def page_blocks(html: str | None) -> list[dict]:
     reader.feed(html)
     reader.close()
     reader.flush()
-    return [{"path": p, "article": a, "text": t} for p, a, t in reader.blocks]
-
-
-def content_paths(blocks: DataFrame, threshold: float) -> DataFrame:
-    """(row, paths): the content paths of each page, from ``blocks`` with row, n (order), path, article, chars and marks."""
-    ratios = blocks.groupBy("row", "path").agg(
-        F.min("n").alias("n"), F.max("article").alias("article"), F.avg("chars").alias("chars"), F.avg("marks").alias("marks")
-    )
-    page, near = Window.partitionBy("row"), Window.partitionBy("row").orderBy("n").rowsBetween(-1, 1)
-    smooth = [(F.col(c) + F.avg(c).over(near)) / 2 for c in ("chars", "marks")]
-    ratios = ratios.withColumn("fused", smooth[0] * (1 + smooth[1])).withColumn("marked", F.max("article").over(page))
+    return reader.blocks
+
+
+def content_blocks(blocks: list[tuple[str, bool, str]], threshold: float) -> list[str]:
+    """The texts of a page's content blocks, in page order."""
+    if any(article for _, article, _ in blocks):
+        return [text for _, article, text in blocks if article]
+    sums: dict[str, np.ndarray] = {}
+    for path, _, text in blocks:
+        sums[path] = sums.get(path, 0) + np.array([len(text), len(PUNCTUATION.findall(text)), 1.0])
+    if not sums:
+        return []
+    ratios = np.array(list(sums.values()))
+    ratios = ratios[:, :2] / ratios[:, 2:]
+    around = np.array([ratios[max(0, i - 1) : i + 2].mean(axis=0) for i in range(len(ratios))])
+    chars, marks = ((ratios + around) / 2).T
     # headings and short blocks stand beside the text they belong to: paths under one parent are judged by their best
-    beside = Window.partitionBy("row", F.regexp_replace("path", "/?[^/]*$", ""))
-    chosen = F.when(F.col("marked"), F.col("article")).otherwise(F.max("fused").over(beside) >= threshold * F.max("fused").over(page))
-    return ratios.withColumn("chosen", chosen).where("chosen").groupBy("row").agg(F.collect_set("path").alias("paths"))
+    best: dict[str, float] = {}
+    for path, fused in zip(sums, chars * (1 + marks)):
+        parent = path.rpartition("/")[0]
+        best[parent] = max(best.get(parent, 0), fused)
+    least = threshold * max(best.values())
+    return [text for path, _, text in blocks if best[path.rpartition("/")[0]] >= least]
 
 
 def main_text(pages: DataFrame, id_cols: tuple[str, ...] = ("page_id", "url"), html_col: str = "html", threshold: float = 0.3) -> DataFrame:
@@ -124,22 +132,15 @@ def main_text(pages: DataFrame, id_cols: tuple[str, ...] = ("page_id", "url"), h
 
     Blocks inside an ``article`` or ``main`` element are content. On pages
     without one, a block is content if the fused ratio of its path, or of one
-    beside it, is at least ``threshold`` times the page's greatest. NULL html is an empty page, whose
-    text is empty. Repeated rows each get a row; other columns are ignored.
+    beside it, is at least ``threshold`` times the page's greatest. NULL html
+    is an empty page, whose text is empty. Repeated rows each get a row;
+    other columns are ignored. Pages are read where they lie, without a shuffle.
     """
-    @F.pandas_udf("array<struct<path: string, article: boolean, text: string>>")
+    @F.pandas_udf("string")
     def read(htmls: pd.Series) -> pd.Series:
-        return pd.Series([page_blocks(h) for h in htmls])
-
-    rows = durable(pages.select(F.monotonically_increasing_id().alias("row"), F.struct(*id_cols).alias("page"), read(html_col).alias("blocks")))
-    blocks = rows.select("row", F.posexplode("blocks").alias("n", "block")).select(
-        "row", "n", "block.path", "block.article", F.length("block.text").alias("chars"), F.regexp_count("block.text", F.lit(r"[.,;:!?]")).alias("marks")
-    )
-    found = rows.join(content_paths(blocks, threshold).hint("merge"), "row", "left")
-    # where a page has an article, a path may also occur outside it
-    marked = F.exists("blocks", lambda b: b["article"])
-    kept = F.filter("blocks", lambda b: F.array_contains("paths", b["path"]) & (b["article"] | ~marked))
-    return found.select("page.*", F.coalesce(F.array_join(F.transform(kept, lambda b: b["text"]), "\n"), F.lit("")).alias("text"))
+        return pd.Series(["\n".join(content_blocks(page_blocks(h), threshold)) for h in htmls], dtype=object)
+
+    return pages.select(*id_cols, read(html_col).alias("text"))
 
 
 def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
