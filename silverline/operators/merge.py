@@ -1,7 +1,8 @@
 """Target tables: open or create, insert-only merge, append, overwrite, clustered write.
 
-Targets are Parquet folders addressed by path. Without a transactional table
-format there is no MERGE statement, so the insert-only merge is written as
+Targets are addressed by path and stored in any table format that Spark can
+read and append to by path, Parquet unless another is named. Not every format
+has a MERGE statement, so the insert-only merge is written as
 what it computes: the batch rows whose key the target lacks (a left anti
 join on the key columns) appended to the target. Spark reads the target's
 file listing when the plan is built, so appending to the folder being read
@@ -31,15 +32,15 @@ class TargetIsInputError(RuntimeError):
     """Raised when a job would overwrite a table it also reads."""
 
 
-def open_or_create(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def open_or_create(spark: SparkSession, path: str, schema: StructType, table_format: str = "parquet") -> DataFrame:
     """Read the table at ``path``; create it empty with ``schema`` when nothing is stored there.
 
     A missing location or an empty folder counts as nothing stored. An
     existing table is never replaced and its own schema wins.
     """
     if not paths.has_data_files(spark, path):
-        spark.createDataFrame([], schema).write.mode("append").parquet(path)
-    return spark.read.parquet(path)
+        spark.createDataFrame([], schema).write.format(table_format).mode("append").save(path)
+    return spark.read.format(table_format).load(path)
 
 
 def new_key_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -69,13 +70,15 @@ class WriteResult:
     rows_written: int
 
 
-def append_counted(df: DataFrame, path: str, label: str, rows_per_file: int | None = None) -> int:
+def append_counted(
+    df: DataFrame, path: str, label: str, rows_per_file: int | None = None, table_format: str = "parquet"
+) -> int:
     """Append ``df`` to the table at ``path``; the number of rows, counted by the write itself."""
     obs = Observation(label)
-    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.mode("append")
+    writer = df.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(table_format).mode("append")
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
-    writer.parquet(path)
+    writer.save(path)
     return int(obs.get.get("rows", 0) or 0)
 
 
@@ -86,6 +89,7 @@ def merge_insert_only(
     keys: Sequence[str],
     schema: StructType,
     cluster_by: Sequence[str] = (),
+    table_format: str = "parquet",
 ) -> WriteResult:
     """Insert the batch rows whose ``keys`` the target at ``path`` lacks.
 
@@ -96,19 +100,22 @@ def merge_insert_only(
     evaluated once. With ``cluster_by`` the inserted rows are written
     range-partitioned and sorted by those columns (see ``write_clustered``).
     """
-    target = open_or_create(spark, path, schema)
+    target = open_or_create(spark, path, schema, table_format)
     conformed = conform_to_schema(batch, target.schema)
     inserts = new_key_rows(conformed, target, keys)
+    rows_per_file = None
     if cluster_by:
-        inserted = append_counted(clustered(inserts, cluster_by), path, "merge_insert_only", ROWS_PER_CLUSTERED_FILE)
-        return WriteResult(path, inserted)
-    return WriteResult(path, append_counted(inserts, path, "merge_insert_only"))
+        inserts, rows_per_file = clustered(inserts, cluster_by), ROWS_PER_CLUSTERED_FILE
+    return WriteResult(path, append_counted(inserts, path, "merge_insert_only", rows_per_file, table_format))
 
 
-def write_append(spark: SparkSession, batch: DataFrame, path: str, schema: StructType) -> WriteResult:
+def write_append(
+    spark: SparkSession, batch: DataFrame, path: str, schema: StructType, table_format: str = "parquet"
+) -> WriteResult:
     """Append every batch row to the target, with no key check."""
-    target = open_or_create(spark, path, schema)
-    return WriteResult(path, append_counted(conform_to_schema(batch, target.schema), path, "write_append"))
+    target = open_or_create(spark, path, schema, table_format)
+    rows = conform_to_schema(batch, target.schema)
+    return WriteResult(path, append_counted(rows, path, "write_append", table_format=table_format))
 
 
 def _reads_path(df: DataFrame, path: str) -> bool:
@@ -116,7 +123,9 @@ def _reads_path(df: DataFrame, path: str) -> bool:
     return any(paths.qualified(df.sparkSession, unquote(f)).startswith(root + "/") for f in df.inputFiles())
 
 
-def write_overwrite(spark: SparkSession, batch: DataFrame, path: str, schema: StructType) -> WriteResult:
+def write_overwrite(
+    spark: SparkSession, batch: DataFrame, path: str, schema: StructType, table_format: str = "parquet"
+) -> WriteResult:
     """Replace the target's rows with the batch.
 
     A batch that reads the target itself is refused before anything changes:
@@ -131,7 +140,8 @@ def write_overwrite(spark: SparkSession, batch: DataFrame, path: str, schema: St
     staged = paths.fresh_dir(spark, "overwrite")
     try:
         conformed.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(staged)
-        spark.read.schema(conformed.schema).parquet(staged).write.mode("overwrite").parquet(path)
+        rows = spark.read.schema(conformed.schema).parquet(staged)
+        rows.write.format(table_format).mode("overwrite").save(path)
     finally:
         paths.remove_own(spark, staged)
     return WriteResult(path, int(obs.get.get("rows", 0) or 0))

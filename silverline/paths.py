@@ -80,6 +80,17 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
         out.close()
 
 
+def move(spark: SparkSession, source: str, destination: str) -> None:
+    """Move a file within its file system; a file that has already moved is left as it is."""
+    fs, src = _fs(spark, source)
+    _, dst = _fs(spark, destination)
+    if fs.exists(src):
+        if not fs.rename(src, dst):
+            raise OSError(f"cannot move {source} to {destination}")
+    elif not fs.exists(dst):
+        raise FileNotFoundError(f"neither {source} nor {destination} exists")
+
+
 def list_names(spark: SparkSession, path: str) -> list[str]:
     """Names of the entries directly under ``path`` (empty when it does not exist)."""
     fs, jpath = _fs(spark, path)

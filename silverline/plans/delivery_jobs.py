@@ -18,7 +18,7 @@ from silverline import paths
 from silverline.operators import checks, files, merge
 from silverline.operators.sql import sql_over_views
 from silverline.operators.transactions import claims_to_transactions as build_transactions
-from silverline.operators.transactions import keyed_pairs, pair_claims_with_contracts
+from silverline.operators.transactions import hot_contracts, keyed_pairs, pair_claims_with_contracts
 from silverline.plans.loads import load_batches, seed_target
 from silverline.plans.transaction_jobs import LOAD_TIME
 from silverline.schemas import (
@@ -102,7 +102,8 @@ def csv_deliveries_to_transactions(
     landing = tables.landing_lines(spark, tables_dir)
     target = _working_copy(spark, tables_dir, target_dir, "csv-target")
     claims = delivered_claims(landing, keep=("FILE_NAME",))
-    paired = keyed_pairs(pair_claims_with_contracts(claims, delivered_contracts(landing), keep=("FILE_NAME",)))
+    hot = hot_contracts(spark, claims)
+    paired = keyed_pairs(pair_claims_with_contracts(claims, delivered_contracts(landing), ("FILE_NAME",), hot))
     runs = [r[0] for r in feed_lines(landing, CLAIMS_FEED).select("FILE_NAME").distinct().collect()]
     report = load_batches(
         spark,
@@ -129,7 +130,8 @@ def legacy_feed_to_transactions(
     landing = tables.landing_lines(spark, tables_dir)
     target = _working_copy(spark, tables_dir, target_dir, "legacy-target")
     claims = legacy_claims(landing).withColumn("_BATCH", F.lit(LEGACY_FEED))
-    paired = keyed_pairs(pair_claims_with_contracts(claims, delivered_contracts(landing), keep=("_BATCH",)))
+    hot = hot_contracts(spark, claims)
+    paired = keyed_pairs(pair_claims_with_contracts(claims, delivered_contracts(landing), ("_BATCH",), hot))
     report = load_batches(
         spark,
         paired,
@@ -177,7 +179,7 @@ def layered_load(
     bronze_claims = spark.read.parquet(f"{root}/bronze/claims")
     bronze_contracts = spark.read.parquet(f"{root}/bronze/contracts")
     target = _working_copy(spark, tables_dir, f"{root}/silver/transactions", "layered-target")
-    batch = build_transactions(bronze_claims, bronze_contracts, load_time)
+    batch = build_transactions(bronze_claims, bronze_contracts, load_time, hot_contracts(spark, bronze_claims))
     merge.merge_insert_only(spark, batch, target, TRANSACTION_KEYS, TRANSACTIONS_SCHEMA)
     return spark.read.parquet(target)
 

@@ -9,15 +9,18 @@ batches together:
 * is this the earliest pending batch that carries the key (a ``min`` over
   a window partitioned by the key, on the anti join's own partitioning)?
 
-Rows with a NULL key part never match and are always inserted. The
-decisions are computed in one distributed job and staged, partitioned by
-batch, under the shared checkpoint folder; then each batch's rows are
-appended to the target in order and a commit marker is written for it.
-
-Restarting continues with the first uncommitted batch, re-deciding against
-the target as it now stands. A batch whose rows were appended but whose
-marker was not yet written inserts nothing when re-run, because its keys
-are then present, so a restart never duplicates rows.
+Rows with a NULL key part never match and are always inserted. One
+distributed job makes the decisions and writes the rows, already in the
+target's schema and format, to a hidden staging folder of the target, one
+subfolder per batch. Publishing a batch then only moves its files into the
+table and writes its commit marker: no row is read or written again, and
+no Spark job runs per batch.
+
+A batch stopped before it is published leaves no rows visible, and the
+restarted load decides it anew. The list of a batch's files is stored
+before the first one moves, so a load stopped between two files is finished
+by the next one (``finish_publishing``), which neither loses nor repeats
+rows.
 
 A batch that pairs a claim whose number token is unusable fails. With
 ``on_failure="stop"`` it and all later batches are not loaded and earlier
@@ -29,7 +32,7 @@ result is not loaded).
 from __future__ import annotations
 
 import json
-import math
+import uuid
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
@@ -38,15 +41,15 @@ from urllib.parse import quote, unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from silverline import paths
-from silverline.functions.columns import MALFORMED_CLAIM_ID, day_start_utc
+from silverline.functions.columns import day_start_utc
 from silverline.functions.md4 import md4_hex
 from silverline.operators.conform import conform_to_schema
-from silverline.operators.merge import append_counted, new_key_rows, open_or_create
+from silverline.operators.merge import new_key_rows, open_or_create
 from silverline.operators.transactions import (
     NUMBER,
-    finish_transactions,
     hot_contracts,
     keyed_pairs,
     pair_claims_with_contracts,
@@ -54,11 +57,17 @@ from silverline.operators.transactions import (
 from silverline.schemas import TRANSACTION_KEYS, TRANSACTIONS_SCHEMA
 
 COMMITS = "_loads"
-BAD = "_BAD"
+STAGED = "_staged"
+PUBLISHING = "_publishing"
+BATCH_NO = "BATCH_NO"
+BAD = "BAD"
 
-# Rows per written file when a batch's staged rows are appended to the target.
+# Largest number of rows in one published file.
 ROWS_PER_FILE = 1_000_000
 
+# Table formats whose tables are plain folders of files, so that moving a file in adds its rows.
+FILE_FORMATS = ("parquet", "orc")
+
 
 @dataclass
 class BatchResult:
@@ -128,15 +137,15 @@ def batch_values(df: DataFrame, batch_col: str) -> list[Any]:
 def stage_decisions(
     paired: DataFrame,
     target: DataFrame,
-    batch_col: str,
     system_timestamp: Column,
     keys: Sequence[str] = TRANSACTION_KEYS,
 ) -> DataFrame:
-    """Rows each batch of ``paired`` inserts, plus its unusable-claim rows flagged ``_BAD``.
+    """Rows each batch of ``paired`` inserts, plus its unusable-claim rows flagged ``BAD``.
 
     ``paired`` holds keyed claim-contract pairs of the pending batches only,
-    with ``batch_col``. The result has the transactions columns, the batch
-    column and ``_BAD``; the digest is only computed for inserted rows.
+    numbered in load order by ``BATCH_NO``. The result has the target's
+    columns, ``BATCH_NO`` and ``BAD``; the digest is only computed for
+    inserted rows.
     """
     fresh = new_key_rows(paired, target, keys)
     any_null = None
@@ -146,19 +155,23 @@ def stage_decisions(
     # The anti join leaves its output partitioned and sorted by the key, so the
     # earliest batch per key is a window over that same layout: no further
     # shuffle, and the batch rows are computed once.
-    first = F.min(batch_col).over(Window.partitionBy(*keys))
-    decided = fresh.withColumn("_FIRST", first).where(any_null | (F.col(batch_col) == F.col("_FIRST")))
+    first = F.min(BATCH_NO).over(Window.partitionBy(*keys))
+    decided = fresh.withColumn("_FIRST", first).where(any_null | (F.col(BATCH_NO) == F.col("_FIRST")))
     bad = F.col(NUMBER).isNull()
     out = (
         decided.withColumn(BAD, bad)
         .withColumn("SYSTEM_TIMESTAMP", system_timestamp)
         .withColumn("NSE_ID", F.when(~bad, md4_hex("CLAIM_ID")))
     )
-    return out.select(
-        *[F.col(f.name).cast(f.dataType).alias(f.name) for f in TRANSACTIONS_SCHEMA.fields],
-        batch_col,
-        BAD,
-    )
+    flags = [StructField(BATCH_NO, IntegerType()), StructField(BAD, BooleanType())]
+    return conform_to_schema(out, StructType(target.schema.fields + flags))
+
+
+def _numbered(paired: DataFrame, batch_col: str, values: Sequence[Any]) -> DataFrame:
+    """Rows of ``paired`` in one of the batches ``values``, with the batch's place in that list."""
+    schema = StructType([StructField("_VALUE", paired.schema[batch_col].dataType), StructField(BATCH_NO, IntegerType())])
+    order = paired.sparkSession.createDataFrame([(v, i) for i, v in enumerate(values)], schema)
+    return paired.join(order, F.col(batch_col) == F.col("_VALUE"), "inner").drop("_VALUE")
 
 
 def load_batches(
@@ -172,23 +185,28 @@ def load_batches(
     on_failure: str = "stop",
     max_batches: int | None = None,
     keys: Sequence[str] = TRANSACTION_KEYS,
-    after_write: Callable[[Any], None] | None = None,
+    before_publish: Callable[[Any], None] | None = None,
     batches: Sequence[Any] | None = None,
     commit_note: dict | None = None,
+    table_format: str = "parquet",
 ) -> LoadReport:
     """Merge the batches of ``paired`` (keyed claim-contract pairs) into the target in order.
 
     ``run`` names the load in the target's commit log; batches committed
     under it are skipped. ``max_batches`` stops after that many batches (a
-    restart continues). ``after_write`` is called after a batch's rows are
-    appended and before its commit is recorded. ``batches`` lists every
+    restart continues). ``before_publish`` is called when a batch's rows are
+    written but not yet visible in the target. ``batches`` lists every
     batch when some may pair no rows at all (they are reported ``empty``).
     ``commit_note`` is stored in each commit marker (for example the stream
-    micro-batch that committed the batch).
+    micro-batch that committed the batch). ``table_format`` is the target's
+    format, one of ``FILE_FORMATS``.
     """
     if on_failure not in ("stop", "skip"):
         raise ValueError("on_failure must be 'stop' or 'skip'")
-    target = open_or_create(spark, target_path, TRANSACTIONS_SCHEMA)
+    if table_format not in FILE_FORMATS:
+        raise ValueError(f"ordered loads publish files; the target's format must be one of {FILE_FORMATS}")
+    finish_publishing(spark, target_path)
+    target = open_or_create(spark, target_path, TRANSACTIONS_SCHEMA, table_format)
     done = committed_batches(spark, target_path, run)
     report = LoadReport(target_path, run)
 
@@ -211,64 +229,99 @@ def load_batches(
     if not pending:
         return report
 
-    to_stage = pending
+    refused = {}
     if on_failure == "skip":
-        to_stage = [v for v in pending if stats.get(v, (0, 0))[0] > 0 and stats[v][1] == 0]
-    if len(pending) == 1 and len(to_stage) == 1:
-        return _load_one(
-            spark, paired, target, target_path, batch_col, pending[0], run, system_timestamp, keys, after_write, report,
-            commit_note,
-        )
-    staged_path = paths.fresh_dir(spark, "load-staging")
+        for v in pending:
+            rows, bad_rows = stats.get(v, (0, 0))
+            if rows == 0 or bad_rows:
+                refused[v] = "empty" if rows == 0 else "failed"
+    to_stage = [v for v in pending if v not in refused]
+    number = {v: i for i, v in enumerate(to_stage)}
+
+    staged_path = f"{target_path.rstrip('/')}/{COMMITS}/{STAGED}/{uuid.uuid4().hex}"
+    half_published = False
     try:
-        decisions = stage_decisions(paired.where(F.col(batch_col).isin(to_stage)), target, batch_col, system_timestamp, keys)
-        decisions.write.partitionBy(batch_col).parquet(staged_path)
-        staged = spark.read.schema(decisions.schema).parquet(staged_path)
+        decisions = stage_decisions(_numbered(paired, batch_col, to_stage), target, system_timestamp, keys)
+        # rebalancing gathers a batch's rows in few files and still splits a large batch over tasks
+        (
+            decisions.hint("rebalance", BATCH_NO)
+            .write.format(table_format)
+            .partitionBy(BATCH_NO, BAD)
+            .option("maxRecordsPerFile", ROWS_PER_FILE)
+            .save(staged_path)
+        )
         counts = {
-            r[batch_col]: (int(r["inserts"]), int(r["bad"]))
-            for r in staged.groupBy(batch_col)
-            .agg(F.count_if(~F.col(BAD)).alias("inserts"), F.count_if(F.col(BAD)).alias("bad"))
+            (r[BATCH_NO], r[BAD]): int(r["count"])
+            for r in spark.read.schema(decisions.schema)
+            .format(table_format)
+            .load(staged_path)
+            .groupBy(BATCH_NO, BAD)
+            .count()
             .collect()
         }
-        columns = [f.name for f in TRANSACTIONS_SCHEMA.fields]
         for v in pending:
-            if on_failure == "skip":
-                rows, bad_rows = stats.get(v, (0, 0))
-                if rows == 0 or bad_rows:
-                    status = "empty" if rows == 0 else "failed"
-                    report.batches.append(BatchResult(v, 0, status))
-                    _record_failure(spark, target_path, run, v, status)
-                    continue
-            inserts, bad = counts.get(v, (0, 0))
-            if bad:
-                report.batches.append(BatchResult(v, 0, "failed"))
-                _record_failure(spark, target_path, run, v, "failed")
-                break
-            if inserts:
-                rows_df = staged.where((F.col(batch_col) == F.lit(v)) & ~F.col(BAD)).select(*columns)
-                # size the batch's files by its known row count rather than by the staging layout
-                files = max(1, math.ceil(inserts / ROWS_PER_FILE))
-                conform_to_schema(rows_df, target.schema).coalesce(files).write.mode("append").parquet(target_path)
-            if after_write is not None:
-                after_write(v)
-            _commit(spark, target_path, run, v, inserts, commit_note)
+            status = refused.get(v) or ("failed" if counts.get((number[v], True)) else None)
+            if status:
+                report.batches.append(BatchResult(v, 0, status))
+                _record_failure(spark, target_path, run, v, status)
+                if on_failure == "stop":
+                    break
+                continue
+            inserts = counts.get((number[v], False), 0)
+            if before_publish is not None:
+                before_publish(v)
+            half_published = True
+            folder = f"{staged_path}/{BATCH_NO}={number[v]}/{BAD}=false"
+            _publish(spark, target_path, run, v, folder, inserts, commit_note)
+            half_published = False
             report.batches.append(BatchResult(v, inserts, "loaded" if inserts else "nothing_new"))
     finally:
-        # the staged decisions were made by this call; the target holds the result now
-        paths.remove_own(spark, staged_path)
+        # Files of a batch stopped halfway stay for the next load to finish. Everything
+        # else in the folder was made by this call and is either moved or not needed.
+        if not half_published:
+            paths.remove_own(spark, staged_path)
     return report
 
 
-def _commit(
-    spark: SparkSession, target_path: str, run: str, value: Any, inserts: int, note: dict | None = None
+def _publish(
+    spark: SparkSession, target_path: str, run: str, value: Any, folder: str, inserts: int, note: dict | None
 ) -> None:
+    """Move a batch's staged files into the target and commit the batch.
+
+    The plan is stored first; from then on the batch is decided, and
+    ``finish_publishing`` completes it after a stop.
+    """
     record = {
         "batch": value.isoformat() if isinstance(value, date) else str(value),
         "rows_inserted": inserts,
         "committed_at": datetime.now(timezone.utc).isoformat(),
     }
     record.update(note or {})
-    paths.write_marker(spark, f"{target_path}/{COMMITS}/{run}/{_marker_name(value)}", json.dumps(record))
+    files = [n for n in paths.list_names(spark, folder) if not n.startswith(("_", "."))] if inserts else []
+    plan = {"folder": folder, "prefix": uuid.uuid4().hex[:12], "files": files, "record": record}
+    if files:
+        paths.write_marker(
+            spark, f"{target_path}/{COMMITS}/{run}/{PUBLISHING}/{_marker_name(value)}", json.dumps(plan)
+        )
+    _finish_plan(spark, target_path, run, _marker_name(value), plan)
+
+
+def _finish_plan(spark: SparkSession, target_path: str, run: str, marker: str, plan: dict) -> None:
+    for name in plan["files"]:
+        paths.move(spark, f"{plan['folder']}/{name}", f"{target_path}/{plan['prefix']}-{name}")
+    paths.write_marker(spark, f"{target_path}/{COMMITS}/{run}/{marker}", json.dumps(plan["record"]))
+
+
+def finish_publishing(spark: SparkSession, target_path: str) -> None:
+    """Complete every batch whose load stopped while its files were moving into the target."""
+    for run in paths.list_names(spark, f"{target_path}/{COMMITS}"):
+        if run == STAGED:
+            continue
+        plans = f"{target_path}/{COMMITS}/{run}/{PUBLISHING}"
+        done = committed_batches(spark, target_path, run)
+        for marker in paths.list_names(spark, plans):
+            if marker.endswith(".json") and marker not in done:
+                _finish_plan(spark, target_path, run, marker, json.loads(paths.read_text(spark, f"{plans}/{marker}")))
 
 
 def commit_record(spark: SparkSession, target: str, run: str, value: Any) -> dict | None:
@@ -277,43 +330,6 @@ def commit_record(spark: SparkSession, target: str, run: str, value: Any) -> dic
     return json.loads(paths.read_text(spark, path)) if paths.exists(spark, path) else None
 
 
-def _load_one(
-    spark: SparkSession,
-    paired: DataFrame,
-    target: DataFrame,
-    target_path: str,
-    batch_col: str,
-    value: Any,
-    run: str,
-    system_timestamp: Column,
-    keys: Sequence[str],
-    after_write: Callable[[Any], None] | None,
-    report: LoadReport,
-    commit_note: dict | None = None,
-) -> LoadReport:
-    """A single pending batch needs no staging: anti join, digest and append in one job.
-
-    A paired claim with an unusable number fails that job before its commit,
-    so nothing of the batch becomes visible.
-    """
-    batch = paired.where(F.col(batch_col) == F.lit(value))
-    fresh = new_key_rows(batch, target, keys)
-    rows = conform_to_schema(finish_transactions(fresh, system_timestamp), target.schema)
-    try:
-        inserts = append_counted(rows, target_path, "load_batch")
-    except Exception as exc:
-        if MALFORMED_CLAIM_ID not in str(exc):
-            raise
-        report.batches.append(BatchResult(value, 0, "failed"))
-        _record_failure(spark, target_path, run, value, "failed")
-        return report
-    if after_write is not None:
-        after_write(value)
-    _commit(spark, target_path, run, value, inserts, commit_note)
-    report.batches.append(BatchResult(value, inserts, "loaded" if inserts else "nothing_new"))
-    return report
-
-
 def incremental_load(
     spark: SparkSession,
     claims: DataFrame,
@@ -324,7 +340,8 @@ def incremental_load(
     timestamp_offset_days: int = 1,
     max_deliveries: int | None = None,
     keys: Sequence[str] = TRANSACTION_KEYS,
-    after_write: Callable[[Any], None] | None = None,
+    before_publish: Callable[[Any], None] | None = None,
+    table_format: str = "parquet",
     balance_hot_contracts: bool = True,
 ) -> LoadReport:
     """Load the claims deliveries in DELIVERY_DATE order into the transactions target, insert-only.
@@ -347,13 +364,14 @@ def incremental_load(
         on_failure="stop",
         max_batches=max_deliveries,
         keys=keys,
-        after_write=after_write,
+        before_publish=before_publish,
+        table_format=table_format,
     )
 
 
-def seed_target(spark: SparkSession, source: DataFrame, target_path: str) -> str:
-    """Start a working target as a copy of an existing table; the source is never modified."""
+def seed_target(spark: SparkSession, source: DataFrame, target_path: str, table_format: str = "parquet") -> str:
+    """Start a target, in any table format, as a copy of an existing table; the source is never modified."""
     if paths.has_data_files(spark, target_path):
         raise FileExistsError(f"{target_path} already holds a table")
-    source.write.mode("append").parquet(target_path)
+    source.write.format(table_format).mode("append").save(target_path)
     return target_path

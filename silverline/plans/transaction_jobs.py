@@ -124,9 +124,9 @@ def digest_new_rows_only(spark: SparkSession, tables_dir: str, load_time: dateti
     The anti join runs on the undigested pairs, so the MD4 step only sees
     rows that survive it.
     """
-    paired = keyed_pairs(
-        pair_claims_with_contracts(tables.claims(spark, tables_dir), tables.contracts(spark, tables_dir))
-    )
+    claims = tables.claims(spark, tables_dir)
+    hot = hot_contracts(spark, claims)
+    paired = keyed_pairs(pair_claims_with_contracts(claims, tables.contracts(spark, tables_dir), hot=hot))
     fresh = merge.new_key_rows(paired, tables.silver_transactions(spark, tables_dir), TRANSACTION_KEYS)
     return finish_transactions(fresh, load_time, digest=True)
 
@@ -146,7 +146,7 @@ def digests_from_table(
     claims = tables.claims(spark, tables_dir)
     table = _target(spark, digest_dir, "claim-digests")
     digest_missing_ids(spark, claims.where(F.col("DELIVERY_DATE") < F.lit(cutoff)), table)
-    paired = pair_claims_with_contracts(claims, tables.contracts(spark, tables_dir))
+    paired = pair_claims_with_contracts(claims, tables.contracts(spark, tables_dir), hot=hot_contracts(spark, claims))
     digest_missing_ids(spark, paired, table)
     digests = spark.read.parquet(table)
     with_digest = paired.join(digests, "CLAIM_ID", "inner")
@@ -162,6 +162,16 @@ def load_deliveries_into_silver(
     return spark.read.parquet(target)
 
 
+def move_target_to_orc(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Move the transactions target from Parquet to ORC and load every delivery there; the ORC table's rows."""
+    parquet = _working_copy(spark, tables_dir, None, "parquet-target")
+    target = _target(spark, target_dir, "orc-target")
+    seed_target(spark, spark.read.parquet(parquet), target, "orc")
+    claims, contracts = tables.claims(spark, tables_dir), tables.contracts(spark, tables_dir)
+    load_deliveries(spark, claims, contracts, target, table_format="orc")
+    return spark.read.orc(target)
+
+
 def replay_loaded_deliveries(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Load all deliveries, then load them all again as a retried job would; the final rows."""
     target = _working_copy(spark, tables_dir, target_dir, "replay-target")
@@ -179,7 +189,7 @@ def resume_interrupted_load(
     spark: SparkSession, tables_dir: str, target_dir: str | None = None, stop_after: int = 12
 ) -> DataFrame:
     """Load deliveries, stop after ``stop_after`` of them, stop again in the middle of the next one
-    (its rows written, its commit not yet recorded), then restart the same load; the final rows."""
+    (its rows written but not yet published), then restart the same load; the final rows."""
     target = _working_copy(spark, tables_dir, target_dir, "resume-target")
     claims, contracts = tables.claims(spark, tables_dir), tables.contracts(spark, tables_dir)
     load_deliveries(spark, claims, contracts, target, max_deliveries=stop_after)
@@ -188,7 +198,7 @@ def resume_interrupted_load(
         raise _Interrupted(f"stopped after writing delivery {delivery}")
 
     try:
-        load_deliveries(spark, claims, contracts, target, max_deliveries=1, after_write=stop_mid_delivery)
+        load_deliveries(spark, claims, contracts, target, max_deliveries=1, before_publish=stop_mid_delivery)
     except _Interrupted:
         pass
     load_deliveries(spark, claims, contracts, target)
@@ -241,6 +251,7 @@ __all__ = [
     "keys_new_vs_loaded",
     "load_deliveries_into_silver",
     "merge_batch_into_silver",
+    "move_target_to_orc",
     "new_keys_of_batch",
     "open_silver_or_create",
     "overwrite_silver_with_batch",

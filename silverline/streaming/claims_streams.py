@@ -33,8 +33,8 @@ from pyspark.sql.types import StructType
 
 from silverline.functions.columns import day_start_utc
 from silverline.operators.merge import open_or_create
-from silverline.operators.transactions import keyed_pairs, pair_claims_with_contracts
-from silverline.plans.loads import commit_record, committed_values, load_batches
+from silverline.operators.transactions import hot_contracts, keyed_pairs, pair_claims_with_contracts
+from silverline.plans.loads import commit_record, committed_values, finish_publishing, load_batches
 from silverline.schemas import CLAIMS_SCHEMA, TRANSACTIONS_SCHEMA
 from silverline.sources.csv import DELIVERED, CsvDialect
 
@@ -138,6 +138,7 @@ def stream_incremental_load(
     that cannot be loaded stops the stream (``DeliveryFailedError``): neither
     it nor a later one is passed over, and a restart tries it again.
     """
+    finish_publishing(spark, target_path)
     open_or_create(spark, target_path, TRANSACTIONS_SCHEMA)
     claims = _claims_stream(spark, claims_source_dir, CLAIMS_SCHEMA, max_files_per_trigger)
 
@@ -158,7 +159,8 @@ def stream_incremental_load(
                     raise SplitDeliveryError(
                         f"delivery {d} arrived after the later delivery {latest} was loaded; deliveries must arrive in order"
                     )
-            paired = keyed_pairs(pair_claims_with_contracts(batch, contracts, keep=("DELIVERY_DATE",)))
+            hot = hot_contracts(spark, batch)
+            paired = keyed_pairs(pair_claims_with_contracts(batch, contracts, keep=("DELIVERY_DATE",), hot=hot))
             report = load_batches(
                 spark,
                 paired,

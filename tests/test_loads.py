@@ -115,11 +115,58 @@ def test_restart_after_a_crash_between_write_and_commit(spark, scratch):
             raise RuntimeError("simulated crash")
 
     with pytest.raises(RuntimeError):
-        incremental_load(spark, claims, contracts, path, after_write=crash)
+        incremental_load(spark, claims, contracts, path, before_publish=crash)
+    earlier = claims.where(F.col("DELIVERY_DATE") < D[2])
+    assert rows(spark, path) == brute_force(spark, earlier, contracts, START)
     incremental_load(spark, claims, contracts, path)
     assert rows(spark, path) == brute_force(spark, claims, contracts, START)
 
 
+def test_restart_after_a_stop_between_two_files_of_a_delivery(spark, scratch, monkeypatch):
+    from silverline import paths
+    from silverline.plans import loads
+
+    claims, contracts = frames(spark)
+    path = fresh_target(spark, scratch)
+    monkeypatch.setattr(loads, "ROWS_PER_FILE", 1)
+    move, moved = paths.move, []
+
+    def stop_at_second_file(session, source, destination):
+        if len(moved) == 1:
+            raise RuntimeError("simulated crash")
+        moved.append(source)
+        move(session, source, destination)
+
+    with monkeypatch.context() as m:
+        m.setattr(paths, "move", stop_at_second_file)
+        with pytest.raises(RuntimeError):
+            incremental_load(spark, claims, contracts, path)
+    assert committed_values(spark, path, "load") == []
+    incremental_load(spark, claims, contracts, path)
+    assert rows(spark, path) == brute_force(spark, claims, contracts, START)
+
+
+def test_a_delivery_with_nothing_new_writes_no_file(spark, scratch):
+    from pathlib import Path
+
+    claims, contracts = frames(spark)
+    path = fresh_target(spark, scratch)
+    incremental_load(spark, claims, contracts, path)
+    files = sorted(Path(path).glob("*.parquet"))
+    one = claims.where(F.col("DELIVERY_DATE") == D[0])
+    report = incremental_load(spark, one, contracts, path, run="again")
+    assert [b.status for b in report.batches] == ["nothing_new"]
+    assert sorted(Path(path).glob("*.parquet")) == files
+
+
+def test_orc_target_holds_the_same_rows(spark, scratch):
+    claims, contracts = frames(spark)
+    path = f"{scratch}/orc"
+    seed_target(spark, spark.createDataFrame(START, TRANSACTIONS_SCHEMA), path, "orc")
+    incremental_load(spark, claims, contracts, path, table_format="orc")
+    assert Counter(tuple(r) for r in spark.read.orc(path).collect()) == brute_force(spark, claims, contracts, START)
+
+
 def test_a_failing_delivery_stops_the_load_and_keeps_earlier_ones(spark, scratch):
     claims, contracts = frames(spark, extra=[claim("CL_x", 2, D[2])])
     path = fresh_target(spark, scratch)
