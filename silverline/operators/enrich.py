@@ -132,4 +132,7 @@ def enrich_by_lookup(
             yield pd.DataFrame({"_KEY": pdf["_KEY"], out: values, LOOKUP_ERROR: errors})
 
     resolved = keys.mapInPandas(resolve, schema)
-    return df.join(resolved, df[key] == resolved["_KEY"], "left").drop("_KEY")
+    # rows without a key would all meet in one task of the join
+    found = df.where(F.col(key).isNotNull()).join(resolved, F.col(key) == F.col("_KEY"), "left").drop("_KEY")
+    nothing = [F.lit(None).cast("string").alias(c) for c in (out, LOOKUP_ERROR)]
+    return found.union(df.where(F.col(key).isNull()).select("*", *nothing))

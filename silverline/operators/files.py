@@ -44,7 +44,7 @@ def copied_files(lines: DataFrame) -> DataFrame:
     return matched.where(F.col("_EQUAL") == F.col("LINES")).select("FILE_NAME", "COPY_OF", "LINES")
 
 
-def drop_copied_files(lines: DataFrame) -> DataFrame:
-    """The lines of every file that is not a copy of an earlier file."""
-    copies = copied_files(lines).select("FILE_NAME")
-    return lines.join(copies, "FILE_NAME", "left_anti")
+def drop_copied_files(lines: DataFrame, copies: DataFrame | None = None) -> DataFrame:
+    """The lines of every file that is not a copy of an earlier file (``copies``, when already found)."""
+    found = copied_files(lines) if copies is None else copies
+    return lines.join(found.select("FILE_NAME"), "FILE_NAME", "left_anti")

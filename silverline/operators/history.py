@@ -4,15 +4,14 @@ A plain window partitioned by contract would put every claim of a pool
 contract (a large share of all rows) into one task. These operators avoid
 that:
 
-* top-k with ties first reduces rows to distinct (group, value) counts,
-  keeps the k best values per (group, salt bucket), and only ranks those
-  few candidates per group;
+* top-k with ties is a rank filter, which Spark applies within each task
+  before the shuffle;
 * running totals aggregate per (group, instant), sum whole time chunks for
   the offsets, and run the window per (group, chunk);
 * the as-of match turns contract versions into validity intervals (a
   window over contracts only) and range-joins claims to them, which AQE
   can split when one contract is hot;
-* latest versions are grouped maxima joined back on the group key.
+* latest versions are grouped maxima.
 """
 
 from __future__ import annotations
@@ -24,50 +23,18 @@ from pyspark.sql import functions as F
 
 from silverline.operators.skew import salted_inner_join
 
-SALT_BUCKETS = 64
-
-
-def _group_cols(group: Sequence[str]) -> list[str]:
-    return list(group) if group else ["_ALL"]
-
-
-def top_k_with_ties(
-    df: DataFrame,
-    group: Sequence[str],
-    value: str,
-    k: int,
-    rank_col: str = "RANK",
-    salt_buckets: int = SALT_BUCKETS,
-) -> DataFrame:
+def top_k_with_ties(df: DataFrame, group: Sequence[str], value: str, k: int, rank_col: str = "RANK") -> DataFrame:
     """Rows of ``df`` whose rank within ``group`` is at most ``k``, by descending ``value``.
 
     The rank of a row is 1 plus the number of rows of its group with a
     strictly greater value, so ties and repeats all appear. Rows with a NULL
-    value are not ranked. An empty ``group`` ranks the whole table.
+    value are not ranked. An empty ``group`` ranks the whole table. Spark
+    cuts each task's rows to the ranks asked for before the shuffle, so a
+    large group sends few rows.
     """
-    src = df if group else df.withColumn("_ALL", F.lit(0))
-    g = _group_cols(group)
-    src = src.where(F.col(value).isNotNull())
-    counts = src.groupBy(*g, value).agg(F.count(F.lit(1)).alias("_N"))
-    bucket = F.pmod(F.xxhash64(F.col(value)), F.lit(salt_buckets))
-    local = Window.partitionBy(*g, "_B").orderBy(F.col(value).desc())
-    candidates = (
-        counts.withColumn("_B", bucket)
-        .withColumn("_DR", F.dense_rank().over(local))
-        .where(F.col("_DR") <= k)
-        .drop("_B", "_DR")
-    )
-    ordered = Window.partitionBy(*g).orderBy(F.col(value).desc())
-    before = ordered.rowsBetween(Window.unboundedPreceding, -1)
-    ranked = (
-        candidates.withColumn("_DR", F.dense_rank().over(ordered))
-        .where(F.col("_DR") <= k)
-        .withColumn(rank_col, (F.lit(1) + F.coalesce(F.sum("_N").over(before), F.lit(0))).cast("int"))
-        .where(F.col(rank_col) <= k)
-        .select(*g, value, rank_col)
-    )
-    out = src.join(ranked, [*g, value], "inner")
-    return out.drop("_ALL") if not group else out
+    best_first = Window.partitionBy(*group).orderBy(F.col(value).desc())
+    ranked = df.where(F.col(value).isNotNull()).withColumn(rank_col, F.rank().over(best_first))
+    return ranked.where(F.col(rank_col) <= k)
 
 
 def running_total(
@@ -172,25 +139,13 @@ def contract_latest_version(contracts: DataFrame) -> DataFrame:
     group = ["SOURCE_SYSTEM", "CONTRACT_ID"]
     order = ["CREATION_DATE", "INSUDRED_PERIOD_TO", "INSURED_PERIOD_FROM"]
     rows = contracts.where(F.col("CONTRACT_ID").isNotNull()).distinct()
-    best = rows.groupBy(*group).agg(
-        F.count(F.lit(1)).alias("VERSIONS"),
-        F.max(F.struct(*[F.col(c) for c in order])).alias("_BEST"),
+    per_order = rows.groupBy(*group, *order).agg(F.count(F.lit(1)).alias("_N"), F.min("CONTRACT_TYPE").alias("CONTRACT_TYPE"))
+    best = per_order.groupBy(*group).agg(
+        F.sum("_N").alias("VERSIONS"), F.max(F.struct(*order, "CONTRACT_TYPE")).alias("_BEST")
     )
-    flat = best.select(*group, "VERSIONS", *[F.col(f"_BEST.{c}").alias(c) for c in order])
-    r = rows.alias("r")
-    b = flat.alias("b")
-    cond = None
-    for c in group + order:
-        e = F.col(f"r.{c}").eqNullSafe(F.col(f"b.{c}"))
-        cond = e if cond is None else cond & e
-    matched = r.join(b, cond, "inner").select(*[F.col(f"b.{c}") for c in group + order], "b.VERSIONS", "r.CONTRACT_TYPE")
-    return matched.groupBy(*group, *order, "VERSIONS").agg(F.min("CONTRACT_TYPE").alias("CONTRACT_TYPE")).select(
-        "SOURCE_SYSTEM",
-        "CONTRACT_ID",
-        "CONTRACT_TYPE",
-        "INSURED_PERIOD_FROM",
-        "INSUDRED_PERIOD_TO",
-        "CREATION_DATE",
+    return best.select(
+        *group,
+        *[F.col(f"_BEST.{c}").alias(c) for c in ("CONTRACT_TYPE", "INSURED_PERIOD_FROM", "INSUDRED_PERIOD_TO", "CREATION_DATE")],
         "VERSIONS",
     )
 

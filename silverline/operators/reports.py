@@ -11,6 +11,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from silverline.functions.columns import (
+    claim_number_or_null,
+    contract_system,
+    has_claim_number,
+    transaction_direction,
+    transaction_type,
+)
 from silverline.schemas import TRANSACTION_KEYS
 
 TOTAL = "decimal(26,5)"
@@ -42,15 +49,65 @@ def claims_per_contract(claims: DataFrame) -> DataFrame:
     )
 
 
-def transaction_totals_rollup(transactions: DataFrame) -> DataFrame:
+def claims_skew_profile(claims: DataFrame, total_rows: int) -> DataFrame:
+    """Rows and share of ``total_rows`` per contract id and per delivery (NULL ids are one group)."""
+
+    def profile(dimension: str, column: str) -> DataFrame:
+        groups = claims.groupBy(column).agg(F.count(F.lit(1)).alias("CLAIM_ROWS"))
+        keys = [
+            F.col(c) if c == column else F.lit(None).cast(claims.schema[c].dataType).alias(c)
+            for c in ("CONTRAT_ID", "DELIVERY_DATE")
+        ]
+        share = (F.col("CLAIM_ROWS") / F.lit(float(total_rows))).alias("SHARE")
+        return groups.select(F.lit(dimension).alias("DIMENSION"), *keys, "CLAIM_ROWS", share)
+
+    return profile("contract", "CONTRAT_ID").unionByName(profile("delivery", "DELIVERY_DATE"))
+
+
+def transaction_totals(claims: DataFrame, contracts: DataFrame, by: dict[str, Column]) -> DataFrame:
+    """Transactions counted (``ROWS``) and summed (``VALUE``) per contract system and claim property.
+
+    ``by`` names expressions over the claims columns. Claims are summed per
+    contract id and property before the join, so the join never sees a large
+    contract's single claims. A paired claim without a usable number fails
+    the query, as it fails the load.
+    """
+    number = claim_number_or_null("CLAIM_ID")
+    per_id = (
+        claims.where(F.col("CLAIM_ID").isNotNull() & F.col("CONTRAT_ID").isNotNull())
+        .groupBy("CONTRAT_ID", *[c.alias(n) for n, c in by.items()])
+        .agg(
+            F.count(F.lit(1)).alias("_N"),
+            F.sum("AMOUNT").alias("_SUM"),
+            F.min(F.when(number.isNull(), F.col("CLAIM_ID"))).alias("_UNUSABLE"),
+        )
+        .withColumn("_USABLE", F.when(F.col("_UNUSABLE").isNull(), F.lit(1)))
+    )
+    held_by = (
+        contracts.where(F.col("CONTRACT_ID").isNotNull())
+        .groupBy("CONTRACT_ID", contract_system("SOURCE_SYSTEM").alias("CONTRACT_SOURCE_SYSTEM"))
+        .agg(F.count(F.lit(1)).alias("_CONTRACTS"))
+    )
+    pairs = held_by.join(per_id, F.col("CONTRACT_ID") == F.col("CONTRAT_ID"), "inner")
+    return pairs.where(has_claim_number("_USABLE", "_UNUSABLE", "CONTRACT_SOURCE_SYSTEM")).select(
+        "CONTRACT_SOURCE_SYSTEM",
+        *by,
+        (F.col("_N") * F.col("_CONTRACTS")).alias("ROWS"),
+        (F.col("_SUM") * F.col("_CONTRACTS")).alias("VALUE"),
+    )
+
+
+def transaction_totals_rollup(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     """Rows and value by system, direction and type at every roll-up level (3 = finest, 0 = total)."""
     dims = ["CONTRACT_SOURCE_SYSTEM", "TRANSACTION_DIRECTION", "TRANSACTION_TYPE"]
+    by = {"TRANSACTION_DIRECTION": transaction_direction("CLAIM_ID"), "TRANSACTION_TYPE": transaction_type("CLAIM_TYPE")}
     return (
-        transactions.rollup(*dims)
+        transaction_totals(claims, contracts, by)
+        .rollup(*dims)
         .agg(
             F.grouping_id().alias("_GID"),
-            F.count(F.lit(1)).alias("ROWS"),
-            money_sum("CONFORMED_VALUE").alias("TOTAL_VALUE"),
+            F.coalesce(F.sum("ROWS"), F.lit(0)).alias("ROWS"),
+            money_sum("VALUE").alias("TOTAL_VALUE"),
         )
         .select(
             (F.lit(len(dims)) - F.bit_count("_GID")).cast("int").alias("LEVEL"),
@@ -61,12 +118,13 @@ def transaction_totals_rollup(transactions: DataFrame) -> DataFrame:
     )
 
 
-def monthly_loss_totals(transactions: DataFrame) -> DataFrame:
+def monthly_loss_totals(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     """Rows and value per month of loss (first day of the month) and direction."""
+    by = {"LOSS_MONTH": F.trunc("DATE_OF_LOSS", "month"), "TRANSACTION_DIRECTION": transaction_direction("CLAIM_ID")}
     return (
-        transactions.withColumn("LOSS_MONTH", F.trunc("BUSINESS_DATE", "month"))
+        transaction_totals(claims, contracts, by)
         .groupBy("LOSS_MONTH", "TRANSACTION_DIRECTION")
-        .agg(F.count(F.lit(1)).alias("ROWS"), money_sum("CONFORMED_VALUE").alias("TOTAL_VALUE"))
+        .agg(F.sum("ROWS").alias("ROWS"), money_sum("VALUE").alias("TOTAL_VALUE"))
     )
 
 
@@ -91,12 +149,13 @@ def exposure_by_contract_type(claims: DataFrame, contracts: DataFrame) -> DataFr
 DIRECTION_COLUMNS = ["COINSURANCE", "REINSURANCE", "UNKNOWN"]
 
 
-def transaction_direction_pivot(transactions: DataFrame) -> DataFrame:
+def transaction_direction_pivot(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     """Transaction value per contract system, one column per direction."""
     out = (
-        transactions.groupBy("CONTRACT_SOURCE_SYSTEM")
+        transaction_totals(claims, contracts, {"TRANSACTION_DIRECTION": transaction_direction("CLAIM_ID")})
+        .groupBy("CONTRACT_SOURCE_SYSTEM")
         .pivot("TRANSACTION_DIRECTION", DIRECTION_COLUMNS)
-        .agg(F.sum("CONFORMED_VALUE"))
+        .agg(F.sum("VALUE"))
     )
     return out.select("CONTRACT_SOURCE_SYSTEM", *[F.col(c).cast(TOTAL).alias(c) for c in DIRECTION_COLUMNS])
 

@@ -34,8 +34,34 @@ def register_functions(spark: SparkSession, names: list[str]) -> None:
         spark.udf.register(n.lower(), FUNCTIONS[n.lower()].asNondeterministic())
 
 
+def isolated_session(spark: SparkSession) -> SparkSession:
+    """A session with the same settings that shares no views or functions with ``spark``."""
+    own = spark.newSession()
+    for key, value in spark.conf.getAll.items():
+        if key.startswith("spark.sql.") and spark.conf.isModifiable(key):
+            own.conf.set(key, value)
+    return own
+
+
+def _temp_view(spark: SparkSession, name: str) -> DataFrame | None:
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary:
+        return spark.table(name)
+    return None
+
+
 def sql_over_views(spark: SparkSession, inputs: Mapping[str, DataFrame], query: str) -> DataFrame:
-    """Expose each input under its name and evaluate ``query`` over them (lazily)."""
-    for name, df in inputs.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(query)
+    """Expose each input under its name and evaluate ``query`` over them (lazily).
+
+    The names are bound when the query is analysed; afterwards they mean in
+    the session what they meant before.
+    """
+    before = {name: _temp_view(spark, name) for name in inputs}
+    try:
+        for name, df in inputs.items():
+            df.createOrReplaceTempView(name)
+        return spark.sql(query)
+    finally:
+        for name, view in before.items():
+            spark.catalog.dropTempView(name)
+            if view is not None:
+                view.createOrReplaceTempView(name)

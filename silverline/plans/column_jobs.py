@@ -65,9 +65,9 @@ SELECT CLAIM_ID, CONTRACT_SOURCE_SYSTEM_ID, CONTRACT_SOURCE_SYSTEM FROM ({TRANSA
 
 
 def claims_with_digest_only(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Claims whose digest is not NULL, filtered on the claim id before digesting (NULL in, NULL out)."""
+    """Claims whose digest is not NULL: those with a claim id, since only a NULL id has a NULL digest."""
     claims = tables.claims(spark, tables_dir).select("CLAIM_ID", "DELIVERY_DATE").where(F.col("CLAIM_ID").isNotNull())
-    return add_key_digest(claims, "CLAIM_ID").where(F.col("NSE_ID").isNotNull())
+    return add_key_digest(claims, "CLAIM_ID")
 
 
 # Renames and qualified columns in user SQL over the named inputs.

@@ -204,9 +204,20 @@ def amount_minus_constant(spark: SparkSession, tables_dir: str, n: int = 5) -> D
     return sql_over_views(spark, {"CLAIMS": claims}, AMOUNT_MINUS_CONSTANT_QUERY.format(n=int(n)))
 
 
-def resent_file_detection(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Delivered files that repeat an earlier file line for line, with the file they copy."""
-    return files.copied_files(tables.landing_lines(spark, tables_dir))
+def resent_file_detection(spark: SparkSession, tables_dir: str, bronze_dir: str | None = None) -> DataFrame:
+    """Delivered files that repeat an earlier file line for line, with the file they copy.
+
+    The delivered claims land in the bronze table ``bronze_dir`` without those copies.
+    """
+    landing = tables.landing_lines(spark, tables_dir)
+    found = files.copied_files(landing)
+    stored = paths.fresh_dir(spark, "copied-files")
+    found.write.parquet(stored)
+    copies = spark.read.schema(found.schema).parquet(stored)
+    originals = files.drop_copied_files(feed_lines(landing, CLAIMS_FEED), copies)
+    bronze = bronze_dir or paths.fresh_dir(spark, "bronze-claims")
+    merge.write_append(spark, parse_lines(originals, CLAIMS_CSV_SCHEMA, DELIVERED), bronze, CLAIMS_CSV_SCHEMA)
+    return copies
 
 
 RESENT_FILE_DETECTION_SQL = """

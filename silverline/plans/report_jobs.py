@@ -42,7 +42,7 @@ FROM claims WHERE CONTRAT_ID IS NOT NULL GROUP BY CONTRAT_ID
 
 def transaction_totals_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction rows and value by system, direction and type, with all roll-up levels."""
-    return reports.transaction_totals_rollup(_transactions(spark, tables_dir))
+    return reports.transaction_totals_rollup(tables.claims(spark, tables_dir), tables.contracts(spark, tables_dir))
 
 
 TRANSACTION_TOTALS_ROLLUP_SQL = f"""
@@ -57,7 +57,7 @@ FROM t GROUP BY ROLLUP (CONTRACT_SOURCE_SYSTEM, TRANSACTION_DIRECTION, TRANSACTI
 
 def monthly_loss_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction rows and value per month of loss and direction."""
-    return reports.monthly_loss_totals(_transactions(spark, tables_dir))
+    return reports.monthly_loss_totals(tables.claims(spark, tables_dir), tables.contracts(spark, tables_dir))
 
 
 MONTHLY_LOSS_TOTALS_SQL = f"""
@@ -82,7 +82,7 @@ GROUP BY k.CONTRACT_TYPE
 
 def transaction_direction_pivot(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Transaction value per contract system with one column per direction."""
-    return reports.transaction_direction_pivot(_transactions(spark, tables_dir))
+    return reports.transaction_direction_pivot(tables.claims(spark, tables_dir), tables.contracts(spark, tables_dir))
 
 
 TRANSACTION_DIRECTION_PIVOT_SQL = f"""
@@ -250,7 +250,8 @@ def _quarantine(spark: SparkSession, rows: DataFrame, label: str, quarantine_dir
 
 def orphan_claims(spark: SparkSession, tables_dir: str, quarantine_dir: str | None = None) -> DataFrame:
     """Quarantine claims that pair with no contract; the quarantined rows."""
-    rows = checks.orphan_claims(tables.claims(spark, tables_dir), tables.contracts(spark, tables_dir))
+    claims = tables.claims(spark, tables_dir)
+    rows = checks.orphan_claims(claims, tables.contracts(spark, tables_dir), hot_contracts(spark, claims))
     return _quarantine(spark, rows, "orphan-claims", quarantine_dir)
 
 

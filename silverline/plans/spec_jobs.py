@@ -15,9 +15,11 @@ holding:
   session, so it is only recorded).
 
 Running a spec validates it before any work, registers its functions,
-reads its inputs under their schemas, evaluates its SQL, stops before
-writing when the result is empty, and otherwise merges the result
-insert-only into the target (created empty and typed when missing).
+reads its inputs under their schemas, evaluates its SQL once into a staging
+table, stops there when the result is empty, and otherwise merges the result
+insert-only into the target (created empty and typed when missing). Each
+spec has a session of its own, so no view or function outlives it, and a
+spec that fails leaves no target behind.
 """
 
 from __future__ import annotations
@@ -29,8 +31,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from silverline import paths
 from silverline.operators import merge
-from silverline.operators.sql import FUNCTIONS, register_functions, sql_over_views
+from silverline.operators.conform import conform_to_schema
+from silverline.operators.sql import FUNCTIONS, isolated_session, register_functions, sql_over_views
 from silverline.sources.csv import CsvDialect, read_csv
 
 JOB_KINDS = ("transformation-csv",)
@@ -87,13 +91,12 @@ def _input(entry) -> InputTable:
     header = entry.get("header", defaults.header)
     if not isinstance(header, bool):
         raise SpecError("field 'header' must be true or false")
-    dialect = CsvDialect(
-        header=header,
-        delimiter=str(entry.get("delimiter", defaults.delimiter)),
-        encoding=str(entry.get("encoding", defaults.encoding)),
-        date_format=str(entry.get("date_format", defaults.date_format)),
-        timestamp_format=str(entry.get("timestamp_format", defaults.timestamp_format)),
-    )
+    texts = {}
+    for key in ("delimiter", "encoding", "date_format", "timestamp_format"):
+        texts[key] = entry.get(key, getattr(defaults, key))
+        if not isinstance(texts[key], str):
+            raise SpecError(f"field {key!r} must be text")
+    dialect = CsvDialect(header=header, **texts)
     return InputTable(_required(entry, "name"), _required(entry, "path"), _required(entry, "schema"), dialect)
 
 
@@ -154,6 +157,21 @@ def _schema(spark: SparkSession, ddl: str) -> StructType:
     return spark.createDataFrame([], ddl).schema
 
 
+def _evaluate(spark: SparkSession, spec: JobSpec, base_dir: str, staged: str) -> int:
+    """Write the rows of the spec's query, in the output schema, to ``staged``; how many there are."""
+    register_functions(spark, list(spec.functions))
+    inputs = {
+        t.name: read_csv(spark, _resolve(base_dir, t.path), _schema(spark, t.schema), t.dialect) for t in spec.inputs
+    }
+    result = sql_over_views(spark, inputs, spec.sql_query)
+    target = _resolve(base_dir, spec.output_table)
+    schema = spark.read.parquet(target).schema if paths.has_data_files(spark, target) else _schema(spark, spec.output_schema)
+    known = {c.lower() for c in result.columns}
+    if any(f.name.lower() not in known for f in schema.fields) and result.isEmpty():
+        return 0
+    return merge.append_counted(conform_to_schema(result, schema), staged, "evaluate_spec")
+
+
 def run_spec(spark: SparkSession, spec_text: str, base_dir: str, name: str = "") -> JobResult:
     """Run one spec; relative paths resolve against ``base_dir``."""
     try:
@@ -164,25 +182,23 @@ def run_spec(spark: SparkSession, spec_text: str, base_dir: str, name: str = "")
     unknown = [f for f in spec.functions if f.lower() not in FUNCTIONS]
     if unknown:
         return JobResult(name, "unknown_function", 0, f"unknown function(s) {unknown}")
+    own = isolated_session(spark)
+    staged = paths.fresh_dir(spark, "spec-result")
     try:
-        register_functions(spark, list(spec.functions))
-        inputs = {
-            t.name: read_csv(spark, _resolve(base_dir, t.path), _schema(spark, t.schema), t.dialect)
-            for t in spec.inputs
-        }
-        result = sql_over_views(spark, inputs, spec.sql_query)
-        if result.isEmpty():
+        if _evaluate(own, spec, base_dir, staged) == 0:
             return JobResult(name, "empty", 0, "the result has no rows; nothing written")
         written = merge.merge_insert_only(
-            spark,
-            result,
+            own,
+            own.read.parquet(staged),
             _resolve(base_dir, spec.output_table),
             list(spec.merge_columns),
-            _schema(spark, spec.output_schema),
+            _schema(own, spec.output_schema),
             cluster_by=list(spec.cluster_by),
         )
     except Exception as exc:
         return JobResult(name, "failed", 0, f"{type(exc).__name__}: {str(exc)[:500]}")
+    finally:
+        paths.remove_own(spark, staged)
     return JobResult(name, "loaded", written.rows_written)
 
 

@@ -94,9 +94,17 @@ SILVER_TRANSACTIONS_SQL = "SELECT * FROM silver_transactions"
 def write_transactions_clustered(
     spark: SparkSession, tables_dir: str, target_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
-    """Write all transactions clustered by the merge key; the written table's rows."""
+    """Write all transactions clustered by the merge key; the written table's rows.
+
+    Clustering samples the rows first, so the digest is added after it and
+    computed once.
+    """
     target = _target(spark, target_dir, "clustered")
-    merge.write_clustered(_batch(spark, tables_dir, load_time), target, TRANSACTION_KEYS)
+    claims = tables.claims(spark, tables_dir)
+    hot = hot_contracts(spark, claims)
+    paired = keyed_pairs(pair_claims_with_contracts(claims, tables.contracts(spark, tables_dir), hot=hot))
+    rows = finish_transactions(merge.clustered(paired, TRANSACTION_KEYS), load_time)
+    merge.append_counted(rows, target, "write_clustered", merge.ROWS_PER_CLUSTERED_FILE)
     return spark.read.parquet(target)
 
 

@@ -15,7 +15,7 @@ def test_top_k_with_ties_matches_brute_force_with_a_hot_group(spark):
         data.append((g, f"c{i % 500}", v))
     data += [(5, "dup", Decimal(99))] * 4  # exact repeats tie at the top
     df = spark.createDataFrame(data, "g int, id string, v decimal(16,5)")
-    got = Counter(tuple(r) for r in history.top_k_with_ties(df, ["g"], "v", 3, salt_buckets=8).select("g", "id", "v", "RANK").collect())
+    got = Counter(tuple(r) for r in history.top_k_with_ties(df, ["g"], "v", 3).select("g", "id", "v", "RANK").collect())
     want = Counter()
     for g in {r[0] for r in data}:
         vs = [r for r in data if r[0] == g and r[2] is not None]
@@ -28,7 +28,7 @@ def test_top_k_with_ties_matches_brute_force_with_a_hot_group(spark):
 
 def test_top_k_over_the_whole_table(spark):
     df = spark.createDataFrame([(i, Decimal(i % 10)) for i in range(200)], "id int, v decimal(16,5)")
-    got = history.top_k_with_ties(df, [], "v", 5, salt_buckets=4)
+    got = history.top_k_with_ties(df, [], "v", 5)
     ranks = sorted(r.RANK for r in got.collect())
     assert ranks == [1] * 20  # twenty rows share the top value 9
 

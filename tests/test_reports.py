@@ -4,12 +4,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from silverline.operators.transactions import TRANSACTIONS_WITHOUT_DIGEST_SQL
-from silverline.plans import column_jobs, delivery_jobs, report_jobs, transaction_jobs
+from silverline.plans import column_jobs, delivery_jobs, portfolio_jobs, report_jobs, transaction_jobs
 from silverline.streaming import claims_streams
 from tests.conftest import data_dir
 from tests.oracle import compare, duck
 
 CASES = {
+    "claim_history": (portfolio_jobs.claim_history, portfolio_jobs.CLAIM_HISTORY_SQL),
+    "loss_triangle": (portfolio_jobs.loss_triangle, portfolio_jobs.LOSS_TRIANGLE_SQL),
+    "monthly_claim_frequency": (portfolio_jobs.monthly_claim_frequency, portfolio_jobs.MONTHLY_CLAIM_FREQUENCY_SQL),
+    "claims_skew_profile": (portfolio_jobs.claims_skew_profile, portfolio_jobs.CLAIMS_SKEW_PROFILE_SQL),
+    "load_reconciliation": (portfolio_jobs.load_reconciliation, portfolio_jobs.LOAD_RECONCILIATION_SQL),
     "claims_per_contract": (report_jobs.claims_per_contract, report_jobs.CLAIMS_PER_CONTRACT_SQL),
     "transaction_totals_rollup": (report_jobs.transaction_totals_rollup, report_jobs.TRANSACTION_TOTALS_ROLLUP_SQL),
     "monthly_loss_totals": (report_jobs.monthly_loss_totals, report_jobs.MONTHLY_LOSS_TOTALS_SQL),

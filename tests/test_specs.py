@@ -74,6 +74,29 @@ def test_statuses(spark, scratch):
     assert run_spec(spark, "not: [valid", scratch).status == "invalid"
 
 
+def test_a_spec_does_not_see_views_or_functions_of_an_earlier_one(spark, scratch):
+    _people(scratch)
+    assert run_spec(spark, PEOPLE_SPEC, scratch).status == "loaded"
+    assert not spark.catalog.tableExists("PEOPLE")
+    borrowed = PEOPLE_SPEC.replace("name: PEOPLE", "name: OTHERS").replace("data/silver/people", "data/silver/others")
+    assert run_spec(spark, borrowed, scratch).status == "failed"
+    unlisted = PEOPLE_SPEC.replace("  udfs: [GENERATE_NSE_ID]\n", "").replace("SELECT id", "SELECT generate_nse_id(name), id")
+    assert run_spec(spark, unlisted, scratch).status == "failed"
+
+
+def test_a_failed_spec_leaves_no_target(spark, scratch):
+    _people(scratch)
+    bad = PEOPLE_SPEC.replace("age - 5", "CAST(name AS INT)")
+    assert run_spec(spark, bad, scratch).status == "failed"
+    assert not os.path.exists(f"{scratch}/data/silver/people")
+    assert run_spec(spark, PEOPLE_SPEC, scratch).status == "loaded"
+
+
+def test_null_text_options_are_invalid():
+    with pytest.raises(SpecError):
+        parse_spec(PEOPLE_SPEC.replace("      path: data/bronze/people\n", "      path: data/bronze/people\n      date_format: null\n"))
+
+
 def test_named_function_is_callable_from_sql(spark, scratch):
     _people(scratch)
     spec = PEOPLE_SPEC.replace(

@@ -46,3 +46,14 @@ def test_filtering_on_a_named_function_evaluates_it_once(spark):
     out = sql_over_views(spark, inputs, query)
     assert out._jdf.queryExecution().executedPlan().toString().count("ArrowEvalPython") == 1
     assert out.where(F.col("NSE_ID") != md4_hex("CLAIM_ID")).count() == 0
+
+
+def test_views_of_a_query_leave_the_session_as_it_was(spark):
+    from silverline.operators.sql import sql_over_views
+
+    spark.range(3).createOrReplaceTempView("MINE")
+    out = sql_over_views(spark, {"MINE": spark.range(5), "NEW_NAME": spark.range(1)}, "SELECT COUNT(*) AS N FROM MINE")
+    assert out.first().N == 5
+    assert spark.table("MINE").count() == 3
+    assert not spark.catalog.tableExists("NEW_NAME")
+    spark.catalog.dropTempView("MINE")
