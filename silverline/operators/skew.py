@@ -24,6 +24,9 @@ SALT = "_SALT"
 HOT_KEY = "_HOT_KEY"
 BUCKETS = "_BUCKETS"
 
+# One task handles this many rows with ease, however few the other tasks have.
+ROWS_PER_TASK = 100_000
+
 
 def hot_key_buckets(
     spark: SparkSession,
@@ -36,14 +39,18 @@ def hot_key_buckets(
 
     A key is hot when it holds at least ``min_share`` of the rows and more
     than two average shuffle partitions' worth. It gets one bucket per
-    ``rows_per_bucket`` rows (by default the average partition size).
+    ``rows_per_bucket`` rows (by default the average partition size, at
+    least ``ROWS_PER_TASK``). Small inputs need no salting, which the total
+    alone tells.
     """
     total = df.count()
     if total == 0:
         return None
     partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    per_bucket = rows_per_bucket or max(1, total // max(1, partitions))
+    per_bucket = rows_per_bucket or max(ROWS_PER_TASK, total // max(1, partitions))
     floor = max(min_share * total, 2 * per_bucket)
+    if total < floor:
+        return None
     heavy = (
         df.where(F.col(key).isNotNull())
         .groupBy(key)
