@@ -148,3 +148,20 @@ def test_transactions_equal_sql_plus_digest_on_the_shared_tables(spark, sf):
     out = claims_to_transactions(claims, contracts, LOAD).drop("SYSTEM_TIMESTAMP")
     got = Counter(tuple(_norm(v) for v in r) for r in out.collect())
     assert got == expected
+
+
+def test_totals_fail_on_a_paired_claim_without_a_number_only(spark):
+    from silverline.operators import reports
+    from silverline.schemas import CLAIMS_SCHEMA, CONTRACTS_SCHEMA
+
+    contracts = spark.createDataFrame([("North", 1, "Direct", None, None, None)], CONTRACTS_SCHEMA)
+
+    def totals(contract_id):
+        # a made-up claim whose id has no number
+        bad = ("S", "CL_x", None, contract_id, "1", None, None, None, None)
+        claims = spark.createDataFrame([("S", "CL_1", None, 1, "1", None, None, None, None), bad], CLAIMS_SCHEMA)
+        return reports.monthly_loss_totals(claims, contracts).select("ROWS")
+
+    assert [r.ROWS for r in totals(99).collect()] == [1]
+    with pytest.raises(Exception, match="no INT number token"):
+        totals(1).collect()
