@@ -131,7 +131,8 @@ def write_overwrite(
     A batch that reads the target itself is refused before anything changes:
     overwriting a folder while reading it would delete the input first. The
     batch is computed into a staging table before the target is touched, so
-    a batch that fails leaves the target as it was.
+    a batch that fails leaves the target as it was. Should the replacement
+    itself fail, the staged rows are kept and the error says where.
     """
     if _reads_path(batch, path):
         raise TargetIsInputError(f"refusing to overwrite {path}: the batch reads it")
@@ -140,10 +141,15 @@ def write_overwrite(
     staged = paths.fresh_dir(spark, "overwrite")
     try:
         conformed.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(staged)
-        rows = spark.read.schema(conformed.schema).parquet(staged)
-        rows.write.format(table_format).mode("overwrite").save(path)
-    finally:
+    except Exception:
         paths.remove_own(spark, staged)
+        raise
+    try:
+        spark.read.schema(conformed.schema).parquet(staged).write.format(table_format).mode("overwrite").save(path)
+    except Exception as exc:
+        exc.add_note(f"{path} may be incomplete; all rows of the batch are kept in {staged}")
+        raise
+    paths.remove_own(spark, staged)
     return WriteResult(path, int(obs.get.get("rows", 0) or 0))
 
 

@@ -192,3 +192,16 @@ def test_clustered_transactions_keep_the_layout_law(spark, scratch):
     assert len(ranges) > 1
     for (_, hi), (lo, _) in zip(ranges, ranges[1:]):
         assert hi <= lo
+
+
+def test_appends_and_merges_take_the_table_format(spark, scratch):
+    from silverline.operators import merge
+
+    rows = spark.createDataFrame([(1, "a"), (2, "")], "k int, v string")
+    path = f"{scratch}/orc"
+    merge.write_append(spark, rows, path, rows.schema, table_format="orc")
+    more = spark.createDataFrame([(2, "x"), (3, None)], "k int, v string")
+    assert merge.merge_insert_only(spark, more, path, ["k"], rows.schema, table_format="orc").rows_written == 1
+    assert {tuple(r) for r in spark.read.orc(path).collect()} == {(1, "a"), (2, ""), (3, None)}
+    merge.write_overwrite(spark, more, path, rows.schema, table_format="orc")
+    assert {tuple(r) for r in spark.read.orc(path).collect()} == {(2, "x"), (3, None)}
