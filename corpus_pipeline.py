@@ -23,10 +23,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the least doc_id of each near-duplicate group."""
-    groups = simhash.near_duplicates(docs)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept.hint("merge"), "doc_id", "left_semi")
+    """Keep the document with the least doc_id of each near-duplicate group.
+
+    Rows may repeat an identifier or lack one: text tells them apart, and one
+    of equal rows stays.
+    """
+    key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
+    docs = docs.withColumn("_key", key)
+    groups = simhash.near_duplicates(docs, id_col="_key")
+    kept = groups.where(F.col("_key") == F.col("component_id")).select("_key").distinct()
+    return docs.join(kept.hint("merge"), "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
