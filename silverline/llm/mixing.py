@@ -60,7 +60,7 @@ def _last_slots(words: np.ndarray, sizes: np.ndarray, blocks: np.ndarray, block_
 
 
 def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source", weights: tuple[int, ...] = (5, 2, 1),
-                share: float = 1.5, repeats: float = 2.0, block_words: int = 1024, shard_blocks: int = 4096, seed: int = 1) -> Mix:
+                share: float = 1.5, repeats: float = 2.0, block_words: int = 1024, shard_blocks: int = 4096, seed: int = 1, order_cols: tuple[str, ...] | None = None) -> Mix:
     """Draw ``share`` times the corpus's words from its sources by weight.
 
     ``weights`` repeat over the sources in code-point order, NULL last. No
@@ -68,14 +68,17 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     per row of ``docs``: row (its number), ``id_col``, size, source_size and
     target. ``pieces`` has row, shard, slot, pass, first_word and words.
     Documents without words, NULL text included, are in no piece; repeated
-    rows are documents of their own. Reruns over the same files agree. The
-    driver holds one row per source.
+    rows are documents of their own. Documents are packed in an order hashed
+    from ``order_cols`` (by default ``id_col`` and ``text_col``), so reruns
+    agree however the rows are spread over files and tasks. The driver holds
+    one row per source.
     """
     spark = docs.sparkSession
     rows = durable(
         docs.select(
             F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(source_col).alias("source"),
             F.coalesce(F.regexp_count(text_col, F.lit(WORD)), F.lit(0)).cast("long").alias("size"),
+            F.xxhash64(*(order_cols or (id_col, text_col))).alias("mark"),
         )
     )
     sources = sorted(rows.groupBy("source").agg(F.sum("size").alias("size")).collect(), key=lambda r: (r.source is None, r.source or ""))
@@ -87,7 +90,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
         [(i, r[0], int(r[1]), float(t)) for i, (r, t) in enumerate(zip(sources, targets))],
         f"number int, source {docs.schema[source_col].dataType.simpleString()}, source_size long, target double",
     )
-    rows = rows.join(F.broadcast(known), rows["source"].eqNullSafe(known["source"])).select("row", "id", "size", "number", "source_size", "target")
+    rows = rows.join(F.broadcast(known), rows["source"].eqNullSafe(known["source"])).select("row", "id", "size", "mark", "number", "source_size", "target")
 
     blocks = -(-sizes // block_words)
     keys = scramble(np.arange(len(sizes), dtype=np.uint64) + np.uint64(seed << 32))
@@ -131,7 +134,7 @@ def mix_sources(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     filled = each.select("shard", "number", "k", (F.col("in_shard") + F.col("i")).alias("place")).mapInPandas(
         fill, "shard long, slot long, number int, pass long, block long, cut long"
     )
-    packed = running_offsets(rows.where("size > 0"), "number", F.col("size"), F.col("row"), "offset")
+    packed = running_offsets(rows.where("size > 0"), "number", F.col("size"), ["mark", "row"], "offset")
     packed = packed.withColumn("block", F.explode(F.sequence(F.floor(F.col("offset") / block_words), F.floor((F.col("offset") + F.col("size") - 1) / block_words))))
     start = F.greatest(F.col("offset"), F.col("block") * block_words)
     taken = F.least(F.col("offset") + F.col("size"), F.col("block") * block_words + F.col("cut")) - start
@@ -146,7 +149,7 @@ def words_between(text: str, first: int, words: int) -> str:
     return data[edges[2 * first] : edges[2 * (first + words) - 1]].decode("utf-8")
 
 
-def mixed_texts(docs: DataFrame, text_col: str = "text", **options) -> DataFrame:
+def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", **options) -> DataFrame:
     """The mix as rows like those of ``docs``, with their columns.
 
     Each pass over a source gives one row for every unbroken run of a
@@ -154,7 +157,7 @@ def mixed_texts(docs: DataFrame, text_col: str = "text", **options) -> DataFrame
     is. A column n_chars, if any, is counted anew. Options are those of ``mix_sources``.
     """
     docs = durable(docs.withColumn("_row", F.monotonically_increasing_id()))
-    mix = mix_sources(docs, id_col="_row", text_col=text_col, **options)
+    mix = mix_sources(docs, id_col="_row", text_col=text_col, order_cols=(id_col, text_col), **options)
     pieces = mix.pieces.join(mix.sizes.select("row", "_row", "size").hint("merge"), "row")
     # pieces that follow each other in a document are one run
     order = Window.partitionBy("_row", "pass").orderBy("first_word")

@@ -130,7 +130,7 @@ def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | No
 
     kind = docs.schema[id_col].dataType.simpleString()
     located = rows.mapInPandas(placed, f"row long, id {kind}, size long, text_crc32 long, shard int")
-    return running_offsets(durable(located), "shard", F.lit(1), F.col("row"), "slot").withColumnRenamed("id", id_col)
+    return running_offsets(durable(located), "shard", F.lit(1), ["row"], "slot").withColumnRenamed("id", id_col)
 
 
 def with_shards(docs: DataFrame, shards: int) -> DataFrame:

@@ -47,22 +47,23 @@ def spread_lookup(rows: DataFrame, found: DataFrame, keys: list[str], spread: Co
     return rows.join(dealt.hint("merge"), [*keys, "_salt"], how).drop("_salt")
 
 
-def running_offsets(df: DataFrame, group: str, weight: Column, order: Column, name: str, chunk_rows: int = 100_000) -> DataFrame:
+def running_offsets(df: DataFrame, group: str, weight: Column, order: list[str], name: str, chunk_rows: int = 100_000) -> DataFrame:
     """Add ``name``: the weights of all rows that come before a row in its group, summed.
 
-    The order within a group is by ``order`` (unique longs, such as row
-    numbers) within hashed chunks. A chunk holds about ``chunk_rows`` rows,
-    so a group of any size is numbered by many tasks. ``group`` holds no NULL.
+    The order within a group is by ``order`` within chunks, which hash its
+    first column (few rows share a value of it; all columns together are
+    unique). A chunk holds about ``chunk_rows`` rows, so a group of any size
+    is numbered by many tasks. ``group`` holds no NULL.
     """
     chunks = max(shuffle_partitions(df.sparkSession), math.ceil(df.count() / chunk_rows))
-    df = df.withColumns({"_chunk": F.pmod(F.xxhash64(order), F.lit(chunks)).cast("int"), "_order": order, "_weight": weight})
+    df = df.withColumns({"_chunk": F.pmod(F.xxhash64(order[0]), F.lit(chunks)).cast("int"), "_weight": weight})
     before = Window.partitionBy(group).orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
     totals = df.groupBy(group, "_chunk").agg(F.sum("_weight").alias("_total"))
     starts = totals.select(group, "_chunk", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_start"))
-    inner = Window.partitionBy(group, "_chunk").orderBy("_order").rowsBetween(Window.unboundedPreceding, -1)
+    inner = Window.partitionBy(group, "_chunk").orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
     df = df.withColumn("_inner", F.coalesce(F.sum("_weight").over(inner), F.lit(0)))
     return (
         df.join(starts.hint("merge"), [group, "_chunk"])
         .withColumn(name, F.col("_start") + F.col("_inner"))
-        .drop("_chunk", "_order", "_weight", "_start", "_inner")
+        .drop("_chunk", "_weight", "_start", "_inner")
     )

@@ -51,6 +51,16 @@ def test_a_rerun_draws_the_same_mix(spark):
     assert a == b
 
 
+def test_the_mix_does_not_depend_on_how_rows_are_spread(spark):
+    def taken(docs):
+        mix = mix_sources(docs, block_words=64)
+        words = mix.pieces.join(mix.sizes, "row").groupBy("doc_id", "size", "pass").sum("words")
+        return sorted(map(str, words.collect()))
+
+    docs = corpus(spark).distinct()
+    assert taken(docs.repartition(3)) == taken(docs.repartition(7, "text"))
+
+
 def test_no_rows_and_no_words(spark):
     for rows in ([], [(1, None, None, None, None, None)]):
         mix = mix_sources(spark.createDataFrame(rows, SCHEMA))

@@ -26,3 +26,12 @@ def test_stages_keep_columns_and_clean_documents(spark, tmp_path):
     words = lambda ts: sum(len((t or "").split()) for t in ts)
     assert abs(words(r.text for r in rows) - 1.5 * words(texts[i] for i in after[2])) <= 4
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == len(rows)
+
+
+def test_one_row_of_each_group_stays_without_or_with_repeated_identifiers(spark, tmp_path):
+    rng = random.Random(3)
+    a, b, c, d = (" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(80)) for _ in range(4))
+    rows = [(None, a), (None, a), (None, b), (7, b), (1, c), (1, c), (1, d), (2, d)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, str(tmp_path)).collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(0, a), (7, b), (1, c), (1, d)])
