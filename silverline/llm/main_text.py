@@ -3,14 +3,16 @@
 A page is read into text blocks, each with the path of tags from the root. For
 every path of a page the text and punctuation of all its blocks are added up
 and divided by their number. These ratios are smoothed along the page, fused
-into one, and paths above a threshold are content. Parts whose tags or names
-say what they are (menus, adverts, comments) are left out before.
+into one, and paths above a threshold are prose. The smallest container of all
+prose is the content, with the lists, tables and headings in it. Parts whose tags
+or names say what they are (menus, adverts, comments) are left out before.
 """
 
 from __future__ import annotations
 
 import re
 from html.parser import HTMLParser
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -34,24 +36,38 @@ MARKS = re.compile(
 COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|replies|reply)(?:$|[\s_-])", re.I)
 #: An element that ends when another of its group starts.
 SIBLINGS = {t: g for g in (("li",), ("dt", "dd"), ("td", "th"), ("tr",), ("option",)) for t in g}
+#: Elements that hold a text of their own; others are parts of the text around them.
+CONTAINERS = set("article body center div html main td".split())
 DEPTH = 12
 PUNCTUATION = re.compile(r"[.,;:!?]")
 
 
+class Block(NamedTuple):
+    path: str
+    element: int
+    article: bool
+    text: str
+
+
 class PageReader(HTMLParser):
-    """Collects (path, inside an article, text) of the blocks outside dropped parts."""
+    """Collects the blocks outside dropped parts, and the elements they lie in.
+
+    Elements are numbered in page order, from 1; 0 is the page.
+    """
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool]] = []  # tag, dropped, in an article
-        self.blocks: list[tuple[str, bool, str]] = []
+        self.open: list[tuple[str, bool, bool, int]] = []  # tag, dropped, in an article, element
+        self.blocks: list[Block] = []
+        self.parents, self.containers = [0], [0]
         self.text: list[str] = []
 
     def flush(self) -> None:
         if self.text:
             if text := " ".join("".join(self.text).split()):
                 path = "/".join(t for t, *_ in self.open[-DEPTH:] if t in BLOCKS)
-                self.blocks.append((path, bool(self.open) and self.open[-1][2], text))
+                _, _, article, element = self.open[-1] if self.open else ("", False, False, 0)
+                self.blocks.append(Block(path, element, article, text))
             self.text = []
 
     def shut(self, at: int) -> None:
@@ -73,14 +89,17 @@ class PageReader(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        dropped, article = self.open[-1][1:] if self.open else (False, False)
+        dropped, article, parent = self.open[-1][1:] if self.open else (False, False, 0)
+        element = len(self.parents)
+        self.parents.append(parent)
+        self.containers.append(element if tag in CONTAINERS and not article else self.containers[parent])
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
         if tag in ("article", "main"):
             dropped |= bool(COMMENTS.search(named))
             article = True
         elif tag not in ("html", "body"):
             dropped |= tag in DROPPED or tag == "header" and not article or bool(named and MARKS.search(named)) or any(k == "hidden" for k, _ in attrs)
-        self.open.append((tag, dropped, article))
+        self.open.append((tag, dropped, article, element))
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, -1, -1):
@@ -93,8 +112,8 @@ class PageReader(HTMLParser):
             self.text.append(data)
 
 
-def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
-    """(path, inside an article, text) of a page's blocks in order; none without html."""
+def read_page(html: str | None) -> PageReader:
+    """A page's blocks and elements in order; none without html."""
     reader, html = PageReader(), html if isinstance(html, str) else ""
     cut = html.rfind("<")
     if cut >= 0 and ">" not in html[cut:] and re.match(r"</?[a-zA-Z]|<!|</?$", html[cut:]):
@@ -102,43 +121,59 @@ def page_blocks(html: str | None) -> list[tuple[str, bool, str]]:
     reader.feed(html)
     reader.close()
     reader.flush()
-    return reader.blocks
+    return reader
 
 
-def content_blocks(blocks: list[tuple[str, bool, str]], threshold: float) -> list[str]:
+def content_blocks(page: PageReader, threshold: float) -> list[str]:
     """The texts of a page's content blocks, in page order."""
-    if any(article for _, article, _ in blocks):
-        return [text for _, article, text in blocks if article]
+    blocks = page.blocks
+    if any(b.article for b in blocks):
+        return [b.text for b in blocks if b.article]
     sums: dict[str, np.ndarray] = {}
-    for path, _, text in blocks:
-        sums[path] = sums.get(path, 0) + np.array([len(text), len(PUNCTUATION.findall(text)), 1.0])
+    for b in blocks:
+        sums[b.path] = sums.get(b.path, 0) + np.array([len(b.text), len(PUNCTUATION.findall(b.text)), 1.0])
     if not sums:
         return []
     ratios = np.array(list(sums.values()))
     ratios = ratios[:, :2] / ratios[:, 2:]
     around = np.array([ratios[max(0, i - 1) : i + 2].mean(axis=0) for i in range(len(ratios))])
     chars, marks = ((ratios + around) / 2).T
-    # headings and short blocks stand beside the text they belong to: paths under one parent are judged by their best
-    best: dict[str, float] = {}
-    for path, fused in zip(sums, chars * (1 + marks)):
-        parent = path.rpartition("/")[0]
-        best[parent] = max(best.get(parent, 0), fused)
-    least = threshold * max(best.values())
-    return [text for path, _, text in blocks if best[path.rpartition("/")[0]] >= least]
+    fused = dict(zip(sums, chars * (1 + marks)))
+    least = threshold * max(fused.values())
+    return [b.text for b in below(page, [b for b in blocks if fused[b.path] >= least])]
+
+
+def below(page: PageReader, prose: list[Block]) -> list[Block]:
+    """All blocks in the smallest container that holds every block of ``prose``."""
+    held = [0] * len(page.parents)
+    for b in prose:
+        held[b.element] += 1
+    for element in range(len(held) - 1, 0, -1):
+        if held[element] == len(prose):
+            break
+        held[page.parents[element]] += held[element]
+    else:
+        element = 0
+    container = page.containers[element]
+    inside = [container == 0] * len(held)
+    for e in range(max(1, container), len(held)):
+        inside[e] = e == container or inside[page.parents[e]]
+    return [b for b in page.blocks if inside[b.element]]
 
 
 def main_text(pages: DataFrame, id_cols: tuple[str, ...] = ("page_id", "url"), html_col: str = "html", threshold: float = 0.3) -> DataFrame:
     """One row per row of ``pages``: ``id_cols`` and text, the page's main text with its blocks parted by line breaks.
 
     Blocks inside an ``article`` or ``main`` element are content. On pages
-    without one, a block is content if the fused ratio of its path, or of one
-    beside it, is at least ``threshold`` times the page's greatest. NULL html
+    without one, a block is prose if the fused ratio of its path is at least
+    ``threshold`` times the page's greatest, and every block in the smallest
+    container of all prose is content, however short. NULL html
     is an empty page, whose text is empty. Repeated rows each get a row;
     other columns are ignored. Pages are read where they lie, without a shuffle.
     """
     @F.pandas_udf("string")
     def read(htmls: pd.Series) -> pd.Series:
-        return pd.Series(["\n".join(content_blocks(page_blocks(h), threshold)) for h in htmls], dtype=object)
+        return pd.Series(["\n".join(content_blocks(read_page(h), threshold)) for h in htmls], dtype=object)
 
     return pages.select(*id_cols, read(html_col).alias("text"))
 

@@ -23,5 +23,16 @@ def test_pages_give_their_main_text(spark):
         assert r.text.strip("<>") == PAGES[r.page_id or 0][1], r.page_id
 
 
+def text_of(spark, html):
+    return main_text(spark.createDataFrame([(1, "u", html, "", 0, 0)], SCHEMA)).first().text
+
+
+def test_short_parts_of_an_article_stay(spark):
+    prose = "Made-up prose, " * 26 + "it ends. Here."
+    items = "".join(f"<li>item {i} of a short list</li>" for i in range(6))
+    html = f"<body><div>Site</div><div><h1>Title</h1><p>{prose}</p><ul>{items}</ul><table><tr><td>1</td><td>2</td></tr></table><blockquote><p>So.</p></blockquote><p>{prose}</p></div><div>Us</div></body>"
+    assert text_of(spark, html).split("\n") == ["Title", prose, *(f"item {i} of a short list" for i in range(6)), "1", "2", "So.", prose]
+
+
 def test_no_pages(spark):
     assert main_text(spark.createDataFrame([], SCHEMA)).count() == 0
