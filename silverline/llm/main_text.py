@@ -38,6 +38,10 @@ COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|replies|reply)(?:$|[\s_-])", re
 SIBLINGS = {t: g for g in (("li",), ("dt", "dd"), ("td", "th"), ("tr",), ("option",)) for t in g}
 #: Elements that hold a text of their own; others are parts of the text around them.
 CONTAINERS = set("article body center div html main td".split())
+#: How much more a path counts in an article or main element if all text of the page is in such elements.
+ARTICLE = 9
+#: The weight of the paths around a path in its ratios.
+SMOOTHING = 1 / 8
 DEPTH = 12
 PUNCTUATION = re.compile(r"[.,;:!?]")
 
@@ -127,20 +131,21 @@ def read_page(html: str | None) -> PageReader:
 def content_blocks(page: PageReader, threshold: float) -> list[str]:
     """The texts of a page's content blocks, in page order."""
     blocks = page.blocks
-    if any(b.article for b in blocks):
-        return [b.text for b in blocks if b.article]
-    sums: dict[str, np.ndarray] = {}
+    sums: dict[tuple[str, bool], np.ndarray] = {}
     for b in blocks:
-        sums[b.path] = sums.get(b.path, 0) + np.array([len(b.text), len(PUNCTUATION.findall(b.text)), 1.0])
+        key = b.path, b.article
+        sums[key] = sums.get(key, 0) + np.array([len(b.text), len(PUNCTUATION.findall(b.text)), 1.0])
     if not sums:
         return []
     ratios = np.array(list(sums.values()))
     ratios = ratios[:, :2] / ratios[:, 2:]
     around = np.array([ratios[max(0, i - 1) : i + 2].mean(axis=0) for i in range(len(ratios))])
-    chars, marks = ((ratios + around) / 2).T
-    fused = dict(zip(sums, chars * (1 + marks)))
+    # a weighted geometric mean, so that a short part beside the article stays short
+    chars, marks = (ratios ** (1 - SMOOTHING) * around**SMOOTHING).T
+    share = sum(len(b.text) for b in blocks if b.article) / sum(len(b.text) for b in blocks)
+    fused = dict(zip(sums, chars * (1 + marks) * [1 + ARTICLE * share * article for _, article in sums]))
     least = threshold * max(fused.values())
-    return [b.text for b in below(page, [b for b in blocks if fused[b.path] >= least])]
+    return [b.text for b in below(page, [b for b in blocks if fused[b.path, b.article] >= least])]
 
 
 def below(page: PageReader, prose: list[Block]) -> list[Block]:
@@ -164,10 +169,10 @@ def below(page: PageReader, prose: list[Block]) -> list[Block]:
 def main_text(pages: DataFrame, id_cols: tuple[str, ...] = ("page_id", "url"), html_col: str = "html", threshold: float = 0.3) -> DataFrame:
     """One row per row of ``pages``: ``id_cols`` and text, the page's main text with its blocks parted by line breaks.
 
-    Blocks inside an ``article`` or ``main`` element are content. On pages
-    without one, a block is prose if the fused ratio of its path is at least
-    ``threshold`` times the page's greatest, and every block in the smallest
-    container of all prose is content, however short. NULL html
+    A block is prose if the fused ratio of its path is at least ``threshold``
+    times the page's greatest; in an ``article`` or ``main`` element a path
+    counts more, by the share of the page's text that these hold. Every block in the smallest container of all prose is
+    content, however short. NULL html
     is an empty page, whose text is empty. Repeated rows each get a row;
     other columns are ignored. Pages are read where they lie, without a shuffle.
     """

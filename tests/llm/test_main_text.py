@@ -34,5 +34,12 @@ def test_short_parts_of_an_article_stay(spark):
     assert text_of(spark, html).split("\n") == ["Title", prose, *(f"item {i} of a short list" for i in range(6)), "1", "2", "So.", prose]
 
 
+def test_a_teaser_is_not_the_article(spark):
+    prose = "Made-up prose, " * 26 + "it ends. Here."
+    for teaser in ("Read this next.", "Read this next: a teaser of some eighty characters, made up as well. Go on."):
+        html = f"<body><div><h1>Title</h1><p>{prose}</p><p>{prose}</p></div><div><article><p>{teaser}</p></article></div></body>"
+        assert text_of(spark, html) == f"Title\n{prose}\n{prose}"
+
+
 def test_no_pages(spark):
     assert main_text(spark.createDataFrame([], SCHEMA)).count() == 0
