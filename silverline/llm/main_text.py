@@ -5,7 +5,8 @@ every path of a page the text and punctuation of all its blocks are added up
 and divided by their number. These ratios are smoothed along the page, fused
 into one, and paths above a threshold are prose. The smallest container of all
 prose is the content, with the lists, tables and headings in it. Parts whose tags
-or names say what they are (menus, adverts, comments) are left out before.
+or names say what they are (menus, adverts, comments) are left out, unless such
+a part is wrapped around the content itself.
 """
 
 from __future__ import annotations
@@ -26,20 +27,38 @@ BLOCKS = set(
     "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure footer form"
     " h1 h2 h3 h4 h5 h6 head header hr html legend li main menu nav ol p pre section summary table tbody td tfoot th thead title tr ul".split()
 )
-#: Elements that hold no article text.
-DROPPED = set("aside button canvas dialog fieldset footer form head iframe input menu nav noscript object script select style svg template textarea title".split())
-#: Words in a class, id or role that mark such a part.
+#: Elements whose text is never shown as text.
+SILENT = set("canvas iframe input noscript object script select style svg template textarea title".split())
+#: Elements that stand beside the content; an article that starts in one is not part of it.
+BESIDE = set("aside button dialog footer head menu nav".split())
+#: Elements, beside those with a marked name, that hold no content unless they are wrapped around all of it.
+WRAPPERS = {"fieldset", "form"}
+#: Words that mark a part by its class, id or role, and words that may stand with them in one name.
 MARKS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|menu|nav\w*|breadcrumbs?|sidebar|footer|complementary"
-    r"|contentinfo|comments?|replies|respond|disqus|share|sharing|social|related|newsletter|subscribe|popup|modal|widget|login|search|pagination)(?:$|[\s_-])", re.I,
+    r"ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notices?|alert|menu|nav\w*|breadcrumbs?|sidebar|footer|complementary"
+    r"|contentinfo|comments?|replies|respond|disqus|share|sharing|social|related|newsletter|subscribe|popup|modal|widget|login|search|pagination"
 )
-COMMENTS = re.compile(r"(?:^|[\s_-])(?:comments?|replies|reply)(?:$|[\s_-])", re.I)
+COMMENTS = re.compile(r"comments?|replies|reply")
+NEUTRAL = set("area articles bar bottom body box buttons container form item items left links list main page posts primary right secondary section site top wrap wrapper".split())
+
+
+def is_named(names: str, marks: re.Pattern) -> bool:
+    """Whether one of ``names`` as a whole says it: "site-footer" is a footer, "has-sidebar" no sidebar."""
+    for name in names.lower().split():
+        words = [w for w in re.split("[_-]+", name) if w not in NEUTRAL and w]
+        if words and all(map(marks.fullmatch, words)):
+            return True
+    return False
+
+
 #: An element that ends when another of its group starts.
 SIBLINGS = {t: g for g in (("li",), ("dt", "dd"), ("td", "th"), ("tr",), ("option",)) for t in g}
 #: Elements that hold a text of their own; others are parts of the text around them.
 CONTAINERS = set("article body center div html main td".split())
 #: How much more a path counts in an article or main element if all text of the page is in such elements.
 ARTICLE = 9
+#: How much less a path counts for each form or marked part around it.
+WRAPPED = 4
 #: The weight of the paths around a path in its ratios.
 SMOOTHING = 1 / 8
 DEPTH = 12
@@ -50,6 +69,7 @@ class Block(NamedTuple):
     path: str
     element: int
     article: bool
+    wraps: int
     text: str
 
 
@@ -61,7 +81,7 @@ class PageReader(HTMLParser):
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
-        self.open: list[tuple[str, bool, bool, int]] = []  # tag, dropped, in an article, element
+        self.open: list[tuple[str, int, int, bool, int]] = []  # tag, dropped (2: for good), wrappers around it, in an article, element
         self.blocks: list[Block] = []
         self.parents, self.containers = [0], [0]
         self.text: list[str] = []
@@ -70,8 +90,8 @@ class PageReader(HTMLParser):
         if self.text:
             if text := " ".join("".join(self.text).split()):
                 path = "/".join(t for t, *_ in self.open[-DEPTH:] if t in BLOCKS)
-                _, _, article, element = self.open[-1] if self.open else ("", False, False, 0)
-                self.blocks.append(Block(path, element, article, text))
+                _, _, wraps, article, element = self.open[-1] if self.open else ("", 0, 0, False, 0)
+                self.blocks.append(Block(path, element, article, wraps, text))
             self.text = []
 
     def shut(self, at: int) -> None:
@@ -93,17 +113,23 @@ class PageReader(HTMLParser):
             self.text.append(" ")
         if tag in VOID:
             return
-        dropped, article, parent = self.open[-1][1:] if self.open else (False, False, 0)
+        dropped, wraps, article, parent = self.open[-1][1:] if self.open else (0, 0, False, 0)
         element = len(self.parents)
         self.parents.append(parent)
         self.containers.append(element if tag in CONTAINERS and not article else self.containers[parent])
         named = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        if tag in ("article", "main"):
-            dropped |= bool(COMMENTS.search(named))
-            article = True
-        elif tag not in ("html", "body"):
-            dropped |= tag in DROPPED or tag == "header" and not article or bool(named and MARKS.search(named)) or any(k == "hidden" for k, _ in attrs)
-        self.open.append((tag, dropped, article, element))
+        if tag in SILENT or tag not in ("html", "body") and is_named(named, COMMENTS):
+            dropped = 2
+        elif tag in ("article", "main"):
+            dropped, wraps, article = (0, wraps + 1, True) if dropped == 1 else (dropped, wraps, True)
+        elif tag == "body":
+            dropped = 0
+        elif tag in BESIDE or tag == "header" and not article or any(k == "hidden" for k, _ in attrs):
+            dropped = max(dropped, 1)
+        elif tag in WRAPPERS or tag != "html" and is_named(named, MARKS):
+            # text within a line has no wrapper
+            dropped, wraps = (dropped, wraps + 1) if tag in BLOCKS else (max(dropped, 1), wraps)
+        self.open.append((tag, dropped, wraps, article, element))
 
     def handle_endtag(self, tag: str) -> None:
         for i in range(len(self.open) - 1, -1, -1):
@@ -131,9 +157,9 @@ def read_page(html: str | None) -> PageReader:
 def content_blocks(page: PageReader, threshold: float) -> list[str]:
     """The texts of a page's content blocks, in page order."""
     blocks = page.blocks
-    sums: dict[tuple[str, bool], np.ndarray] = {}
+    sums: dict[tuple[str, bool, int], np.ndarray] = {}
     for b in blocks:
-        key = b.path, b.article
+        key = b.path, b.article, b.wraps
         sums[key] = sums.get(key, 0) + np.array([len(b.text), len(PUNCTUATION.findall(b.text)), 1.0])
     if not sums:
         return []
@@ -143,9 +169,17 @@ def content_blocks(page: PageReader, threshold: float) -> list[str]:
     # a weighted geometric mean, so that a short part beside the article stays short
     chars, marks = (ratios ** (1 - SMOOTHING) * around**SMOOTHING).T
     share = sum(len(b.text) for b in blocks if b.article) / sum(len(b.text) for b in blocks)
-    fused = dict(zip(sums, chars * (1 + marks) * [1 + ARTICLE * share * article for _, article in sums]))
-    least = threshold * max(fused.values())
-    return [b.text for b in below(page, [b for b in blocks if fused[b.path, b.article] >= least])]
+    fused = {}
+    for key, score, sentences in zip(sums, chars * (1 + marks), ratios[:, 1]):
+        _, article, wraps = key
+        # a form or menu alone is no content
+        if not wraps or article or sentences >= 1:
+            fused[key] = score * (1 + ARTICLE * share * article) / WRAPPED ** min(wraps, 99)
+    least = threshold * max(fused.values(), default=0)
+    prose = [b for b in blocks if fused.get((b.path, b.article, b.wraps), -1) >= least]
+    # a marked part counts only where no content is outside it
+    wraps = min((b.wraps for b in prose), default=0)
+    return [b.text for b in below(page, [b for b in prose if b.wraps == wraps]) if b.wraps <= wraps] if prose else []
 
 
 def below(page: PageReader, prose: list[Block]) -> list[Block]:
@@ -172,7 +206,7 @@ def main_text(pages: DataFrame, id_cols: tuple[str, ...] = ("page_id", "url"), h
     A block is prose if the fused ratio of its path is at least ``threshold``
     times the page's greatest; in an ``article`` or ``main`` element a path
     counts more, by the share of the page's text that these hold. Every block in the smallest container of all prose is
-    content, however short. NULL html
+    content, however short, but for menus, forms and the like inside it. NULL html
     is an empty page, whose text is empty. Repeated rows each get a row;
     other columns are ignored. Pages are read where they lie, without a shuffle.
     """

@@ -41,5 +41,16 @@ def test_a_teaser_is_not_the_article(spark):
         assert text_of(spark, html) == f"Title\n{prose}\n{prose}"
 
 
+def test_wrappers_do_not_hide_the_content(spark):
+    prose = "Made-up prose, " * 26 + "it ends. Here."
+    inner = f"<h1>Title</h1><p>{prose}</p><section id='related-work'><p>Others.</p></section><div class='site-footer'>Us</div>"
+    menu, kept = "<nav><a>Home</a></nav><div class='sidebar'><p>Aside, too.</p></div>", f"Title\n{prose}\nOthers."
+    for start, end in (("<div class='has-sidebar'>", "</div>"), ("<div class='page no-sidebar'>", "</div>"), ("<form id='aspnetForm'>", "</form>"), ("<div class='widget'>", "</div>"), ("<nav>", "")):
+        assert text_of(spark, f"<body>{start}{menu}<article>{inner}</article>{end}</body>") == kept, start
+        if start != "<nav>":
+            assert text_of(spark, f"<body>{start}{menu}<div>{inner}</div>{end}</body>") == kept, start
+    assert text_of(spark, "<body><nav><a>Home</a></nav><form><p>Name</p></form></body>") == ""
+
+
 def test_no_pages(spark):
     assert main_text(spark.createDataFrame([], SCHEMA)).count() == 0
