@@ -33,6 +33,12 @@ def test_captures_meet_the_entries_of_their_time(spark):
         assert r.matched == sorted(expected) and r.blocked == bool(expected)
 
 
+def test_only_the_host_is_the_same_in_any_case(spark):
+    captures = [(i, url, DAY0, "", 0) for i, url in enumerate(["http://Example.com/Login", "http://example.com/login", "http://example.com/Login/x"])]
+    got = filter_captures(spark.createDataFrame(captures, CAPTURES), spark.createDataFrame([("one", "EXAMPLE.com/Login", "add", DAY0, "")], ENTRIES)).collect()
+    assert {r.page_id: r.matched for r in got} == {0: ["one:example.com/Login"], 1: [], 2: ["one:example.com/Login"]}
+
+
 def test_no_rows(spark):
     captures, entries = spark.createDataFrame([], CAPTURES), spark.createDataFrame([], ENTRIES)
     assert filter_captures(captures, entries).count() == 0
