@@ -2,19 +2,21 @@
 
 A node of the tree that is to hold several shards is cut in two at a
 weighted median of its widest metadata dimension, the bytes as weights, until
-every leaf is one shard. All nodes of a level are cut by one distributed job:
-each task sums up its rows of a node in a few weighted points per dimension,
-and the points of all tasks together give the median.
+every leaf is one shard. All nodes of a level are cut together: the bytes of a
+node are summed up in bins of each dimension, and the bin that holds the median is
+divided again until its bytes make no difference. What a task gets of a node is
+bounded by the bins, not by the rows.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.llm.support import durable, running_offsets
@@ -22,6 +24,8 @@ from silverline.sources.tables import read_table
 
 #: Bits of a coordinate, and of the tie-break below it.
 COORDINATE, TIE = 20, 32
+#: Bins of a node's dimension, and the part of a shard's bytes that a cut may be off.
+BINS, EVEN = 1024, 1 / 2000
 
 
 def _leaf(codes: np.ndarray, tree: dict[int, tuple[int, int]]) -> np.ndarray:
@@ -39,13 +43,72 @@ def _leaf(codes: np.ndarray, tree: dict[int, tuple[int, int]]) -> np.ndarray:
     return node
 
 
-def _points(values: np.ndarray, weights: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
-    """At most about ``most`` (value, weight) points: each stands for the rows up to its value."""
-    order = np.argsort(values, kind="stable")
-    values, total = values[order], np.cumsum(weights[order])
-    step = np.maximum(total * most // max(int(total[-1]), 1), 0)
-    at = np.flatnonzero(np.append(step[1:] != step[:-1], True)) if len(values) > most else np.arange(len(values))
-    return values[at], np.diff(total[at], prepend=0)
+class Search(NamedTuple):
+    """Where a node's cut is sought: between two codes of a dimension, or of all (-1) at first."""
+
+    dim: int = -1
+    low: int = 0
+    high: int = (1 << COORDINATE + TIE) - 1
+    under: int = -1  # the greatest code below
+    before: int = 0  # the bytes below
+    goal: float = -1.0
+
+
+def _binned(codes: np.ndarray, sizes: np.ndarray, node: np.ndarray, searches: dict[int, Search], bins: int, into: np.ndarray) -> None:
+    """Add rows to ``into``: bytes, least and greatest code by dimension, node and bin."""
+    nodes = np.array(sorted(searches))
+    dims, low, high = np.array([searches[n][:3] for n in nodes.tolist()], np.int64).T
+    at = np.minimum(np.searchsorted(nodes, node), len(nodes) - 1)
+    for dim in range(codes.shape[1]):
+        value = codes[:, dim]
+        use = (nodes[at] == node) & ((dims[at] == dim) | (dims[at] < 0)) & (value >= low[at]) & (value <= high[at])
+        value, i = value[use], at[use]
+        place = i * bins + (value - low[i]) * bins // (high[i] - low[i] + 1)
+        np.add.at(into[0, dim], place, sizes[use])
+        np.minimum.at(into[1, dim], place, value)
+        np.maximum.at(into[2, dim], place, value)
+
+
+def _narrowed(found: pd.DataFrame, search: Search, shards: int) -> tuple[Search, bool]:
+    """The search within the bin that holds the goal; or, once that bin is small, the cut as ``under``, and True."""
+    dim, goal = search.dim, search.goal
+    if dim < 0:
+        width = found.groupby("dim").agg(low=("low", "min"), high=("high", "max"))
+        dim = int((width["high"] // (1 << TIE) - width["low"] // (1 << TIE)).idxmax())
+    own = found[found["dim"] == dim].sort_values("low")
+    so_far = search.before + own["weight"].cumsum().to_numpy()
+    if goal < 0:
+        goal = float(so_far[-1] * (shards // 2) / shards)
+    at = min(int(np.searchsorted(so_far, goal)), len(own) - 1)
+    low, high, weight = (int(own[c].iloc[at]) for c in ("low", "high", "weight"))
+    under, before = (int(own["high"].iloc[at - 1]), int(so_far[at - 1])) if at else (search.under, search.before)
+    if low < high and weight * shards > goal * EVEN:
+        return Search(dim, low, high, under, before, goal), False
+    nearer = under < 0 or abs(so_far[at] - goal) < abs(before - goal)
+    return Search(dim, low, high, high if nearer else under, before, goal), True
+
+
+def _search(rows: DataFrame, coded: Callable, tree: dict, searches: dict[int, Search], level: dict[int, int], dims: int, bins: int) -> list[Row]:
+    """One step of all ``searches``: node, the fields of its next search, and done."""
+    def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        into = np.zeros((3, dims, len(searches) * bins), np.int64)
+        into[1], into[2] = np.iinfo(np.int64).max, -1
+        for batch in batches:
+            if len(batch):
+                codes = coded(batch)
+                _binned(codes, batch["size"].to_numpy(np.int64), _leaf(codes, tree), searches, bins, into)
+        dim, place = np.nonzero(into[2] >= 0)
+        weight, low, high = into[:, dim, place]
+        yield pd.DataFrame({"node": np.array(sorted(searches))[place // bins], "dim": dim, "bin": place % bins, "weight": weight, "low": low, "high": high})
+
+    def narrowed(found: pd.DataFrame) -> pd.DataFrame:
+        node = int(found["node"].iloc[0])
+        search, done = _narrowed(found, searches[node], level[node])
+        return pd.DataFrame([(node, *search, done)], columns=["node", *Search._fields, "done"])
+
+    sums = rows.select("size", "at", "tie").mapInPandas(summed, "node long, dim int, bin int, weight long, low long, high long")
+    sums = sums.groupBy("node", "dim", "bin").agg(F.sum("weight").alias("weight"), F.min("low").alias("low"), F.max("high").alias("high"))
+    return sums.groupBy("node").applyInPandas(narrowed, "node long, dim int, low long, high long, under long, before long, goal double, done boolean").collect()
 
 
 def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | None = None, id_col: str = "doc_id", text_col: str = "text",
@@ -58,8 +121,8 @@ def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | No
     a scale from 0 to 1 over the whole corpus. Rows that are equal in a
     dimension, and may be most of a node, are told apart by text and row
     number, so copies mostly lie together and no cut is uneven. Slots count
-    the rows of a shard from 0. ``points`` bounds what a task sends per
-    level and dimension; the driver holds the tree, two numbers per shard.
+    the rows of a shard from 0. ``points`` bounds the bins of
+    a level and dimension, of which a node has 16 at least; the driver holds the tree, two numbers per shard.
     """
     def place(name: str) -> Column:
         c = F.col(name)
@@ -88,39 +151,19 @@ def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | No
         level = {node: n for node, (_, n) in wanted.items() if n > 1 and node not in tree}
         if not level:
             break
-        most = max(16, points // len(level))
-
-        def summed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            for batch in batches:
-                codes, sizes = coded(batch), batch["size"].to_numpy(np.int64)
-                node = _leaf(codes, tree)
-                order = np.argsort(node, kind="stable")
-                for part in np.split(order, np.flatnonzero(np.diff(node[order])) + 1):
-                    if len(part) and int(node[part[0]]) in level:
-                        for dim in range(codes.shape[1]):
-                            values, weights = _points(codes[part, dim], sizes[part], most)
-                            low_ = np.full(len(values), codes[part, dim].min())
-                            yield pd.DataFrame({"node": node[part[0]], "dim": dim, "value": values, "weight": weights, "low": low_})
-
-        def cut(points_: pd.DataFrame) -> pd.DataFrame:
-            node = int(points_["node"].iloc[0])
-            width = points_.groupby("dim").agg(low=("low", "min"), high=("value", "max"))
-            dim = int((width["high"] // (1 << TIE) - width["low"] // (1 << TIE)).idxmax())
-            own = points_[points_["dim"] == dim].sort_values("value")
-            so_far = own["weight"].cumsum().to_numpy()
-            goal = so_far[-1] * (level[node] // 2) / level[node]
-            at = int(np.abs(so_far - goal).argmin())
-            return pd.DataFrame({"node": [node], "dim": [dim], "cut": [own["value"].iloc[at]]})
-
-        found = rows.select("size", "at", "tie").mapInPandas(summed, "node long, dim int, value long, weight long, low long")
-        cuts = found.groupBy("node").applyInPandas(cut, "node long, dim int, cut long").collect()
+        bins = max(16, min(BINS, points // len(level)))
+        searches, cuts = dict.fromkeys(level, Search()), {}
+        while searches:
+            found = {r.node: (Search(*r[1:7]), r.done) for r in _search(rows, coded, tree, searches, level, len(dimensions), bins)}
+            cuts |= {node: search for node, (search, done) in found.items() if done}
+            searches = {node: search for node, (search, done) in found.items() if not done}
         if not cuts:
             break
-        for r in cuts:
-            first, n = wanted[r.node]
-            tree[r.node] = (r.dim, r.cut)
-            wanted[2 * r.node], wanted[2 * r.node + 1] = (first, n // 2), (first + n // 2, n - n // 2)
-        for node in set(level) - {r.node for r in cuts}:  # no row reached it
+        for node, search in cuts.items():
+            first, n = wanted[node]
+            tree[node] = (search.dim, search.under)
+            wanted[2 * node], wanted[2 * node + 1] = (first, n // 2), (first + n // 2, n - n // 2)
+        for node in set(level) - set(cuts):  # no row reached it
             wanted[node] = (wanted[node][0], 1)
 
     def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

@@ -42,3 +42,17 @@ def test_no_rows_and_more_shards_than_rows(spark):
     assert kd_shards(spark.createDataFrame([], SCHEMA), shards=3).count() == 0
     few = kd_shards(spark.createDataFrame([(i, "a", "s", "l", 1, "", 0) for i in range(3)], SCHEMA), shards=9).collect()
     assert len(few) == 3 and all(0 <= r.shard < 9 for r in few)
+
+
+def test_no_task_gets_a_row_per_document(spark, monkeypatch):
+    docs, most = corpus(spark), []
+    grouped = type(docs.groupBy("doc_id"))
+    apply = grouped.applyInPandas
+
+    def counted(self, *args):
+        most.append(self._df.groupBy("node").count().agg({"count": "max"}).first()[0])
+        return apply(self, *args)
+
+    monkeypatch.setattr(grouped, "applyInPandas", counted)
+    kd_shards(docs, shards=2)
+    assert most and max(most) <= 3 * 1024
