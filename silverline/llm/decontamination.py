@@ -145,14 +145,17 @@ class Phrases:
         return pd.DataFrame({"n_words": sizes, "spans": spans, "items": [sorted(x) for x in items]})
 
 
-def benchmark_phrases(items: list[tuple[str, str | None]], window: int) -> Phrases:
-    """All windows of ``window`` words of the items; an item with fewer words, but some, is one window."""
+def benchmark_phrases(items: list[tuple[str | None, str | None]], window: int) -> Phrases:
+    """All windows of ``window`` words of the items; an item with fewer words, but some, is one window.
+
+    The windows of an item without identifier are there, too, but name no item.
+    """
     numbers: dict[bytes, int] = {}
     found: dict[tuple[int, ...], set[str]] = {}
     for item, text in items:
         words = [numbers.setdefault(w, len(numbers) + 1) for w in words_of(text)]
         for i in range(max(1, len(words) - window + 1) if words else 0):
-            found.setdefault(tuple(words[i : i + window]), set()).add(item)
+            found.setdefault(tuple(words[i : i + window]), set()).update(() if item is None else (item,))
     rows = np.zeros((len(found), window), np.int64)
     for i, words in enumerate(found):
         rows[i, : len(words)] = words
@@ -184,8 +187,9 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     """``docs`` with a column ``out``: n_words, spans to remove (in words, merged) and items of every row.
 
     An item occurs where ``window`` of its words in a row do, or all of them if
-    it has fewer. NULL text has no words; NULL items have no window; repeated
-    items count once by their identifier. The benchmark is searched in
+    it has fewer. NULL text has no words. An item without
+    identifier gives spans, but is not among the items; repeated items count
+    once by their identifier. The benchmark is searched in
     blocks of ``block_items`` items, each a pass over the documents, so what
     is sent to the tasks is bounded. ``out`` replaces a column of its name.
     """
@@ -194,7 +198,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, text_col: str = "t
     docs = docs.withColumn(out, F.lit(None))
     columns = []
     for block in range(max(1, blocks)):
-        items = [(str(r[0]), r[1]) for r in benchmark.where(number == block).select(F.col(item_col), F.col(item_text_col)).collect() if r[0] is not None]
+        items = [(None if r[0] is None else str(r[0]), r[1]) for r in benchmark.where(number == block).select(F.col(item_col), F.col(item_text_col)).collect()]
         columns.append(contamination_column(docs.sparkSession, benchmark_phrases(items, window))(text_col))
     if len(columns) == 1:
         return docs.withColumn(out, columns[0])

@@ -22,7 +22,7 @@ def expected(text, items, window):
             for at in range(len(doc) - len(part) + 1):
                 if doc[at : at + len(part)] == part:
                     hit.update(range(at, at + len(part)))
-                    found.add(str(item))
+                    found.update([str(item)] if item is not None else [])
     return len(doc), hit, sorted(found)
 
 
@@ -46,7 +46,6 @@ def test_hits_equal_a_plain_search(spark):
     docs += [(100, None, None), (101, "", ""), (102, "zz " * 60_000 + items[0][1], ""), (5, docs[5][1], "x"), (103, items[1][1] * 50, "")]
     frame = spark.createDataFrame(docs, "doc_id long, text string, contamination string").repartition(3)
     bench = spark.createDataFrame(items, "item_id long, text string")
-    items = [x for x in items if x[0] is not None]
     texts = {i: t for i, t, _ in docs}
     for block_items in (1000, 15):
         got = find_contamination(frame, bench, window=5, block_items=block_items).withColumn("bad", is_contaminated()).collect()
