@@ -28,10 +28,22 @@ from silverline.operators.conform import conform_to_schema
 ROWS_PER_CLUSTERED_FILE = 1_000_000
 
 
+# Hidden folder of a target that ordered loads publish batches to; each batch is a folder of its own beside it.
+LOADS = "_loads"
+
+
 class TargetIsInputError(RuntimeError):
     """Raised when a job would overwrite a table it also reads."""
 
 
+def read_target(spark: SparkSession, path: str, table_format: str = "parquet") -> DataFrame:
+    """Read the table at ``path``, with the folders of all batches that ordered loads have published in it."""
+    reader = spark.read.format(table_format)
+    if LOADS in paths.list_names(spark, path):
+        reader = reader.option("recursiveFileLookup", "true")
+    return reader.load(path)
+
+
 def open_or_create(spark: SparkSession, path: str, schema: StructType, table_format: str = "parquet") -> DataFrame:
     """Read the table at ``path``; create it empty with ``schema`` when nothing is stored there.
 
@@ -40,7 +52,7 @@ def open_or_create(spark: SparkSession, path: str, schema: StructType, table_for
     """
     if not paths.has_data_files(spark, path):
         spark.createDataFrame([], schema).write.format(table_format).mode("append").save(path)
-    return spark.read.format(table_format).load(path)
+    return read_target(spark, path, table_format)
 
 
 def new_key_rows(batch: DataFrame, target: DataFrame, keys: Sequence[str]) -> DataFrame:

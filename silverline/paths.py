@@ -81,7 +81,7 @@ def write_marker(spark: SparkSession, path: str, text: str) -> None:
 
 
 def move(spark: SparkSession, source: str, destination: str) -> None:
-    """Move a file within its file system; a file that has already moved is left as it is."""
+    """Move a file or folder within its file system; one that has already moved is left as it is."""
     fs, src = _fs(spark, source)
     _, dst = _fs(spark, destination)
     if fs.exists(src):

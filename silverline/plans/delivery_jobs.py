@@ -117,7 +117,7 @@ def csv_deliveries_to_transactions(
     )
     for failed in report.failed:
         log.warning("run %s %s; nothing was written for it", failed.batch, failed.status)
-    return spark.read.parquet(target)
+    return merge.read_target(spark, target)
 
 
 def legacy_feed_to_transactions(
@@ -144,7 +144,7 @@ def legacy_feed_to_transactions(
     )
     for failed in report.failed:
         log.warning("legacy export %s; the target is unchanged", failed.status)
-    return spark.read.parquet(target)
+    return merge.read_target(spark, target)
 
 
 def contracts_to_silver(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -152,7 +152,7 @@ def contracts_to_silver(spark: SparkSession, tables_dir: str, target_dir: str |
     batch = delivered_contracts(tables.landing_lines(spark, tables_dir)).where(F.col("CONTRACT_ID").isNotNull())
     target = target_dir or paths.fresh_dir(spark, "silver-contracts")
     merge.merge_insert_only(spark, batch, target, CONTRACT_KEYS, CONTRACTS_SCHEMA)
-    return spark.read.parquet(target)
+    return merge.read_target(spark, target)
 
 
 def layered_load(
@@ -181,7 +181,7 @@ def layered_load(
     target = _working_copy(spark, tables_dir, f"{root}/silver/transactions", "layered-target")
     batch = build_transactions(bronze_claims, bronze_contracts, load_time, hot_contracts(spark, bronze_claims))
     merge.merge_insert_only(spark, batch, target, TRANSACTION_KEYS, TRANSACTIONS_SCHEMA)
-    return spark.read.parquet(target)
+    return merge.read_target(spark, target)
 
 
 def all_claims_union(spark: SparkSession, tables_dir: str) -> DataFrame:

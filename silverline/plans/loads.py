@@ -1,4 +1,4 @@
-"""Ordered, insert-only loads of batches (deliveries or files) into a target.
+"""Ordered loads of batches (deliveries or files) into a target.
 
 An ordered load must behave as if each batch were merged on its own, in
 order: a row is inserted when no target row, as it stood before that
@@ -12,15 +12,20 @@ batches together:
 Rows with a NULL key part never match and are always inserted. One
 distributed job makes the decisions and writes the rows, already in the
 target's schema and format, to a hidden staging folder of the target, one
-subfolder per batch. Publishing a batch then only moves its files into the
-table and writes its commit marker: no row is read or written again, and
-no Spark job runs per batch.
+subfolder per batch. Publishing a batch then renames its folder into the
+table and writes its commit marker: no row is read or written again, and no
+Spark job runs per batch.
 
-A batch stopped before it is published leaves no rows visible, and the
-restarted load decides it anew. The list of a batch's files is stored
-before the first one moves, so a load stopped between two files is finished
-by the next one (``finish_publishing``), which neither loses nor repeats
-rows.
+The rename shows all rows of a batch at once. A batch stopped before it
+leaves no rows visible, and the restarted load decides it anew. The intended
+rename is stored first, so a load stopped between the rename and the commit
+marker is finished by the next one (``finish_publishing``), which neither
+loses nor repeats rows. Where a file system renames folders file by file, as
+object stores do, a reader may see part of a batch meanwhile.
+
+Batch folders are numbered in the order they were published. A replacing load
+(``replacing_load``) uses that: it inserts every row, and ``latest_rows`` reads
+each digest's rows from the newest batch that has it.
 
 A batch that pairs a claim whose number token is unusable fails. With
 ``on_failure="stop"`` it and all later batches are not loaded and earlier
@@ -33,7 +38,7 @@ from __future__ import annotations
 
 import json
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 from typing import Any
@@ -47,7 +52,7 @@ from silverline import paths
 from silverline.functions.columns import day_start_utc
 from silverline.functions.md4 import md4_hex
 from silverline.operators.conform import conform_to_schema
-from silverline.operators.merge import new_key_rows, open_or_create
+from silverline.operators.merge import LOADS, new_key_rows, open_or_create, read_target
 from silverline.operators.transactions import (
     NUMBER,
     hot_contracts,
@@ -56,16 +61,18 @@ from silverline.operators.transactions import (
 )
 from silverline.schemas import TRANSACTION_KEYS, TRANSACTIONS_SCHEMA
 
-COMMITS = "_loads"
+COMMITS = LOADS
 STAGED = "_staged"
 PUBLISHING = "_publishing"
+WITHDRAWN = "_withdrawn"
+PUBLISHED = "batch-"
 BATCH_NO = "BATCH_NO"
 BAD = "BAD"
 
 # Largest number of rows in one published file.
 ROWS_PER_FILE = 1_000_000
 
-# Table formats whose tables are plain folders of files, so that moving a file in adds its rows.
+# Table formats whose tables are plain folders of files, so that moving files in adds their rows.
 FILE_FORMATS = ("parquet", "orc")
 
 
@@ -145,18 +152,20 @@ def stage_decisions(
     ``paired`` holds keyed claim-contract pairs of the pending batches only,
     numbered in load order by ``BATCH_NO``. The result has the target's
     columns, ``BATCH_NO`` and ``BAD``; the digest is only computed for
-    inserted rows.
+    inserted rows. Without ``keys`` every row is inserted.
     """
-    fresh = new_key_rows(paired, target, keys)
-    any_null = None
-    for k in keys:
-        c = F.col(k).isNull()
-        any_null = c if any_null is None else any_null | c
-    # The anti join leaves its output partitioned and sorted by the key, so the
-    # earliest batch per key is a window over that same layout: no further
-    # shuffle, and the batch rows are computed once.
-    first = F.min(BATCH_NO).over(Window.partitionBy(*keys))
-    decided = fresh.withColumn("_FIRST", first).where(any_null | (F.col(BATCH_NO) == F.col("_FIRST")))
+    decided = paired
+    if keys:
+        any_null = None
+        for k in keys:
+            c = F.col(k).isNull()
+            any_null = c if any_null is None else any_null | c
+        # The anti join leaves its output partitioned and sorted by the key, so the
+        # earliest batch per key is a window over that same layout: no further
+        # shuffle, and the batch rows are computed once.
+        first = F.min(BATCH_NO).over(Window.partitionBy(*keys))
+        decided = new_key_rows(paired, target, keys).withColumn("_FIRST", first)
+        decided = decided.where(any_null | (F.col(BATCH_NO) == F.col("_FIRST")))
     bad = F.col(NUMBER).isNull()
     out = (
         decided.withColumn(BAD, bad)
@@ -189,6 +198,7 @@ def load_batches(
     batches: Sequence[Any] | None = None,
     commit_note: dict | None = None,
     table_format: str = "parquet",
+    beside: Callable[[DataFrame, DataFrame], Mapping[int, tuple[str, str]]] | None = None,
 ) -> LoadReport:
     """Merge the batches of ``paired`` (keyed claim-contract pairs) into the target in order.
 
@@ -199,7 +209,10 @@ def load_batches(
     batch when some may pair no rows at all (they are reported ``empty``).
     ``commit_note`` is stored in each commit marker (for example the stream
     micro-batch that committed the batch). ``table_format`` is the target's
-    format, one of ``FILE_FORMATS``.
+    format, one of ``FILE_FORMATS``. ``beside`` keeps another table in step: it
+    gets the staged rows (with their ``BATCH_NO``) and the target before any
+    is published, and returns by batch number a folder to publish with the
+    batch and the place it goes to.
     """
     if on_failure not in ("stop", "skip"):
         raise ValueError("on_failure must be 'stop' or 'skip'")
@@ -250,15 +263,11 @@ def load_batches(
             .option("maxRecordsPerFile", ROWS_PER_FILE)
             .save(staged_path)
         )
-        counts = {
-            (r[BATCH_NO], r[BAD]): int(r["count"])
-            for r in spark.read.schema(decisions.schema)
-            .format(table_format)
-            .load(staged_path)
-            .groupBy(BATCH_NO, BAD)
-            .count()
-            .collect()
-        }
+        staged = spark.read.schema(decisions.schema).format(table_format).load(staged_path)
+        counts = {(r[BATCH_NO], r[BAD]): int(r["count"]) for r in staged.groupBy(BATCH_NO, BAD).count().collect()}
+        companions = beside(staged.where(~F.col(BAD)).drop(BAD), target) if beside is not None else {}
+        published = [n for n in paths.list_names(spark, target_path) if n.startswith(PUBLISHED)]
+        place = max((int(n.split("-")[1]) for n in published), default=0)
         for v in pending:
             status = refused.get(v) or ("failed" if counts.get((number[v], True)) else None)
             if status:
@@ -271,12 +280,20 @@ def load_batches(
             if before_publish is not None:
                 before_publish(v)
             half_published = True
-            folder = f"{staged_path}/{BATCH_NO}={number[v]}/{BAD}=false"
-            _publish(spark, target_path, run, v, folder, inserts, commit_note)
+            record = {"batch": v.isoformat() if isinstance(v, date) else str(v), "rows_inserted": inserts}
+            moves = []
+            if inserts:
+                place += 1
+                record["folder"] = f"{PUBLISHED}{place:06d}-{uuid.uuid4().hex[:12]}"
+                staged_batch = f"{staged_path}/{BATCH_NO}={number[v]}/{BAD}=false"
+                moves = [(staged_batch, f"{target_path.rstrip('/')}/{record['folder']}")]
+            if number[v] in companions:
+                moves.append(companions[number[v]])
+            _publish(spark, target_path, run, v, moves, record | (commit_note or {}))
             half_published = False
             report.batches.append(BatchResult(v, inserts, "loaded" if inserts else "nothing_new"))
     finally:
-        # Files of a batch stopped halfway stay for the next load to finish. Everything
+        # The folder of a batch stopped halfway stays for the next load to finish. Everything
         # else in the folder was made by this call and is either moved or not needed.
         if not half_published:
             paths.remove_own(spark, staged_path)
@@ -284,22 +301,15 @@ def load_batches(
 
 
 def _publish(
-    spark: SparkSession, target_path: str, run: str, value: Any, folder: str, inserts: int, note: dict | None
+    spark: SparkSession, target_path: str, run: str, value: Any, moves: Sequence[tuple[str, str]], record: dict
 ) -> None:
-    """Move a batch's staged files into the target and commit the batch.
+    """Move a batch's staged folder into the target and commit the batch.
 
     The plan is stored first; from then on the batch is decided, and
     ``finish_publishing`` completes it after a stop.
     """
-    record = {
-        "batch": value.isoformat() if isinstance(value, date) else str(value),
-        "rows_inserted": inserts,
-        "committed_at": datetime.now(timezone.utc).isoformat(),
-    }
-    record.update(note or {})
-    files = [n for n in paths.list_names(spark, folder) if not n.startswith(("_", "."))] if inserts else []
-    plan = {"folder": folder, "prefix": uuid.uuid4().hex[:12], "files": files, "record": record}
-    if files:
+    plan = {"moves": moves, "record": record | {"committed_at": datetime.now(timezone.utc).isoformat()}}
+    if moves:
         paths.write_marker(
             spark, f"{target_path}/{COMMITS}/{run}/{PUBLISHING}/{_marker_name(value)}", json.dumps(plan)
         )
@@ -307,15 +317,15 @@ def _publish(
 
 
 def _finish_plan(spark: SparkSession, target_path: str, run: str, marker: str, plan: dict) -> None:
-    for name in plan["files"]:
-        paths.move(spark, f"{plan['folder']}/{name}", f"{target_path}/{plan['prefix']}-{name}")
+    for folder, destination in plan["moves"]:
+        paths.move(spark, folder, destination)
     paths.write_marker(spark, f"{target_path}/{COMMITS}/{run}/{marker}", json.dumps(plan["record"]))
 
 
 def finish_publishing(spark: SparkSession, target_path: str) -> None:
-    """Complete every batch whose load stopped while its files were moving into the target."""
+    """Complete every batch whose load stopped between its rename into the target and its commit."""
     for run in paths.list_names(spark, f"{target_path}/{COMMITS}"):
-        if run == STAGED:
+        if run in (STAGED, WITHDRAWN):
             continue
         plans = f"{target_path}/{COMMITS}/{run}/{PUBLISHING}"
         done = committed_batches(spark, target_path, run)
@@ -343,6 +353,7 @@ def incremental_load(
     before_publish: Callable[[Any], None] | None = None,
     table_format: str = "parquet",
     balance_hot_contracts: bool = True,
+    beside: Callable[[DataFrame, DataFrame], Mapping[int, tuple[str, str]]] | None = None,
 ) -> LoadReport:
     """Load the claims deliveries in DELIVERY_DATE order into the transactions target, insert-only.
 
@@ -366,6 +377,80 @@ def incremental_load(
         keys=keys,
         before_publish=before_publish,
         table_format=table_format,
+        beside=beside,
+    )
+
+
+def replacing_load(
+    spark: SparkSession, claims: DataFrame, contracts: DataFrame, target_path: str, **options
+) -> LoadReport:
+    """Load the claims deliveries in order so that a re-delivered claim replaces its earlier transactions.
+
+    Every row is inserted and no stored file is read or changed: a delivery
+    costs what it holds, however large the target is. Read the result with
+    ``latest_rows``. ``options`` are those of ``incremental_load``.
+    """
+    return incremental_load(spark, claims, contracts, target_path, keys=(), **options)
+
+
+def latest_rows(
+    spark: SparkSession, target_path: str, id_col: str = "NSE_ID", table_format: str = "parquet"
+) -> DataFrame:
+    """The rows of a replacing load's target: of each ``id_col``, those of the newest batch that has it.
+
+    Rows that were there before the first batch count as the oldest; rows
+    without ``id_col`` are never replaced. To drop replaced rows for good, start a new
+    target from this (``seed_target``).
+    """
+    number = F.regexp_extract("_metadata.file_path", rf"/{PUBLISHED}(\d+)-\w+/[^/]*$", 1)
+    rows = read_target(spark, target_path, table_format).withColumn("_PLACE", F.when(number != "", number.cast("int")).otherwise(0))
+    # only identifiers found in several batches are joined, and each task first sums up its own rows
+    seen = rows.groupBy(id_col).agg(F.min("_PLACE").alias("_OLDEST"), F.max("_PLACE").alias("_NEWEST"))
+    replaced = seen.where("_OLDEST < _NEWEST").select(F.col(id_col).alias("_ID"), "_NEWEST")
+    old = (F.col(id_col) == F.col("_ID")) & (F.col("_PLACE") < F.col("_NEWEST"))
+    return rows.join(replaced, old, "left_anti").drop("_PLACE")
+
+
+def withdraw_delivery(
+    spark: SparkSession,
+    claims: DataFrame,
+    contracts: DataFrame,
+    target_path: str,
+    delivery: date,
+    run: str = "load",
+    table_format: str = "parquet",
+) -> LoadReport:
+    """Take a loaded delivery out of an insert-only target, as if it had never been loaded.
+
+    Its folder is moved out of the table in one step and stays among the
+    target's load records. Then the later deliveries that ``run`` has loaded
+    are merged again: only rows come in whose key the withdrawn delivery had
+    held, each with its own delivery's SYSTEM_TIMESTAMP. A stopped withdrawal
+    is completed by calling it again. Withdrawing a delivery twice, or one
+    that was never loaded, changes nothing.
+    """
+    finish_publishing(spark, target_path)
+    root, again = target_path.rstrip("/"), f"{run}-without-"
+    loaded = [date.fromisoformat(v) for v in committed_values(spark, target_path, run)]
+    if delivery not in loaded:
+        return LoadReport(target_path, run)
+    aside = f"{root}/{COMMITS}/{WITHDRAWN}"
+    if not paths.exists(spark, f"{aside}/{_marker_name(delivery)}"):
+        paths.write_marker(spark, f"{aside}/{_marker_name(delivery)}", "{}")
+    for name in paths.list_names(spark, f"{root}/{COMMITS}"):
+        # after earlier withdrawals, rows of this delivery may have come in later
+        record = commit_record(spark, target_path, name, delivery) if name == run or name.startswith(again) else None
+        if record and record.get("folder") and paths.exists(spark, f"{root}/{record['folder']}"):
+            paths.move(spark, f"{root}/{record['folder']}", f"{aside}/{record['folder']}")
+    withdrawn = paths.list_names(spark, aside)
+    later = [d for d in loaded if d > delivery and _marker_name(d) not in withdrawn]
+    return incremental_load(
+        spark,
+        claims.where(F.col("DELIVERY_DATE").isin(later)),
+        contracts,
+        target_path,
+        run=again + delivery.isoformat(),
+        table_format=table_format,
     )
 
 

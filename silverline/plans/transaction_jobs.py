@@ -72,7 +72,7 @@ def merge_batch_into_silver(
     """Merge all claims, as one batch, insert-only into a copy of silver_transactions; the merged rows."""
     target = _working_copy(spark, tables_dir, target_dir, "merge-target")
     merge.merge_insert_only(spark, _batch(spark, tables_dir, load_time), target, TRANSACTION_KEYS, TRANSACTIONS_SCHEMA)
-    return spark.read.parquet(target)
+    return merge.read_target(spark, target)
 
 
 def new_keys_of_batch(spark: SparkSession, tables_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
@@ -105,7 +105,7 @@ def write_transactions_clustered(
     paired = keyed_pairs(pair_claims_with_contracts(claims, tables.contracts(spark, tables_dir), hot=hot))
     rows = finish_transactions(merge.clustered(paired, TRANSACTION_KEYS), load_time)
     merge.append_counted(rows, target, "write_clustered", merge.ROWS_PER_CLUSTERED_FILE)
-    return spark.read.parquet(target)
+    return merge.read_target(spark, target)
 
 
 def append_batch_to_silver(
@@ -114,7 +114,7 @@ def append_batch_to_silver(
     """Append all transactions, without a key check, to a copy of silver_transactions."""
     target = _working_copy(spark, tables_dir, target_dir, "append-target")
     merge.write_append(spark, _batch(spark, tables_dir, load_time), target, TRANSACTIONS_SCHEMA)
-    return spark.read.parquet(target)
+    return merge.read_target(spark, target)
 
 
 def overwrite_silver_with_batch(
@@ -123,7 +123,7 @@ def overwrite_silver_with_batch(
     """Replace the rows of a copy of silver_transactions with all transactions."""
     target = _working_copy(spark, tables_dir, target_dir, "overwrite-target")
     merge.write_overwrite(spark, _batch(spark, tables_dir, load_time), target, TRANSACTIONS_SCHEMA)
-    return spark.read.parquet(target)
+    return merge.read_target(spark, target)
 
 
 def digest_new_rows_only(spark: SparkSession, tables_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:
@@ -167,7 +167,7 @@ def load_deliveries_into_silver(
     """Load every claims delivery in order, insert-only, into a copy of silver_transactions."""
     target = _working_copy(spark, tables_dir, target_dir, "incremental-target")
     load_deliveries(spark, tables.claims(spark, tables_dir), tables.contracts(spark, tables_dir), target)
-    return spark.read.parquet(target)
+    return merge.read_target(spark, target)
 
 
 def move_target_to_orc(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -177,7 +177,7 @@ def move_target_to_orc(spark: SparkSession, tables_dir: str, target_dir: str | N
     seed_target(spark, spark.read.parquet(parquet), target, "orc")
     claims, contracts = tables.claims(spark, tables_dir), tables.contracts(spark, tables_dir)
     load_deliveries(spark, claims, contracts, target, table_format="orc")
-    return spark.read.orc(target)
+    return merge.read_target(spark, target, "orc")
 
 
 def replay_loaded_deliveries(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
@@ -186,7 +186,7 @@ def replay_loaded_deliveries(spark: SparkSession, tables_dir: str, target_dir: s
     claims, contracts = tables.claims(spark, tables_dir), tables.contracts(spark, tables_dir)
     load_deliveries(spark, claims, contracts, target, run="load")
     load_deliveries(spark, claims, contracts, target, run="replay", timestamp_offset_days=2)
-    return spark.read.parquet(target)
+    return merge.read_target(spark, target)
 
 
 class _Interrupted(RuntimeError):
@@ -210,7 +210,7 @@ def resume_interrupted_load(
     except _Interrupted:
         pass
     load_deliveries(spark, claims, contracts, target)
-    return spark.read.parquet(target)
+    return merge.read_target(spark, target)
 
 
 def keys_new_vs_loaded(spark: SparkSession, tables_dir: str, load_time: datetime = LOAD_TIME) -> DataFrame:

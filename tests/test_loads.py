@@ -7,7 +7,17 @@ from pyspark.sql import functions as F
 
 from silverline.functions.columns import day_start_utc
 from silverline.operators.transactions import claims_to_transactions, keyed_pairs, pair_claims_with_contracts
-from silverline.plans.loads import committed_values, failed_batches, incremental_load, load_batches, seed_target
+from silverline.operators.merge import read_target
+from silverline.plans.loads import (
+    committed_values,
+    failed_batches,
+    incremental_load,
+    latest_rows,
+    load_batches,
+    replacing_load,
+    seed_target,
+    withdraw_delivery,
+)
 from silverline.schemas import CLAIMS_SCHEMA, CONTRACTS_SCHEMA, TRANSACTION_KEYS, TRANSACTIONS_SCHEMA
 
 D = [dt.date(2021, 1, 31), dt.date(2021, 2, 28), dt.date(2021, 3, 31), dt.date(2021, 4, 30)]
@@ -74,7 +84,7 @@ def fresh_target(spark, scratch):
 
 
 def rows(spark, path):
-    return Counter(tuple(r) for r in spark.read.parquet(path).collect())
+    return Counter(tuple(r) for r in read_target(spark, path).collect())
 
 
 def test_delivery_by_delivery_equals_brute_force(spark, scratch):
@@ -122,7 +132,8 @@ def test_restart_after_a_crash_between_write_and_commit(spark, scratch):
     assert rows(spark, path) == brute_force(spark, claims, contracts, START)
 
 
-def test_restart_after_a_stop_between_two_files_of_a_delivery(spark, scratch, monkeypatch):
+@pytest.mark.parametrize("after_the_move", [False, True])
+def test_a_stop_while_publishing_shows_all_or_none_of_a_deliverys_files(spark, scratch, monkeypatch, after_the_move):
     from silverline import paths
     from silverline.plans import loads
 
@@ -131,17 +142,21 @@ def test_restart_after_a_stop_between_two_files_of_a_delivery(spark, scratch, mo
     monkeypatch.setattr(loads, "ROWS_PER_FILE", 1)
     move, moved = paths.move, []
 
-    def stop_at_second_file(session, source, destination):
-        if len(moved) == 1:
-            raise RuntimeError("simulated crash")
+    def stop_at_second_move(session, source, destination):
         moved.append(source)
-        move(session, source, destination)
+        if len(moved) < 2 or after_the_move:
+            move(session, source, destination)
+        if len(moved) == 2:
+            raise RuntimeError("simulated crash")
 
     with monkeypatch.context() as m:
-        m.setattr(paths, "move", stop_at_second_file)
+        m.setattr(paths, "move", stop_at_second_move)
         with pytest.raises(RuntimeError):
             incremental_load(spark, claims, contracts, path)
-    assert committed_values(spark, path, "load") == []
+    assert len(paths.list_names(spark, f"{path}/{paths.list_names(spark, path)[1]}")) > 1
+    visible = claims.where(F.col("DELIVERY_DATE") <= D[int(after_the_move)])
+    assert rows(spark, path) == brute_force(spark, visible, contracts, START)
+    assert committed_values(spark, path, "load") == [D[0].isoformat()]
     incremental_load(spark, claims, contracts, path)
     assert rows(spark, path) == brute_force(spark, claims, contracts, START)
 
@@ -152,11 +167,63 @@ def test_a_delivery_with_nothing_new_writes_no_file(spark, scratch):
     claims, contracts = frames(spark)
     path = fresh_target(spark, scratch)
     incremental_load(spark, claims, contracts, path)
-    files = sorted(Path(path).glob("*.parquet"))
+    files = sorted(Path(path).rglob("*.parquet"))
     one = claims.where(F.col("DELIVERY_DATE") == D[0])
     report = incremental_load(spark, one, contracts, path, run="again")
     assert [b.status for b in report.batches] == ["nothing_new"]
-    assert sorted(Path(path).glob("*.parquet")) == files
+    assert sorted(Path(path).rglob("*.parquet")) == files
+
+
+def replaced(spark, claims, contracts, start):
+    """Each delivery's rows put in place of all rows with their digests, one delivery after the other."""
+    target = Counter(tuple(r) for r in start)
+    for d in sorted({r.DELIVERY_DATE for r in claims.collect()}):
+        ts = dt.datetime.combine(d + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+        batch = claims_to_transactions(claims.where(F.col("DELIVERY_DATE") == d), contracts, ts).collect()
+        digests = {r.NSE_ID for r in batch}
+        target = Counter({r: n for r, n in target.items() if r[-1] not in digests}) + Counter(map(tuple, batch))
+    return target
+
+
+def test_a_redelivered_claim_replaces_its_earlier_rows(spark, scratch):
+    # CL_2 moves to another contract, CL_3 comes back without one, CL_4 is corrected
+    extra = [claim("CL_2", 3, D[2], amount="8.00"), claim("CL_3", 99, D[3]), claim("CL_4", 3, D[3], amount="3.00")]
+    claims, contracts = frames(spark, extra)
+    path = fresh_target(spark, scratch)
+    seeds = spark.read.parquet(path).inputFiles()
+    replacing_load(spark, claims, contracts, path, max_deliveries=2)
+    early = claims.where(F.col("DELIVERY_DATE") <= D[1])
+    assert Counter(map(tuple, latest_rows(spark, path).collect())) == replaced(spark, early, contracts, START)
+    replacing_load(spark, claims, contracts, path)
+    expected = replaced(spark, claims, contracts, START)
+    assert Counter(map(tuple, latest_rows(spark, path).collect())) == expected
+    files = set(read_target(spark, path).inputFiles())
+    replacing_load(spark, claims.where(F.col("DELIVERY_DATE") == D[3]), contracts, path, run="again")
+    assert Counter(map(tuple, latest_rows(spark, path).collect())) == expected
+    assert set(seeds) <= files < set(read_target(spark, path).inputFiles())
+
+
+def test_a_failing_delivery_replaces_nothing(spark, scratch):
+    claims, contracts = frames(spark, extra=[claim("CL_x", 2, D[2])])
+    path = fresh_target(spark, scratch)
+    replacing_load(spark, claims, contracts, path)
+    good = claims.where(F.col("DELIVERY_DATE") < D[2])
+    assert Counter(map(tuple, latest_rows(spark, path).collect())) == replaced(spark, good, contracts, START)
+
+
+def test_withdrawn_deliveries_are_as_if_never_loaded(spark, scratch):
+    claims, contracts = frames(spark)
+    path = fresh_target(spark, scratch)
+    incremental_load(spark, claims, contracts, path)
+    before = rows(spark, path)
+    withdraw_delivery(spark, claims, contracts, path, dt.date(2019, 1, 1))
+    assert rows(spark, path) == before
+    gone = []
+    for day in (D[1], D[1], D[0], D[3], D[2]):
+        withdraw_delivery(spark, claims, contracts, path, day)
+        gone.append(day)
+        assert rows(spark, path) == brute_force(spark, claims.where(~F.col("DELIVERY_DATE").isin(gone)), contracts, START)
+    assert rows(spark, path) == Counter(START)
 
 
 def test_orc_target_holds_the_same_rows(spark, scratch):
@@ -164,7 +231,7 @@ def test_orc_target_holds_the_same_rows(spark, scratch):
     path = f"{scratch}/orc"
     seed_target(spark, spark.createDataFrame(START, TRANSACTIONS_SCHEMA), path, "orc")
     incremental_load(spark, claims, contracts, path, table_format="orc")
-    assert Counter(tuple(r) for r in spark.read.orc(path).collect()) == brute_force(spark, claims, contracts, START)
+    assert Counter(tuple(r) for r in read_target(spark, path, "orc").collect()) == brute_force(spark, claims, contracts, START)
 
 
 def test_a_failing_delivery_stops_the_load_and_keeps_earlier_ones(spark, scratch):
