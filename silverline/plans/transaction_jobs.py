@@ -27,8 +27,9 @@ from silverline.operators.transactions import (
     keyed_pairs,
     pair_claims_with_contracts,
 )
+from silverline.plans.gold import contract_positions, load_with_positions
 from silverline.plans.loads import incremental_load as load_deliveries
-from silverline.plans.loads import seed_target
+from silverline.plans.loads import latest_rows, replacing_load, seed_target, withdraw_delivery
 from silverline.schemas import TRANSACTION_KEYS, TRANSACTIONS_SCHEMA
 from silverline.sources import tables
 
@@ -170,6 +171,39 @@ def load_deliveries_into_silver(
     return merge.read_target(spark, target)
 
 
+def correct_redelivered_claims(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
+    """Load every claims delivery in order into a copy of silver_transactions, re-delivered claims replacing
+    their earlier transactions; the rows that hold after the last delivery."""
+    target = _working_copy(spark, tables_dir, target_dir, "correcting-target")
+    replacing_load(spark, tables.claims(spark, tables_dir), tables.contracts(spark, tables_dir), target)
+    return latest_rows(spark, target)
+
+
+# The delivery that proved faulty and is taken back out.
+FAULTY_DELIVERY = date(2022, 6, 30)
+
+
+def withdraw_faulty_delivery(
+    spark: SparkSession, tables_dir: str, target_dir: str | None = None, delivery: date = FAULTY_DELIVERY
+) -> DataFrame:
+    """Load every claims delivery into a copy of silver_transactions, then withdraw one; the corrected rows."""
+    target = _working_copy(spark, tables_dir, target_dir, "withdrawal-target")
+    claims, contracts = tables.claims(spark, tables_dir), tables.contracts(spark, tables_dir)
+    load_deliveries(spark, claims, contracts, target)
+    withdraw_delivery(spark, claims, contracts, target, delivery)
+    return merge.read_target(spark, target)
+
+
+def positions_of_loaded_contracts(
+    spark: SparkSession, tables_dir: str, target_dir: str | None = None, gold_dir: str | None = None
+) -> DataFrame:
+    """Load every claims delivery into a copy of silver_transactions with its gold table of contract positions beside it; the positions."""
+    target = _working_copy(spark, tables_dir, target_dir, "positions-target")
+    gold = _target(spark, gold_dir, "contract-positions")
+    load_with_positions(spark, tables.claims(spark, tables_dir), tables.contracts(spark, tables_dir), target, gold)
+    return contract_positions(spark, gold)
+
+
 def move_target_to_orc(spark: SparkSession, tables_dir: str, target_dir: str | None = None) -> DataFrame:
     """Move the transactions target from Parquet to ORC and load every delivery there; the ORC table's rows."""
     parquet = _working_copy(spark, tables_dir, None, "parquet-target")
@@ -245,25 +279,3 @@ SELECT CONTRACT_SOURCE_SYSTEM, CONTRACT_SOURCE_SYSTEM_ID, SOURCE_SYSTEM_ID,
        COALESCE(b.N, 0) AS BATCH_ROWS, COALESCE(t.N, 0) AS TARGET_ROWS
 FROM b FULL OUTER JOIN t USING (CONTRACT_SOURCE_SYSTEM, CONTRACT_SOURCE_SYSTEM_ID, SOURCE_SYSTEM_ID)
 """
-
-
-__all__ = [
-    "KEYS_NEW_VS_LOADED_SQL",
-    "SILVER_TRANSACTIONS_SQL",
-    "LOAD_TIME",
-    "add_key_digest_to_claims",
-    "append_batch_to_silver",
-    "claims_to_transactions",
-    "digest_new_rows_only",
-    "digests_from_table",
-    "keys_new_vs_loaded",
-    "load_deliveries_into_silver",
-    "merge_batch_into_silver",
-    "move_target_to_orc",
-    "new_keys_of_batch",
-    "open_silver_or_create",
-    "overwrite_silver_with_batch",
-    "replay_loaded_deliveries",
-    "resume_interrupted_load",
-    "write_transactions_clustered",
-]
