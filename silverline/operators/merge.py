@@ -11,6 +11,7 @@ is safe. One writer per target at a time is assumed.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass
 from urllib.parse import unquote
@@ -32,6 +33,10 @@ ROWS_PER_CLUSTERED_FILE = 1_000_000
 LOADS = "_loads"
 
 
+# Table formats whose tables are plain folders of files, so that moving files in adds their rows.
+FILE_FORMATS = ("parquet", "orc")
+
+
 class TargetIsInputError(RuntimeError):
     """Raised when a job would overwrite a table it also reads."""
 
@@ -80,6 +85,7 @@ class WriteResult:
 
     path: str
     rows_written: int
+    replaced: str | None = None
 
 
 def append_counted(
@@ -140,29 +146,39 @@ def write_overwrite(
 ) -> WriteResult:
     """Replace the target's rows with the batch.
 
-    A batch that reads the target itself is refused before anything changes:
-    overwriting a folder while reading it would delete the input first. The
-    batch is computed into a staging table before the target is touched, so
-    a batch that fails leaves the target as it was. Should the replacement
-    itself fail, the staged rows are kept and the error says where.
+    The batch is written beside the target first, then the two change places,
+    so readers find the old rows until all new ones are there, and a failure
+    leaves the old ones in place. They stay readable at the result's
+    ``replaced`` until the caller removes them. A batch that reads the target
+    itself is refused, as its input would move away under it. Formats other
+    than plain folders of files replace their rows by their own means.
     """
     if _reads_path(batch, path):
         raise TargetIsInputError(f"refusing to overwrite {path}: the batch reads it")
     conformed = conform_to_schema(batch, schema)
     obs = Observation("write_overwrite")
-    staged = paths.fresh_dir(spark, "overwrite")
+    observed = conformed.observe(obs, F.count(F.lit(1)).alias("rows")).write.format(table_format)
+    if table_format not in FILE_FORMATS:
+        observed.mode("overwrite").save(path)
+        return WriteResult(path, int(obs.get.get("rows", 0) or 0))
+    token = uuid.uuid4().hex[:12]
+    staged, replaced = (f"{path.rstrip('/')}.{label}-{token}" for label in ("new", "replaced"))
     try:
-        conformed.observe(obs, F.count(F.lit(1)).alias("rows")).write.parquet(staged)
+        observed.save(staged)
     except Exception:
         paths.remove_own(spark, staged)
         raise
+    there = paths.exists(spark, path)
+    if there:
+        paths.move(spark, path, replaced)
     try:
-        spark.read.schema(conformed.schema).parquet(staged).write.format(table_format).mode("overwrite").save(path)
+        paths.move(spark, staged, path)
     except Exception as exc:
-        exc.add_note(f"{path} may be incomplete; all rows of the batch are kept in {staged}")
+        exc.add_note(f"all rows of the batch are kept in {staged}")
+        if there:
+            paths.move(spark, replaced, path)
         raise
-    paths.remove_own(spark, staged)
-    return WriteResult(path, int(obs.get.get("rows", 0) or 0))
+    return WriteResult(path, int(obs.get.get("rows", 0) or 0), replaced if there else None)
 
 
 def clustered(df: DataFrame, cluster_by: Sequence[str], partitions: int | None = None) -> DataFrame:

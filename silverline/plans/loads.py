@@ -52,7 +52,7 @@ from silverline import paths
 from silverline.functions.columns import day_start_utc
 from silverline.functions.md4 import md4_hex
 from silverline.operators.conform import conform_to_schema
-from silverline.operators.merge import LOADS, new_key_rows, open_or_create, read_target
+from silverline.operators.merge import FILE_FORMATS, LOADS, new_key_rows, open_or_create, read_target
 from silverline.operators.transactions import (
     NUMBER,
     hot_contracts,
@@ -72,9 +72,6 @@ BAD = "BAD"
 # Largest number of rows in one published file.
 ROWS_PER_FILE = 1_000_000
 
-# Table formats whose tables are plain folders of files, so that moving files in adds their rows.
-FILE_FORMATS = ("parquet", "orc")
-
 
 @dataclass
 class BatchResult:

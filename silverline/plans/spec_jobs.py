@@ -1,13 +1,14 @@
-"""Declarative jobs: a YAML spec names typed CSV inputs, a SQL query and a target.
+"""Declarative jobs: a YAML spec names its inputs, a SQL query and a target.
 
-A spec has one top-level key, the job kind (only ``transformation-csv``),
-holding:
+A spec has one top-level key, the job kind, holding:
 
-* ``name``; ``input_tables``: each a view ``name``, a ``path`` and a DDL
-  ``schema``, with optional ``header`` (true), ``delimiter`` (``,``),
-  ``encoding`` (utf-8), ``date_format`` (dd.MM.yyyy) and
-  ``timestamp_format`` (dd.MM.yyyy HH:mm);
-* ``output_table`` and ``output_schema`` (DDL); ``write_mode`` (``merge``);
+* ``name``; ``input_tables``: each a view ``name`` and a ``path``. For
+  ``transformation-csv`` they are CSV files with a DDL ``schema`` and optional
+  ``header`` (true), ``delimiter`` (``,``), ``encoding`` (utf-8),
+  ``date_format`` (dd.MM.yyyy) and ``timestamp_format`` (dd.MM.yyyy HH:mm);
+  for ``transformation-table`` they are stored tables, each with its ``format``;
+* ``output_format``, the target's table format (``parquet`` by default; a
+  ``transformation-table`` must name it); ``output_table`` and ``output_schema`` (DDL); ``write_mode`` (``merge``);
   ``merge_columns`` (at least one); ``sql_query``;
 * optional ``udfs`` (function names, case-insensitive) and ``cluster_by``
   (inserted rows are written range-partitioned and sorted by these columns);
@@ -25,6 +26,7 @@ spec that fails leaves no target behind.
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,7 +39,9 @@ from silverline.operators.conform import conform_to_schema
 from silverline.operators.sql import FUNCTIONS, isolated_session, register_functions, sql_over_views
 from silverline.sources.csv import CsvDialect, read_csv
 
-JOB_KINDS = ("transformation-csv",)
+CSV_JOB = "transformation-csv"
+TABLE_JOB = "transformation-table"
+JOB_KINDS = (CSV_JOB, TABLE_JOB)
 WRITE_MODES = ("merge",)
 
 
@@ -49,8 +53,9 @@ class SpecError(ValueError):
 class InputTable:
     name: str
     path: str
-    schema: str
+    schema: str = ""
     dialect: CsvDialect = field(default_factory=CsvDialect)
+    table_format: str = ""  # empty for CSV files
 
 
 @dataclass(frozen=True)
@@ -66,6 +71,7 @@ class JobSpec:
     functions: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
     spark_config: str = ""
+    output_format: str = "parquet"
 
 
 def _required(body: dict, key: str, kind: type | tuple[type, ...] = str):
@@ -84,9 +90,18 @@ def _str_list(body: dict, key: str) -> tuple[str, ...]:
     return tuple(value)
 
 
-def _input(entry) -> InputTable:
+def _format(body: dict, key: str) -> str:
+    value = _required(body, key)
+    if value not in merge.FILE_FORMATS:
+        raise SpecError(f"field {key!r} must be one of {merge.FILE_FORMATS}, not {value!r}")
+    return value
+
+
+def _input(entry, kind: str) -> InputTable:
     if not isinstance(entry, dict):
         raise SpecError("an input table must be a mapping")
+    if kind == TABLE_JOB:
+        return InputTable(_required(entry, "name"), _required(entry, "path"), table_format=_format(entry, "format"))
     defaults = CsvDialect()
     header = entry.get("header", defaults.header)
     if not isinstance(header, bool):
@@ -127,7 +142,7 @@ def parse_spec(text: str) -> JobSpec:
     return JobSpec(
         kind=kind,
         name=_required(body, "name"),
-        inputs=tuple(_input(e) for e in inputs),
+        inputs=tuple(_input(e, kind) for e in inputs),
         output_table=_required(body, "output_table"),
         output_schema=_required(body, "output_schema"),
         write_mode=write_mode,
@@ -136,6 +151,7 @@ def parse_spec(text: str) -> JobSpec:
         functions=_str_list(body, "udfs"),
         cluster_by=_str_list(body, "cluster_by"),
         spark_config=_required(body, "spark_config"),
+        output_format=_format(body, "output_format") if kind == TABLE_JOB or "output_format" in body else "parquet",
     )
 
 
@@ -157,15 +173,21 @@ def _schema(spark: SparkSession, ddl: str) -> StructType:
     return spark.createDataFrame([], ddl).schema
 
 
+def _read_input(spark: SparkSession, table: InputTable, base_dir: str) -> DataFrame:
+    path = _resolve(base_dir, table.path)
+    if table.table_format:
+        return merge.read_target(spark, path, table.table_format)
+    return read_csv(spark, path, _schema(spark, table.schema), table.dialect)
+
+
 def _evaluate(spark: SparkSession, spec: JobSpec, base_dir: str, staged: str) -> int:
     """Write the rows of the spec's query, in the output schema, to ``staged``; how many there are."""
     register_functions(spark, list(spec.functions))
-    inputs = {
-        t.name: read_csv(spark, _resolve(base_dir, t.path), _schema(spark, t.schema), t.dialect) for t in spec.inputs
-    }
+    inputs = {t.name: _read_input(spark, t, base_dir) for t in spec.inputs}
     result = sql_over_views(spark, inputs, spec.sql_query)
     target = _resolve(base_dir, spec.output_table)
-    schema = spark.read.parquet(target).schema if paths.has_data_files(spark, target) else _schema(spark, spec.output_schema)
+    stored = paths.has_data_files(spark, target)
+    schema = merge.read_target(spark, target, spec.output_format).schema if stored else _schema(spark, spec.output_schema)
     known = {c.lower() for c in result.columns}
     if any(f.name.lower() not in known for f in schema.fields) and result.isEmpty():
         return 0
@@ -194,6 +216,7 @@ def run_spec(spark: SparkSession, spec_text: str, base_dir: str, name: str = "")
             list(spec.merge_columns),
             _schema(own, spec.output_schema),
             cluster_by=list(spec.cluster_by),
+            table_format=spec.output_format,
         )
     except Exception as exc:
         return JobResult(name, "failed", 0, f"{type(exc).__name__}: {str(exc)[:500]}")
@@ -202,6 +225,22 @@ def run_spec(spark: SparkSession, spec_text: str, base_dir: str, name: str = "")
     return JobResult(name, "loaded", written.rows_written)
 
 
+def run_chain(spark: SparkSession, specs: Sequence[str], base_dir: str) -> list[JobResult]:
+    """Run specs one after the other, each on what the ones before it stored.
+
+    All are validated before the first starts. The chain stops at the first
+    one that fails; an empty result is no failure.
+    """
+    for text in specs:
+        parse_spec(text)
+    results = []
+    for text in specs:
+        results.append(run_spec(spark, text, base_dir))
+        if results[-1].status not in ("loaded", "empty"):
+            break
+    return results
+
+
 RESULT_SCHEMA = StructType(
     [
         StructField("SPEC_NAME", StringType(), True),

@@ -151,11 +151,16 @@ def digests_from_table(
 
     The digest table is first built from the claim ids delivered before
     ``cutoff``, then topped up with the ids of this batch it does not hold.
+    Claims and contracts are joined once; both later steps read the stored pairs.
     """
     claims = tables.claims(spark, tables_dir)
     table = _target(spark, digest_dir, "claim-digests")
     digest_missing_ids(spark, claims.where(F.col("DELIVERY_DATE") < F.lit(cutoff)), table)
-    paired = pair_claims_with_contracts(claims, tables.contracts(spark, tables_dir), hot=hot_contracts(spark, claims))
+    pairs = paths.fresh_dir(spark, "claim-pairs")
+    pair_claims_with_contracts(
+        claims, tables.contracts(spark, tables_dir), hot=hot_contracts(spark, claims)
+    ).write.parquet(pairs)
+    paired = spark.read.parquet(pairs)
     digest_missing_ids(spark, paired, table)
     digests = spark.read.parquet(table)
     with_digest = paired.join(digests, "CLAIM_ID", "inner")

@@ -105,8 +105,26 @@ def test_append_keeps_everything(spark, scratch):
 def test_overwrite_replaces_rows(spark, scratch):
     path = f"{scratch}/t"
     spark.createDataFrame([(1, "a")], SCHEMA).write.parquet(path)
-    merge.write_overwrite(spark, spark.createDataFrame([(2, "b")], SCHEMA), path, SCHEMA)
+    result = merge.write_overwrite(spark, spark.createDataFrame([(2, "b")], SCHEMA), path, SCHEMA)
     assert rows(spark.read.parquet(path)) == Counter({(2, "b"): 1})
+    assert rows(spark.read.parquet(result.replaced)) == Counter({(1, "a"): 1})
+
+
+@pytest.mark.parametrize("stop_at", [1, 2])
+def test_a_replacement_that_fails_leaves_the_old_rows_readable(spark, scratch, monkeypatch, stop_at):
+    path, move, moved = f"{scratch}/t", merge.paths.move, []
+    spark.createDataFrame([(1, "a")], SCHEMA).write.parquet(path)
+
+    def stopping(session, source, destination):
+        moved.append(source)
+        if len(moved) == stop_at:
+            raise OSError("simulated failure")
+        move(session, source, destination)
+
+    monkeypatch.setattr(merge.paths, "move", stopping)
+    with pytest.raises(OSError):
+        merge.write_overwrite(spark, spark.createDataFrame([(2, "b")], SCHEMA), path, SCHEMA)
+    assert rows(spark.read.parquet(path)) == Counter({(1, "a"): 1})
 
 
 def test_overwrite_refuses_its_input_however_the_path_is_written(spark, scratch):

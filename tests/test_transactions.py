@@ -2,6 +2,7 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
 from silverline.operators.transactions import claims_to_transactions
 from silverline.schemas import CLAIMS_CSV_SCHEMA, CONTRACTS_SCHEMA, TRANSACTIONS_SCHEMA
@@ -165,3 +166,16 @@ def test_totals_fail_on_a_paired_claim_without_a_number_only(spark):
     assert [r.ROWS for r in totals(99).collect()] == [1]
     with pytest.raises(Exception, match="no INT number token"):
         totals(1).collect()
+
+
+def test_claims_with_a_digest_are_those_with_an_id(spark, scratch):
+    from silverline.plans.column_jobs import claims_with_digest_only
+
+    day = dt.date(2021, 1, 31)
+    rows = [("abc", day), ("", day), (None, day), ("abc", day)]
+    claims = spark.createDataFrame(rows, "CLAIM_ID string, DELIVERY_DATE date").withColumn("AMOUNT", F.lit(1))
+    claims.write.parquet(f"{scratch}/claims.parquet")
+    got = sorted(tuple(r) for r in claims_with_digest_only(spark, scratch).collect())
+    # the digests are those of the MD4 standard's own examples
+    known = {"": "31d6cfe0d16ae931b73c59d7e0c089c0", "abc": "a448017aaf21d8525fc10ae87aa6729d"}
+    assert got == [("", day, known[""]), ("abc", day, known["abc"]), ("abc", day, known["abc"])]
