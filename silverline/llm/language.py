@@ -169,7 +169,8 @@ def language_column(spark: SparkSession, parser: CrossParser) -> Callable:
         for texts in batches:
             yield known.predict(texts)
 
-    return identified
+    # else a filter on the language would have every text parsed twice
+    return identified.asNondeterministic()
 
 
 def held_out(id_column: str, folds: int, fold: int):

@@ -24,37 +24,45 @@ from silverline.sources.tables import read_table
 
 GRAMS = (2, 3, 4)
 BUCKETS = 1 << 16
+BASE = 1_000_003
+
+
+def _powers(base: int, count: int) -> np.ndarray:
+    """The first powers of ``base`` modulo 2**64."""
+    return np.cumprod(np.concatenate(([np.uint64(1)], np.full(max(count - 1, 0), base, np.uint64))), dtype=np.uint64)[:count]
 
 
 def features(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """(bucket of every feature, the text it belongs to); a text without words has the feature 0 alone."""
-    data = np.frombuffer(b" ".join([b"", *texts, b""]), np.uint8)
-    text_at = np.append(0, np.repeat(np.arange(len(texts)), [len(t) + 1 for t in texts]))
+    """(bucket of every feature, the text it belongs to); every text has the feature 0, and none that reaches into another.
+
+    A text's features and their order are the same whatever texts stand beside it.
+    """
+    # each text stands between spaces of its own
+    data = np.frombuffer(b"".join(b" " + t + b" " for t in texts), np.uint8)
+    text_at = np.repeat(np.arange(len(texts)), [len(t) + 2 for t in texts])
     word = ~SPACE[data]
     edges = np.flatnonzero(word[1:] != word[:-1]) + 1
     first, last = edges[::2], edges[1::2]
-    # a polynomial hash of any stretch of bytes, from running sums modulo 2**64
     value = data.astype(np.uint64) + np.uint64(1)
     found, owner = [np.zeros(len(texts), np.int64)], [np.arange(len(texts))]
 
-    def add(hashed: np.ndarray, at: np.ndarray, kind: int) -> None:
-        found.append((scramble(hashed + np.uint64(kind << 56)) % np.uint64(BUCKETS - 1)).astype(np.int64) + 1)
-        owner.append(text_at[at])
+    def add(hashed: np.ndarray, start: np.ndarray, end: np.ndarray, kind: int) -> None:
+        whole = text_at[start] == text_at[end]
+        found.append((scramble(hashed[whole] + np.uint64(kind << 56)) % np.uint64(BUCKETS - 1)).astype(np.int64) + 1)
+        owner.append(text_at[start[whole]])
 
     gram = value.copy()
     for n in range(1, max(GRAMS)):
-        gram = gram[:-1] * np.uint64(1_000_003) + value[n:] if len(gram) > 1 else gram[:0]
+        gram = gram[:-1] * np.uint64(BASE) + value[n:] if len(gram) > 1 else gram[:0]
         if n + 1 in GRAMS:
-            add(gram, np.arange(len(gram)), n + 1)
+            add(gram, np.arange(len(gram)), np.arange(len(gram)) + n, n + 1)
     if len(first):
-        size, hashed = last - first, np.zeros(len(first), np.uint64)
-        order = np.argsort(-size, kind="stable")
-        for step in range(min(int(size.max()), 64)):  # bytes of all words side by side
-            live = order[: np.searchsorted(-size[order], -step, side="left")]
-            hashed[live] = hashed[live] * np.uint64(1_000_003) + value[first[live] + step]
-        add(hashed, first, 1)
+        # a word's hash is a polynomial over all its bytes: a difference of running sums, moved to the word's start
+        sums = np.concatenate(([np.uint64(0)], np.cumsum(value * _powers(BASE, len(value)), dtype=np.uint64)))
+        hashed = (sums[last] - sums[first]) * _powers(pow(BASE, -1, 1 << 64), len(value))[first]
+        add(hashed, first, first, 1)
         # a pair is the difference of its words, so all repeated words share a feature
-        add(hashed[1:] - hashed[:-1], first[1:], 0)
+        add(hashed[1:] - hashed[:-1], first[:-1], first[1:], 0)
     return np.concatenate(found), np.concatenate(owner)
 
 
@@ -81,37 +89,47 @@ class QualityModel:
         return 1 / (1 + np.exp(-np.clip(out, -30, 30)))
 
 
-def train(samples: np.ndarray, labels: np.ndarray, width: int = 8, steps: int = 2000, rate: float = 20.0, batch: int = 32, seed: int = 1) -> QualityModel:
-    """Fit vectors and softmax layer; ``samples`` has a row of feature buckets per text, drawn from its whole length.
+@dataclass
+class Sample:
+    """Labelled texts as the buckets of their features, one text after the other, with each bucket's share of its text."""
 
-    Both labels weigh the same in total, whatever their numbers.
-    """
+    buckets: np.ndarray
+    shares: np.ndarray
+    sizes: np.ndarray
+    labels: np.ndarray
+
+
+def train(sample: Sample, width: int = 8, steps: int = 1000, rate: float = 20.0, batch: int = 32, seed: int = 1) -> QualityModel:
+    """Fit vectors and softmax layer. Both labels weigh the same in total, whatever their numbers."""
+    labels = sample.labels
     if len(set(labels.tolist())) < 2:
         return QualityModel(np.zeros(BUCKETS), 30.0 * (2 * float(labels.mean()) - 1) if len(labels) else 0.0)
     rng = np.random.default_rng(seed)
     vectors, layer, bias = rng.normal(0, 0.1, (width, BUCKETS)), rng.normal(0, 0.1, (width, 2)), np.zeros(2)
-    share = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
+    weight = np.where(labels == 1, 0.5 / labels.mean(), 0.5 / (1 - labels.mean()))
     order = np.concatenate([rng.permutation(len(labels)) for _ in range(-(-steps * batch // len(labels)))])
+    starts = np.cumsum(sample.sizes) - sample.sizes
     for n, rows in enumerate(np.array_split(order[: steps * batch], steps)):
         step = rate * (1 - n / steps)
-        drawn = samples[rows]
-        mean = np.stack([v[drawn].mean(axis=1) for v in vectors], axis=1)
+        own = np.concatenate([np.arange(starts[r], starts[r] + sample.sizes[r]) for r in rows])
+        buckets, shares, begins = sample.buckets[own], sample.shares[own], np.cumsum(sample.sizes[rows]) - sample.sizes[rows]
+        mean = np.stack([np.add.reduceat(v[buckets] * shares, begins) for v in vectors], axis=1)
         odds = mean @ layer + bias
         odds = np.exp(odds - odds.max(axis=1, keepdims=True))
         error = odds / odds.sum(axis=1, keepdims=True)
         error[np.arange(len(rows)), labels[rows]] -= 1
-        error *= share[rows, None] / len(rows)
-        back = error @ layer.T / drawn.shape[1]
+        error *= weight[rows, None] / len(rows)
+        back = error @ layer.T
         layer -= 0.02 * step * mean.T @ error
         bias -= 0.02 * step * error.sum(axis=0)
         for d in range(width):
-            vectors[d] -= step * np.bincount(drawn.ravel(), np.repeat(back[:, d], drawn.shape[1]), minlength=BUCKETS)
+            vectors[d] -= step * np.bincount(buckets, np.repeat(back[:, d], sample.sizes[rows]) * shares, minlength=BUCKETS)
     return QualityModel(vectors.T @ (layer[:, 1] - layer[:, 0]), float(bias[1] - bias[0]))
 
 
 def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text", label_col: str = "quality",
-                  documents: int = 4000, drawn: int = 256) -> QualityModel:
-    """A model from a bounded sample of the labelled rows: ``documents`` rows, half of each label if there are as many, ``drawn`` features of each."""
+                  documents: int = 2000) -> QualityModel:
+    """A model from a bounded sample of the labelled rows: ``documents`` whole texts, half of each label if there are as many."""
     known = labels.where(F.col(label_col).isin(0, 1) & F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(label_col).cast("int").alias("label"))
     known = durable(known.groupBy("id").agg(F.max("label").alias("label")))
     hashed = F.xxhash64("id")
@@ -120,18 +138,21 @@ def learn_quality(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", te
         part = known.where(F.col("label") == label).orderBy(hashed, "id").limit(documents // 2)
         chosen = part if chosen is None else chosen.union(part)
 
-    def draw(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def counted(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             for i, label, text in zip(batch["id"], batch["label"], batch["text"]):
-                buckets, _ = features([text.encode("utf-8", "replace") if isinstance(text, str) else b""])
-                rng = np.random.default_rng(abs(int(i)))
-                yield pd.DataFrame({"id": [i], "label": [label], "buckets": [rng.choice(buckets, drawn).astype(np.int32)]})
+                buckets, counts = np.unique(features([text.encode("utf-8", "replace") if isinstance(text, str) else b""])[0], return_counts=True)
+                shares = (counts / counts.sum()).astype(np.float32)
+                yield pd.DataFrame({"id": [i], "label": [label], "buckets": [buckets.astype(np.uint16).tobytes()], "shares": [shares.tobytes()]})
 
     texts = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     # at most ``documents`` rows are broadcast
-    rows = texts.join(F.broadcast(chosen), "id").mapInPandas(draw, "id long, label int, buckets array<int>").collect()
-    rows.sort(key=lambda r: (r.id, r.buckets))
-    return train(np.array([r.buckets for r in rows], np.int64).reshape(len(rows), drawn), np.array([r.label for r in rows], np.int64))
+    rows = texts.join(F.broadcast(chosen), "id").mapInPandas(counted, "id long, label int, buckets binary, shares binary").collect()
+    rows.sort(key=lambda r: (r.id, r.buckets, r.shares))
+    return train(Sample(
+        np.frombuffer(b"".join(r.buckets for r in rows), np.uint16).astype(np.int32), np.frombuffer(b"".join(r.shares for r in rows), np.float32),
+        np.array([len(r.buckets) // 2 for r in rows], np.int64), np.array([r.label for r in rows], np.int64),
+    ))
 
 
 def quality_column(spark: SparkSession, model: QualityModel) -> Callable:

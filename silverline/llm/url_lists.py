@@ -34,9 +34,10 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     NULL while an entry is still in force. Entries without value or date have no effect.
     """
     usable = entries.where(F.col("value").isNotNull() & F.col("dated").isNotNull() & F.col("action").isin("add", "remove"))
-    # hosts are the same in any case, paths are not
-    host, path = F.substring_index("value", "/", 1), F.regexp_extract("value", "(?s)/.*", 0)
-    usable = usable.select("list", F.concat(F.lower(host), path).alias("value"), "action", "dated").distinct()
+    # hosts are the same in any case, paths are not; empty parts of a path, as after a last slash, mean nothing
+    folders = F.filter(F.split(F.regexp_extract("value", "(?s)/.*", 0), "/"), lambda s: s != "")
+    host = F.lower(F.rtrim(F.substring_index("value", "/", 1), F.lit(".")))
+    usable = usable.select("list", F.concat_ws("/", host, folders).alias("value"), "action", "dated").distinct()
     following = Window.partitionBy("list", "value").orderBy("dated", "action")
     usable = usable.withColumn("valid_to", F.lead("dated").over(following))
     return usable.where((F.col("action") == "add") & (F.col("valid_to").isNull() | (F.col("valid_to") > F.col("dated")))).select(

@@ -1,6 +1,10 @@
 import random
 
-from silverline.llm.quality import score_quality
+import numpy as np
+import pandas as pd
+
+from silverline.llm.permutation import scramble
+from silverline.llm.quality import BASE, BUCKETS, QualityModel, features, score_quality
 
 DOCS, LABELS = "doc_id long, text string, score string, held_out int", "doc_id long, quality int, text string"
 
@@ -26,3 +30,31 @@ def test_no_labels_and_no_rows(spark):
     docs, labels = spark.createDataFrame([(1, "a b", "", 0)], DOCS), spark.createDataFrame([], LABELS)
     assert score_quality(docs, labels).first().score == 0.5
     assert score_quality(docs.limit(0), labels).count() == 0
+
+
+def plain_features(text):
+    """The features of one text, each worked out on its own."""
+    def bucket(hashed, kind):
+        return int(scramble(np.array([(hashed + (kind << 56)) % 2**64], np.uint64))[0] % np.uint64(BUCKETS - 1)) + 1
+
+    data, found = b" " + text + b" ", [0]
+    for n in (2, 3, 4):
+        found += [bucket(sum((b + 1) * BASE ** (n - 1 - j) for j, b in enumerate(data[i : i + n])), n) for i in range(len(data) - n + 1)]
+    words = [sum((b + 1) * BASE**j for j, b in enumerate(w)) for w in text.split()]
+    return sorted(found + [bucket(w, 1) for w in words] + [bucket(b - a, 0) for a, b in zip(words, words[1:])])
+
+
+def test_no_feature_crosses_texts_and_whole_words_count():
+    texts = [b"one two two", b"", b"x", b" \n ", "héé wörld".encode(), b"a" * 100 + b"b c", b"a" * 100 + b"d c"]
+    for order in (texts, texts[::-1]):
+        buckets, owner = features(order)
+        assert [sorted(buckets[owner == i].tolist()) for i in range(len(order))] == [plain_features(t) for t in order]
+    assert plain_features(texts[-1]) != plain_features(texts[-2])
+
+
+def test_a_score_does_not_depend_on_the_rows_beside_it():
+    rng = random.Random(4)
+    texts = pd.Series([made_up(rng, i % 2) for i in range(40)] + [None, "", "w" * 300_000])
+    model = QualityModel(np.random.default_rng(1).normal(0, 50, BUCKETS), 0.1)
+    alone = [float(model.score(pd.Series([t]))[0]) for t in texts]
+    assert model.score(texts).tolist() == alone and model.score(texts[::-1]).tolist() == alone[::-1]

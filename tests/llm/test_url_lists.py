@@ -39,6 +39,13 @@ def test_only_the_host_is_the_same_in_any_case(spark):
     assert {r.page_id: r.matched for r in got} == {0: ["one:example.com/Login"], 1: [], 2: ["one:example.com/Login"]}
 
 
+def test_entries_may_end_in_a_slash(spark):
+    captures = [(i, url, DAY0, "", 0) for i, url in enumerate(["http://example.com/phish/", "http://example.com/phish", "http://example.com/", "http://example.com/phishing"])]
+    for value, hits in (("example.com/phish/", [0, 1]), ("example.com/", [0, 1, 2, 3]), ("example.com.//phish", [0, 1])):
+        got = filter_captures(spark.createDataFrame(captures, CAPTURES), spark.createDataFrame([("one", value, "add", DAY0, "")], ENTRIES)).collect()
+        assert sorted(r.page_id for r in got if r.blocked) == hits
+
+
 def test_no_rows(spark):
     captures, entries = spark.createDataFrame([], CAPTURES), spark.createDataFrame([], ENTRIES)
     assert filter_captures(captures, entries).count() == 0
