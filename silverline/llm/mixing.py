@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
 from silverline.llm.permutation import permuted, scramble
-from silverline.llm.support import SPACE, WORD, durable, running_offsets
+from silverline.llm.support import SPACE, WORD, durable, numbered, running_offsets, unused
 from silverline.sources.tables import read_table
 
 
@@ -156,24 +156,27 @@ def mixed_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     document's words in the mix; a document taken whole keeps its text as it
     is. A column n_chars, if any, is counted anew. Options are those of ``mix_sources``.
     """
-    docs = durable(docs.withColumn("_row", F.monotonically_increasing_id()))
-    mix = mix_sources(docs, id_col="_row", text_col=text_col, order_cols=(id_col, text_col), **options)
-    pieces = mix.pieces.join(mix.sizes.select("row", "_row", "size").hint("merge"), "row")
+    row, run = unused(docs, "_row"), unused(docs, "_run")
+    docs = numbered(docs, row)
+    mix = mix_sources(docs, id_col=row, text_col=text_col, order_cols=(id_col, text_col), **options)
+    pieces = mix.pieces.join(mix.sizes.select("row", F.col(row).alias("key"), "size").hint("merge"), "row")
     # pieces that follow each other in a document are one run
-    order = Window.partitionBy("_row", "pass").orderBy("first_word")
+    order = Window.partitionBy("row", "pass").orderBy("first_word")
     broken = F.coalesce(F.lag(F.col("first_word") + F.col("words")).over(order) != F.col("first_word"), F.lit(True))
-    runs = pieces.withColumn("_broken", broken.cast("int")).withColumn("run", F.sum("_broken").over(order))
-    runs = runs.groupBy("_row", "pass", "run").agg(F.min("first_word").alias("_first"), F.sum("words").alias("_words"), F.max("size").alias("_size")).drop("pass", "run")
+    runs = pieces.withColumn("broken", broken.cast("int")).withColumn("run", F.sum("broken").over(order)).groupBy("row", "key", "pass", "run")
+    runs = runs.agg(F.min("first_word").alias("first"), F.sum("words").alias("words"), F.max("size").alias("size"))
+    runs = runs.select(F.col("key").alias(row), F.struct("first", "words", "size").alias(run))
 
     @F.pandas_udf("string")
     def cut(text: pd.Series, first: pd.Series, words: pd.Series) -> pd.Series:
         return pd.Series([words_between(*x) for x in zip(text, first, words)])
 
-    part = F.when(F.col("_words") == F.col("_size"), F.col(text_col)).otherwise(cut(F.col(text_col), "_first", "_words"))
-    mixed = docs.join(runs.hint("merge"), "_row").withColumn(text_col, part)
+    first, words, size = (F.col(run)[name] for name in ("first", "words", "size"))
+    part = F.when(words == size, F.col(text_col)).otherwise(cut(F.col(text_col), first, words))
+    mixed = docs.join(runs.hint("merge"), row).withColumn(text_col, part)
     if "n_chars" in docs.columns:
         mixed = mixed.withColumn("n_chars", F.length(text_col).cast(docs.schema["n_chars"].dataType))
-    return mixed.drop("_row", "_first", "_words", "_size")
+    return mixed.drop(row, run)
 
 
 def mixed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

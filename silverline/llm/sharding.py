@@ -19,7 +19,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from silverline.llm.support import durable, running_offsets
+from silverline.llm.support import durable, numbered, running_offsets, unused
 from silverline.sources.tables import read_table
 
 #: Bits of a coordinate, and of the tie-break below it.
@@ -178,9 +178,10 @@ def kd_shards(docs: DataFrame, shards: int | None = None, target_bytes: int | No
 
 def with_shards(docs: DataFrame, shards: int) -> DataFrame:
     """``docs`` with columns shard and slot, which replace columns of these names."""
-    docs = durable(docs.drop("shard", "slot").withColumn("_row", F.monotonically_increasing_id()))
-    placed = kd_shards(docs, shards=shards, id_col="_row").select("_row", "shard", "slot")
-    return docs.join(placed.hint("merge"), "_row").drop("_row")
+    row = unused(docs, "_row")
+    docs = numbered(docs.drop("shard", "slot"), row)
+    placed = kd_shards(docs, shards=shards, id_col=row).select(row, "shard", "slot")
+    return docs.join(placed.hint("merge"), row).drop(row)
 
 
 def sharded_documents(spark: SparkSession, tables_dir: str, shards: int = 40) -> DataFrame:

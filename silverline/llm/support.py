@@ -10,6 +10,7 @@ from __future__ import annotations
 import math
 
 import numpy as np
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
@@ -30,6 +31,26 @@ def durable(df: DataFrame) -> DataFrame:
     return df.checkpoint()
 
 
+def unused(df: DataFrame, name: str) -> str:
+    """``name``, or one like it that is no column of ``df``."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
+def numbered(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with a column ``name`` that tells all rows apart and stays the same when the rows are read again.
+
+    Rows of Parquet files have their file and place in it. Other rows are
+    numbered in a durable copy.
+    """
+    try:
+        return df.select("*", F.concat_ws(":", "_metadata.file_path", "_metadata.row_index").alias(name))
+    except AnalysisException:
+        return durable(df.withColumn(name, F.monotonically_increasing_id()))
+
+
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
