@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from silverline.llm import decontamination, language, mixing, sharding, simhash
+from silverline.llm.support import unused
 from silverline.paths import fresh_dir
 from silverline.sources.tables import read_table
 
@@ -18,8 +19,9 @@ from silverline.sources.tables import read_table
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents in no known language; ``lang`` of the others becomes the language found where it was missing."""
     parser = language.learn_languages(docs)
-    found = docs.withColumn("_found", language.language_column(spark, parser)("text")["lang"])
-    return found.where(F.col("_found") != language.UNKNOWN).withColumn("lang", F.coalesce("lang", "_found")).drop("_found")
+    name = unused(docs, "_found")
+    found = docs.withColumn(name, language.language_column(spark, parser)("text")["lang"])
+    return found.where(F.col(name) != language.UNKNOWN).withColumn("lang", F.coalesce("lang", name)).drop(name)
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -29,16 +31,18 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, tables_dir
     of equal rows stays.
     """
     key = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", F.xxhash64("text").alias("text"))
-    docs = docs.withColumn("_key", key)
-    groups = simhash.near_duplicates(docs, id_col="_key")
-    kept = groups.where(F.col("_key") == F.col("component_id")).select("_key").distinct()
-    return docs.join(kept.hint("merge"), "_key", "left_semi").dropDuplicates(["_key"]).drop("_key")
+    name = unused(docs, "_key")
+    docs = docs.withColumn(name, key)
+    groups = simhash.near_duplicates(docs, id_col=name)
+    kept = groups.where(F.col(name) == F.col("component_id")).select(name).distinct()
+    return docs.join(kept.hint("merge"), name, "left_semi").dropDuplicates([name]).drop(name)
 
 
 def drop_benchmark_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents of which a twentieth or more are benchmark passages."""
-    found = decontamination.find_contamination(docs, read_table(spark, tables_dir, "benchmark"), out="_found")
-    return found.where(~decontamination.is_contaminated("_found")).drop("_found")
+    name = unused(docs, "_found")
+    found = decontamination.find_contamination(docs, read_table(spark, tables_dir, "benchmark"), out=name)
+    return found.where(~decontamination.is_contaminated(name)).drop(name)
 
 
 def mix(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
