@@ -39,6 +39,30 @@ def _as_column(value: Column | datetime | str) -> Column:
     return F.lit(value)
 
 
+def claim_columns(claims: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """What a claim gives a transaction, for claims that can pair; ``_PAIR_ID`` is the contract id they name."""
+    return claims.where(F.col("CLAIM_ID").isNotNull() & F.col("CONTRAT_ID").isNotNull()).select(
+        F.col("CONTRAT_ID").alias("_PAIR_ID"),
+        F.col("CLAIM_ID"),
+        claim_number_or_null("CLAIM_ID").alias(NUMBER),
+        transaction_type("CLAIM_TYPE").alias("TRANSACTION_TYPE"),
+        transaction_direction("CLAIM_ID").alias("TRANSACTION_DIRECTION"),
+        F.col("AMOUNT").alias("CONFORMED_VALUE"),
+        F.col("DATE_OF_LOSS").alias("BUSINESS_DATE"),
+        to_second("CREATION_DATE").alias("CREATION_DATE"),
+        *[F.col(k) for k in keep],
+    )
+
+
+def contract_columns(contracts: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
+    """What a contract gives a transaction, for contracts that can pair."""
+    return contracts.where(F.col("CONTRACT_ID").isNotNull()).select(
+        contract_system("SOURCE_SYSTEM").alias("CONTRACT_SOURCE_SYSTEM"),
+        F.col("CONTRACT_ID").alias("CONTRACT_SOURCE_SYSTEM_ID"),
+        *[F.col(k) for k in keep],
+    )
+
+
 def pair_claims_with_contracts(
     claims: DataFrame,
     contracts: DataFrame,
@@ -55,22 +79,9 @@ def pair_claims_with_contracts(
     ``hot_contracts``) salts the contract ids that carry a large share of
     the claims, so no single task receives all of a pool contract's claims.
     """
-    c = claims.where(F.col("CLAIM_ID").isNotNull() & F.col("CONTRAT_ID").isNotNull()).select(
-        F.col("CONTRAT_ID").alias("_PAIR_ID"),
-        F.col("CLAIM_ID"),
-        claim_number_or_null("CLAIM_ID").alias(NUMBER),
-        transaction_type("CLAIM_TYPE").alias("TRANSACTION_TYPE"),
-        transaction_direction("CLAIM_ID").alias("TRANSACTION_DIRECTION"),
-        F.col("AMOUNT").alias("CONFORMED_VALUE"),
-        F.col("DATE_OF_LOSS").alias("BUSINESS_DATE"),
-        to_second("CREATION_DATE").alias("CREATION_DATE"),
-        *[F.col(k) for k in keep],
-    )
-    k = contracts.where(F.col("CONTRACT_ID").isNotNull()).select(
-        contract_system("SOURCE_SYSTEM").alias("CONTRACT_SOURCE_SYSTEM"),
-        F.col("CONTRACT_ID").alias("CONTRACT_SOURCE_SYSTEM_ID"),
-    )
-    return salted_inner_join(c, k, "_PAIR_ID", "CONTRACT_SOURCE_SYSTEM_ID", hot).drop("_PAIR_ID")
+    return salted_inner_join(
+        claim_columns(claims, keep), contract_columns(contracts), "_PAIR_ID", "CONTRACT_SOURCE_SYSTEM_ID", hot
+    ).drop("_PAIR_ID")
 
 
 def hot_contracts(spark: SparkSession, claims: DataFrame, min_share: float = 0.001) -> DataFrame | None:
