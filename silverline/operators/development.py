@@ -118,3 +118,30 @@ def claim_frequency(claims: DataFrame, contracts: DataFrame, months: Sequence[da
     out = out.na.fill(0, ["CONTRACTS_IN_FORCE", "CLAIMS"])
     frequency = F.when(F.col("CONTRACTS_IN_FORCE") > 0, F.col("CLAIMS") / F.col("CONTRACTS_IN_FORCE"))
     return out.select("LOSS_MONTH", "CONTRACTS_IN_FORCE", "CLAIMS", frequency.cast("double").alias("FREQUENCY"))
+
+
+def reserve_estimate(triangle: DataFrame) -> DataFrame:
+    """Each loss month's money as last known and as it will probably end (chain ladder), from its ``loss_triangle``.
+
+    Of several deliveries in a calendar month the last counts. A loss month's
+    AGE is the months from it to the delivery. The factor of an age is how
+    much money grew to the next age, over the loss months known at both; it is
+    1 if there are none. ULTIMATE applies the factors of all ages still to
+    come. The triangle has a row per month and delivery, so it is small.
+    """
+    age = F.months_between(F.trunc("DELIVERY_DATE", "month"), "LOSS_MONTH").cast("int")
+    known = triangle.where(F.col("LOSS_MONTH").isNotNull()).withColumn("AGE", age).where("AGE >= 0")
+    month = triangle.groupBy(F.trunc("DELIVERY_DATE", "month")).agg(F.max("DELIVERY_DATE").alias("DELIVERY_DATE"))
+    known = known.join(month.select("DELIVERY_DATE"), "DELIVERY_DATE", "left_semi")
+    known = known.select("LOSS_MONTH", "AGE", F.coalesce("INCURRED", F.lit(0)).cast("decimal(26,5)").alias("INCURRED"))
+    following = known.select("LOSS_MONTH", (F.col("AGE") - 1).alias("AGE"), F.col("INCURRED").alias("_NEXT"))
+    factors = known.join(following, ["LOSS_MONTH", "AGE"], "left").groupBy("AGE").agg(
+        F.sum(F.when(F.col("_NEXT").isNotNull(), F.col("INCURRED"))).cast("double").alias("_FROM"), F.sum("_NEXT").cast("double").alias("_TO")
+    )
+    factor = F.coalesce(F.when(F.col("_FROM") != 0, F.col("_TO") / F.col("_FROM")), F.lit(1.0))
+    still_to_come = Window.orderBy(F.desc("AGE")).rowsBetween(Window.unboundedPreceding, 0)
+    factors = factors.select("AGE", F.product(factor).over(still_to_come).alias("_FACTOR"))
+    latest = known.groupBy("LOSS_MONTH").agg(F.max(F.struct("AGE", "INCURRED")).alias("_L")).select("LOSS_MONTH", "_L.*")
+    return latest.join(factors, "AGE").select(
+        "LOSS_MONTH", "AGE", "INCURRED", (F.col("INCURRED").cast("double") * F.col("_FACTOR")).alias("ULTIMATE")
+    )

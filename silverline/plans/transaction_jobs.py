@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from silverline import paths
 from silverline.operators import merge
 from silverline.operators.enrich import add_key_digest, digest_missing_ids
+from silverline.operators.layout import evenly_clustered
 from silverline.operators.transactions import (
     claims_to_transactions as build_transactions,
 )
@@ -109,6 +110,22 @@ def write_transactions_clustered(
     return merge.read_target(spark, target)
 
 
+def write_transactions_evenly(
+    spark: SparkSession, tables_dir: str, target_dir: str | None = None, load_time: datetime = LOAD_TIME, files: int = 128
+) -> DataFrame:
+    """Write all transactions so that a filter on any one merge key column skips most files; the written table's rows.
+
+    The pairs are stored first, as the layout samples them, and digested on the way to their files.
+    """
+    target, pairs = _target(spark, target_dir, "evenly-clustered"), paths.fresh_dir(spark, "claim-pairs")
+    claims = tables.claims(spark, tables_dir)
+    paired = pair_claims_with_contracts(claims, tables.contracts(spark, tables_dir), hot=hot_contracts(spark, claims))
+    keyed_pairs(paired).write.parquet(pairs)
+    rows = finish_transactions(evenly_clustered(spark.read.parquet(pairs), TRANSACTION_KEYS, files), load_time)
+    rows.write.parquet(target)
+    return spark.read.parquet(target)
+
+
 def append_batch_to_silver(
     spark: SparkSession, tables_dir: str, target_dir: str | None = None, load_time: datetime = LOAD_TIME
 ) -> DataFrame:
