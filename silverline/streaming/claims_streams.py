@@ -136,7 +136,10 @@ def stream_incremental_load(
     (``SplitDeliveryError``) rather than being merged against the wrong
     target state. A replayed micro-batch (same id) is a no-op. A delivery
     that cannot be loaded stops the stream (``DeliveryFailedError``): neither
-    it nor a later one is passed over, and a restart tries it again.
+    it nor a later one is passed over, and a restart tries it again. A backlog
+    loads much faster with several deliveries in a micro-batch
+    (``max_files_per_trigger``), as they share one Spark job; each is still
+    merged and committed on its own.
     """
     finish_publishing(spark, target_path)
     open_or_create(spark, target_path, TRANSACTIONS_SCHEMA)
