@@ -4,6 +4,7 @@ from collections import Counter
 from pyspark.sql import functions as F
 
 from silverline import paths
+from silverline.operators.merge import read_target
 from silverline.plans.loads import incremental_load, seed_target
 from silverline.schemas import CLAIMS_CSV_SCHEMA, TRANSACTIONS_SCHEMA
 from silverline.sources.csv import read_csv
@@ -50,7 +51,17 @@ def test_streamed_load_equals_the_batch_load_across_restarts(spark, scratch):
     seed_target(spark, spark.createDataFrame(START, TRANSACTIONS_SCHEMA), target)
     streams.stream_incremental_load(spark, src, contracts, target, ckpt, stop_after_batches=2)
     streams.stream_incremental_load(spark, src, contracts, target, ckpt)
-    assert rows(spark.read.parquet(target)) == rows(spark.read.parquet(batch_target))
+    assert rows(read_target(spark, target)) == rows(read_target(spark, batch_target))
+
+
+def test_a_backlog_in_one_micro_batch_is_loaded_delivery_by_delivery(spark, scratch):
+    claims, contracts = frames(spark)
+    _deliveries(spark, claims, f"{scratch}/arrivals")
+    for path in (batch := f"{scratch}/batch", target := f"{scratch}/stream"):
+        seed_target(spark, spark.createDataFrame(START, TRANSACTIONS_SCHEMA), path)
+    incremental_load(spark, claims, contracts, batch)
+    streams.stream_incremental_load(spark, f"{scratch}/arrivals", contracts, target, f"{scratch}/ckpt", max_files_per_trigger=9)
+    assert rows(read_target(spark, target)) == rows(read_target(spark, batch))
 
 
 def test_first_claims_keep_one_row_per_id_from_its_first_delivery(spark):
@@ -115,4 +126,4 @@ def test_a_delivery_that_cannot_be_loaded_stops_the_stream(spark, scratch):
     for _ in range(2):  # a restart stops there again
         with pytest.raises(Exception, match="cannot be loaded"):
             streams.stream_incremental_load(spark, f"{scratch}/arrivals", contracts, target, f"{scratch}/ckpt")
-        assert rows(spark.read.parquet(target)) == rows(spark.read.parquet(batch))
+        assert rows(read_target(spark, target)) == rows(read_target(spark, batch))
