@@ -1,10 +1,11 @@
-"""User SQL over named inputs, and named scalar functions it may call."""
+"""User SQL over named inputs, and named functions it may call: scalar ones and table functions."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql.functions import udtf
 
 from silverline.functions.md4 import md4_udf
 
@@ -19,6 +20,41 @@ FUNCTIONS = {
 }
 
 
+@udtf(returnType="CONTRAT_ID BIGINT, EVENT_FROM DATE, EVENT_TO DATE, CLAIM_ROWS BIGINT, TOTAL_AMOUNT DECIMAL(26, 5)")
+class LossEvents:
+    """Groups a contract's losses into events: the earliest loss opens one, which takes all losses of seven days.
+
+    Called over a table of CONTRAT_ID, DATE_OF_LOSS, CLAIM_ROWS and
+    TOTAL_AMOUNT with a row per contract and day, partitioned by the first
+    and ordered by the second column. So a contract with very many claims still brings few rows.
+    """
+
+    DAYS = 7
+
+    def __init__(self):
+        self._event = None
+
+    def eval(self, day: Row):
+        if self._event and (day.DATE_OF_LOSS - self._event[1]).days < self.DAYS:
+            contract, opened, _, rows, total = self._event
+            amounts = [a for a in (total, day.TOTAL_AMOUNT) if a is not None]
+            self._event = (contract, opened, day.DATE_OF_LOSS, rows + day.CLAIM_ROWS, sum(amounts) if amounts else None)
+            return
+        if self._event:
+            yield self._event
+        self._event = (day.CONTRAT_ID, day.DATE_OF_LOSS, day.DATE_OF_LOSS, day.CLAIM_ROWS, day.TOTAL_AMOUNT)
+
+    def terminate(self):
+        if self._event:
+            yield self._event
+
+
+# Table functions a job's SQL may call by name (case-insensitive).
+TABLE_FUNCTIONS = {
+    "loss_events": LossEvents,
+}
+
+
 def register_functions(spark: SparkSession, names: list[str]) -> None:
     """Register the named functions with the session; an unknown name fails before any work.
 
@@ -27,11 +63,19 @@ def register_functions(spark: SparkSession, names: list[str]) -> None:
     otherwise copy that filter below the join and evaluate the Python
     function twice. Non-deterministic calls are evaluated once per row.
     """
-    unknown = [n for n in names if n.lower() not in FUNCTIONS]
+    unknown = unknown_functions(names)
     if unknown:
-        raise UnknownFunctionError(f"unknown function(s) {unknown}; known: {sorted(FUNCTIONS)}")
-    for n in names:
-        spark.udf.register(n.lower(), FUNCTIONS[n.lower()].asNondeterministic())
+        raise UnknownFunctionError(f"unknown function(s) {unknown}; known: {sorted(FUNCTIONS | TABLE_FUNCTIONS)}")
+    for name in {n.lower() for n in names}:
+        if name in TABLE_FUNCTIONS:
+            spark.udtf.register(name, TABLE_FUNCTIONS[name])
+        else:
+            spark.udf.register(name, FUNCTIONS[name].asNondeterministic())
+
+
+def unknown_functions(names: Iterable[str]) -> list[str]:
+    """Those of ``names`` that are no function a job's SQL may call."""
+    return [n for n in names if n.lower() not in FUNCTIONS and n.lower() not in TABLE_FUNCTIONS]
 
 
 def isolated_session(spark: SparkSession) -> SparkSession:

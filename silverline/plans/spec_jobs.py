@@ -36,7 +36,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from silverline import paths
 from silverline.operators import merge
 from silverline.operators.conform import conform_to_schema
-from silverline.operators.sql import FUNCTIONS, isolated_session, register_functions, sql_over_views
+from silverline.operators.sql import isolated_session, register_functions, sql_over_views, unknown_functions
 from silverline.sources.csv import CsvDialect, read_csv
 
 CSV_JOB = "transformation-csv"
@@ -201,7 +201,7 @@ def run_spec(spark: SparkSession, spec_text: str, base_dir: str, name: str = "")
     except SpecError as exc:
         return JobResult(name, "invalid", 0, str(exc))
     name = name or spec.name
-    unknown = [f for f in spec.functions if f.lower() not in FUNCTIONS]
+    unknown = unknown_functions(spec.functions)
     if unknown:
         return JobResult(name, "unknown_function", 0, f"unknown function(s) {unknown}")
     own = isolated_session(spark)

@@ -40,6 +40,34 @@ def digest_by_named_function(
     return sql_over_views(spark, {"CLAIMS": tables.claims(spark, tables_dir)}, DIGEST_BY_NAMED_FUNCTION_QUERY)
 
 
+# A user query calling a table function: the losses of each contract as loss events.
+LOSS_EVENTS_QUERY = """
+WITH DAYS AS (
+  SELECT CONTRAT_ID, DATE_OF_LOSS, COUNT(*) AS CLAIM_ROWS, CAST(SUM(AMOUNT) AS DECIMAL(26, 5)) AS TOTAL_AMOUNT
+  FROM CLAIMS WHERE CONTRAT_ID IS NOT NULL AND DATE_OF_LOSS IS NOT NULL GROUP BY CONTRAT_ID, DATE_OF_LOSS)
+SELECT * FROM LOSS_EVENTS(TABLE(DAYS) PARTITION BY CONTRAT_ID ORDER BY DATE_OF_LOSS)
+"""
+
+
+def loss_events(spark: SparkSession, tables_dir: str, functions: tuple[str, ...] = ("LOSS_EVENTS",)) -> DataFrame:
+    """Register the named table functions (an unknown name fails here) and run SQL that calls them."""
+    register_functions(spark, list(functions))
+    return sql_over_views(spark, {"CLAIMS": tables.claims(spark, tables_dir)}, LOSS_EVENTS_QUERY)
+
+
+# Loss events found one after the other, each from the first loss after the one before it.
+LOSS_EVENTS_SQL = """
+WITH RECURSIVE d AS (SELECT CONTRAT_ID AS C, DATE_OF_LOSS AS D, COUNT(*) AS N, SUM(AMOUNT) AS V FROM claims
+                     WHERE CONTRAT_ID IS NOT NULL AND DATE_OF_LOSS IS NOT NULL GROUP BY 1, 2),
+following AS (SELECT a.C, a.D, MIN(b.D) AS NEXT FROM d a JOIN d b ON b.C = a.C AND b.D > a.D + 6 GROUP BY 1, 2),
+e AS (SELECT C, MIN(D) AS D FROM d GROUP BY 1
+      UNION ALL SELECT e.C, f.NEXT FROM e JOIN following f ON f.C = e.C AND f.D = e.D)
+SELECT e.C AS CONTRAT_ID, e.D AS EVENT_FROM, MAX(d.D) AS EVENT_TO, CAST(SUM(d.N) AS BIGINT) AS CLAIM_ROWS,
+       CAST(SUM(d.V) AS DECIMAL(26,5)) AS TOTAL_AMOUNT
+FROM e JOIN d ON d.C = e.C AND d.D BETWEEN e.D AND e.D + 6 GROUP BY 1, 2
+"""
+
+
 def digest_service(claim_id: str) -> str:
     """A per-key lookup answering like a hashing service: the MD4 hex of the id's UTF-8 bytes."""
     return md4_hex_bytes(claim_id.encode("utf-8"))

@@ -57,3 +57,14 @@ def test_views_of_a_query_leave_the_session_as_it_was(spark):
     assert spark.table("MINE").count() == 3
     assert not spark.catalog.tableExists("NEW_NAME")
     spark.catalog.dropTempView("MINE")
+
+
+@pytest.mark.parametrize("tables", ["sf0.01", "odd"])
+def test_a_table_function_groups_losses_into_events(spark, tables):
+    d = data_dir(tables)
+    assert compare(sql_jobs.loss_events(spark, d), duck(d), sql_jobs.LOSS_EVENTS_SQL) is None
+
+
+def test_unknown_table_functions_fail_before_any_work(spark):
+    with pytest.raises(UnknownFunctionError):
+        sql_jobs.loss_events(spark, "/nowhere", functions=("Loss_Events", "loss_causes"))
