@@ -1,4 +1,4 @@
-"""User SQL over named inputs, and named functions it may call: scalar ones and table functions."""
+"""User SQL over named inputs, and named functions it may call: scalar ones, aggregates and table functions."""
 
 from __future__ import annotations
 
@@ -7,6 +7,7 @@ from collections.abc import Iterable, Mapping
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql.functions import udtf
 
+from silverline.functions.fingerprints import fingerprint_total_udf, fingerprint_udf
 from silverline.functions.md4 import md4_udf
 
 
@@ -19,6 +20,13 @@ FUNCTIONS = {
     "generate_nse_id": md4_udf,
 }
 
+# Aggregates a job's SQL may call by name (case-insensitive). Spark hands each a whole group, so
+# SQL applies the first to the rows of one input split at a time and adds the results up with the second.
+AGGREGATES = {
+    "fingerprint": fingerprint_udf,
+    "fingerprint_total": fingerprint_total_udf,
+}
+
 
 @udtf(returnType="CONTRAT_ID BIGINT, EVENT_FROM DATE, EVENT_TO DATE, CLAIM_ROWS BIGINT, TOTAL_AMOUNT DECIMAL(26, 5)")
 class LossEvents:
@@ -58,24 +66,26 @@ TABLE_FUNCTIONS = {
 def register_functions(spark: SparkSession, names: list[str]) -> None:
     """Register the named functions with the session; an unknown name fails before any work.
 
-    They are registered as non-deterministic: user SQL often filters on a
+    Scalar functions are registered as non-deterministic: user SQL often filters on a
     function's result (``WHERE NSE_ID IS NOT NULL``), and Catalyst would
     otherwise copy that filter below the join and evaluate the Python
     function twice. Non-deterministic calls are evaluated once per row.
     """
     unknown = unknown_functions(names)
     if unknown:
-        raise UnknownFunctionError(f"unknown function(s) {unknown}; known: {sorted(FUNCTIONS | TABLE_FUNCTIONS)}")
+        raise UnknownFunctionError(f"unknown function(s) {unknown}; known: {sorted(FUNCTIONS | AGGREGATES | TABLE_FUNCTIONS)}")
     for name in {n.lower() for n in names}:
         if name in TABLE_FUNCTIONS:
             spark.udtf.register(name, TABLE_FUNCTIONS[name])
+        elif name in AGGREGATES:
+            spark.udf.register(name, AGGREGATES[name])
         else:
             spark.udf.register(name, FUNCTIONS[name].asNondeterministic())
 
 
 def unknown_functions(names: Iterable[str]) -> list[str]:
     """Those of ``names`` that are no function a job's SQL may call."""
-    return [n for n in names if n.lower() not in FUNCTIONS and n.lower() not in TABLE_FUNCTIONS]
+    return [n for n in names if n.lower() not in FUNCTIONS | AGGREGATES | TABLE_FUNCTIONS]
 
 
 def isolated_session(spark: SparkSession) -> SparkSession:

@@ -68,6 +68,28 @@ FROM e JOIN d ON d.C = e.C AND d.D BETWEEN e.D AND e.D + 6 GROUP BY 1, 2
 """
 
 
+# A user query calling a named aggregate: rows and claim-id fingerprint of each delivery and recording system.
+# No group is larger than an input split, as the splits' fingerprints add up.
+DELIVERY_FINGERPRINTS_QUERY = """
+WITH PARTS AS (
+  SELECT DELIVERY_DATE, SOURCE_SYSTEM, FINGERPRINT(CLAIM_ID) AS PART
+  FROM CLAIMS GROUP BY DELIVERY_DATE, SOURCE_SYSTEM, SPARK_PARTITION_ID()),
+PRINTS AS (
+  SELECT DELIVERY_DATE, SOURCE_SYSTEM, FINGERPRINT_TOTAL(PART) AS FINGERPRINT FROM PARTS GROUP BY DELIVERY_DATE, SOURCE_SYSTEM),
+ROWS_OF AS (SELECT DELIVERY_DATE, SOURCE_SYSTEM, COUNT(*) AS CLAIM_ROWS FROM CLAIMS GROUP BY DELIVERY_DATE, SOURCE_SYSTEM)
+SELECT r.DELIVERY_DATE, r.SOURCE_SYSTEM, r.CLAIM_ROWS, p.FINGERPRINT
+FROM ROWS_OF r JOIN PRINTS p ON r.DELIVERY_DATE <=> p.DELIVERY_DATE AND r.SOURCE_SYSTEM <=> p.SOURCE_SYSTEM
+"""
+
+
+def delivery_fingerprints(
+    spark: SparkSession, tables_dir: str, functions: tuple[str, ...] = ("FINGERPRINT", "FINGERPRINT_TOTAL")
+) -> DataFrame:
+    """Register the named aggregates (an unknown name fails here) and run SQL that calls them."""
+    register_functions(spark, list(functions))
+    return sql_over_views(spark, {"CLAIMS": tables.claims(spark, tables_dir)}, DELIVERY_FINGERPRINTS_QUERY)
+
+
 def digest_service(claim_id: str) -> str:
     """A per-key lookup answering like a hashing service: the MD4 hex of the id's UTF-8 bytes."""
     return md4_hex_bytes(claim_id.encode("utf-8"))

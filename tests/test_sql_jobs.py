@@ -1,7 +1,9 @@
+from collections import defaultdict
+
 import pytest
 from pyspark.sql import functions as F
 
-from silverline.functions.md4 import md4_hex
+from silverline.functions.md4 import md4_hex, md4_hex_bytes
 from silverline.operators.sql import UnknownFunctionError
 from silverline.plans import sql_jobs
 from tests.conftest import data_dir
@@ -68,3 +70,32 @@ def test_a_table_function_groups_losses_into_events(spark, tables):
 def test_unknown_table_functions_fail_before_any_work(spark):
     with pytest.raises(UnknownFunctionError):
         sql_jobs.loss_events(spark, "/nowhere", functions=("Loss_Events", "loss_causes"))
+
+
+@pytest.mark.parametrize("tables", ["sf0.001", "odd"])
+def test_a_named_aggregate_adds_up_the_digests_of_each_delivery(spark, tables):
+    d = data_dir(tables)
+    rows, sums = defaultdict(int), defaultdict(int)
+    for r in spark.read.parquet(f"{d}/claims.parquet").select("DELIVERY_DATE", "SOURCE_SYSTEM", "CLAIM_ID").collect():
+        group = (r.DELIVERY_DATE, r.SOURCE_SYSTEM)
+        rows[group] += 1
+        sums[group] += int(md4_hex_bytes(r.CLAIM_ID.encode()), 16) if r.CLAIM_ID is not None else 0
+    got = sql_jobs.delivery_fingerprints(spark, d).collect()
+    assert sorted(map(tuple, got), key=repr) == sorted(((*g, rows[g], f"{sums[g] % 2**128:032x}") for g in rows), key=repr)
+
+
+def test_a_fingerprint_depends_on_neither_order_nor_spread(spark):
+    from silverline.operators.sql import register_functions, sql_over_views
+
+    register_functions(spark, ["Fingerprint"])
+    ids = spark.range(1000).select(F.when(F.col("id") % 7 > 0, F.concat(F.lit("CL_"), F.col("id") % 300)).alias("ID"))
+    query = "SELECT FINGERPRINT(ID) AS P FROM IDS"
+    prints = {sql_over_views(spark, {"IDS": df}, query).first().P for df in (ids, ids.orderBy(F.desc("ID")), ids.repartition(5))}
+    assert len(prints) == 1
+    assert prints != {sql_over_views(spark, {"IDS": ids.distinct()}, query).first().P}
+    assert sql_over_views(spark, {"IDS": ids.where("ID IS NULL")}, query).first().P == "0" * 32
+
+
+def test_unknown_aggregates_fail_before_any_work(spark):
+    with pytest.raises(UnknownFunctionError):
+        sql_jobs.delivery_fingerprints(spark, "/nowhere", functions=("FINGERPRINT", "CHECKSUM"))
