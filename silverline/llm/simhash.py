@@ -4,7 +4,8 @@ A text's fingerprint has a bit set where most of its shingles' hashes have it
 set. Equal fingerprints are one entry from the start. Entries are dealt to
 shards by pieces of their bits: two fingerprints that differ in at most k bits
 agree in at least two of k + 2 pieces, so each pair within the distance meets
-in some shard. A shard keeps its entries in BK-trees, where a child hangs at
+in some shard. Where very many agree in the same pieces, their other bits deal
+them further. A shard keeps its entries in BK-trees, where a child hangs at
 its distance from the parent, and a search follows only edges whose distance
 is within the radius. Shards send on one link per entry, not all pairs.
 """
@@ -100,14 +101,40 @@ def _links(shard: pd.DataFrame, radius: int, block: int = 4096) -> pd.DataFrame:
     return pd.DataFrame({"u": prints[linked], "v": prints[label[linked]]})
 
 
+def _pair_masks(bits: list[int], pieces: int) -> list[int]:
+    """A mask, as a signed number, for each two of ``pieces`` equal pieces of the bit positions ``bits``."""
+    cuts = [len(bits) * i // pieces for i in range(pieces + 1)]
+    masks = [sum(1 << b for b in bits[i:j] + bits[k:m]) for (i, j), (k, m) in combinations(zip(cuts, cuts[1:]), 2)]
+    return [m - (1 << 64) if m >> 63 else m for m in masks]
+
+
+def dealt_fingerprints(prints: DataFrame, max_bits: int, bucket_rows: int = 50_000) -> DataFrame:
+    """(print, piece, bits): the buckets of every fingerprint, so that each two within ``max_bits`` share one.
+
+    A bucket holds fingerprints that agree in two pieces. One of more than
+    ``bucket_rows`` is dealt again by pieces of its other bits, by the same
+    rule, so no pair is lost. At 2 bits that leaves 16 bits free, so no bucket
+    holds more than 65,536 fingerprints, however alike the texts are.
+    """
+    pieces = max_bits + 2
+    masks = _pair_masks(list(range(64)), pieces)
+    dealt = prints.select("print", F.posexplode(F.array(*[F.col("print").bitwiseAND(F.lit(m)) for m in masks])).alias("piece", "bits"))
+    large = durable(dealt.groupBy("piece", "bits").count().where(F.col("count") > bucket_rows).select("piece", "bits", F.lit(True).alias("large")))
+    if large.isEmpty():
+        return dealt
+    others = [_pair_masks([b for b in range(64) if not m >> b & 1], pieces) for m in masks]
+    finer = F.array(*[F.array(*[F.lit(m | o) for o in rest]) for m, rest in zip(masks, others)])
+    dealt = durable(spread_lookup(dealt, large, ["piece", "bits"], F.xxhash64("print")))
+    again = dealt.where("large").select("print", "piece", F.posexplode(finer[F.col("piece")]).alias("part", "mask"))
+    again = again.select("print", ((F.col("piece") + 1) * len(masks) + F.col("part")).alias("piece"), F.col("print").bitwiseAND(F.col("mask")).alias("bits"))
+    return dealt.where("large IS NULL").select("print", "piece", "bits").union(again)
+
+
 def linked_fingerprints(prints: DataFrame, max_bits: int, shard_rows: int = 50_000) -> DataFrame:
     """Links (u, v) that connect all distinct fingerprints ``print`` which differ in ``max_bits`` bits or fewer."""
-    pieces, shards = max_bits + 2, max(1, prints.count() // shard_rows)
-    edges = [round(64 * i / pieces) for i in range(pieces + 1)]
-    masks = [sum(((1 << edges[i + 1]) - (1 << edges[i])) for i in pair) for pair in combinations(range(pieces), 2)]
-    signed = [m - (1 << 64) if m >> 63 else m for m in masks]
-    dealt = prints.select("print", F.posexplode(F.array(*[F.col("print").bitwiseAND(F.lit(m)) for m in signed])).alias("piece", "bits"))
-    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("piece", "bits"), F.lit(shards * len(masks))))
+    dealt = dealt_fingerprints(prints, max_bits, shard_rows)
+    shards = dealt.count() // shard_rows + 1
+    dealt = dealt.withColumn("shard", F.pmod(F.xxhash64("piece", "bits"), F.lit(shards)))
 
     def links(shard: pd.DataFrame) -> pd.DataFrame:
         return _links(shard, max_bits)

@@ -3,7 +3,7 @@ import random
 import xxhash
 
 from silverline.llm.components import connected_components
-from silverline.llm.simhash import fingerprint, linked_fingerprints, near_duplicates
+from silverline.llm.simhash import dealt_fingerprints, fingerprint, linked_fingerprints, near_duplicates
 
 SCHEMA = "doc_id long, text string, fingerprint string, print int"
 
@@ -48,6 +48,21 @@ def test_shard_trees_lose_no_link(spark):
     assert {p: got.get(p, p) for p in prints} == expected and len(set(expected.values())) < len(prints)
 
 
+def test_fingerprints_that_agree_in_half_their_bits_are_dealt_further_without_losing_a_link(spark):
+    rng = random.Random(8)
+    same, prints = rng.getrandbits(32) << 32, set()
+    for _ in range(400):
+        low = rng.getrandbits(32)
+        for _ in range(rng.choice([1, 1, 2, 12])):
+            low ^= sum(1 << b for b in rng.sample(range(32), rng.randint(0, 3)))
+            prints.add((same | low) - (1 << 64) if same >> 63 else same | low)
+    table = spark.createDataFrame([(p,) for p in prints], "print long")
+    assert dealt_fingerprints(table, 2, 100).groupBy("piece", "bits").count().agg({"count": "max"}).first()[0] <= 100 < len(prints)
+    expected = components(prints, lambda a, b: ((a ^ b) % 2**64).bit_count() <= 2)
+    got = {r.node: r.root for r in connected_components(linked_fingerprints(table, 2, shard_rows=100)).collect()}
+    assert {p: got.get(p, p) for p in prints} == expected and len(set(expected.values())) < len(prints)
+
+
 def test_long_chains_and_stars_are_joined(spark):
     edges = [(i, i + 1) for i in range(100, 160)] + [(500, i) for i in range(501, 900)] + [(7, 7), (3, 900), (900, 3)]
     got = {r.node: r.root for r in connected_components(spark.createDataFrame(edges, "u long, v long")).collect()}
