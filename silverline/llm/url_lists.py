@@ -2,7 +2,7 @@
 
 A list is a log of dated entries that add or remove a host, or a host with
 the start of a path. Each entry is in force until the next one for the same
-value. An as-of join by value and time finds the entries that cover a capture.
+value. An as-of join gives each capture the last entry before it, carried forward in time.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.window import Window
 
-from silverline.llm.support import durable, spread_lookup
+from silverline.llm.support import durable, shuffle_partitions, spread_lookup
 
 HOST = r"(?i)^[a-z][a-z0-9+.-]*://(?:[^/?#@]*@)?([^/?#:@]+)"
 PATH = r"^[^:]+://[^/?#]*([^?#]*)"
@@ -45,6 +45,35 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
     )
 
 
+def entries_in_force(asked: DataFrame, intervals: DataFrame) -> DataFrame:
+    """(row, list, value) for each of ``asked`` (row, value, fetched) and each list with an interval of the value at that time.
+
+    Intervals of one list and value don't overlap, so only the last one begun
+    can be in force. It is carried forward within days, each of which starts
+    with the interval begun last before it. A capture thus meets one interval per
+    list, however long the history, and a busy value's day is shared by many tasks.
+    """
+    series = ["list", "value"]
+    lists = intervals.groupBy("value").agg(F.collect_set("list").alias("lists"))
+    listed = spread_lookup(asked, lists, ["value"], F.xxhash64("row"), "inner").select("row", "fetched", "value", F.explode("lists").alias("list"))
+    salts = max(8, shuffle_partitions(asked.sparkSession))
+    listed = durable(listed.withColumns({"day": F.date_trunc("day", "fetched"), "salt": F.pmod(F.xxhash64("row"), F.lit(salts))}))
+
+    begun = intervals.select(*series, F.struct("valid_from", "valid_to").alias("interval"))
+    in_days = begun.withColumn("day", F.date_trunc("day", "interval.valid_from"))
+    days = listed.select(*series, "day").distinct()
+    until = Window.partitionBy(*series).orderBy("time")
+    before = begun.withColumn("time", F.col("interval.valid_from")).unionByName(days.withColumn("time", F.col("day")), allowMissingColumns=True)
+    before = before.withColumn("interval", F.last("interval", ignorenulls=True).over(until)).where("day IS NOT NULL AND interval IS NOT NULL")
+    known = before.select(*series, "day", "interval").union(in_days.select(*series, "day", "interval"))
+
+    dealt = listed.select(*series, "day", "salt").distinct().join(known.hint("merge"), [*series, "day"])
+    events = listed.withColumn("time", F.col("fetched")).unionByName(dealt.withColumn("time", F.col("interval.valid_from")), allowMissingColumns=True)
+    carried = F.last("interval", ignorenulls=True).over(Window.partitionBy(*series, "day", "salt").orderBy("time"))
+    met = events.withColumn("interval", carried).where("row IS NOT NULL AND interval IS NOT NULL")
+    return met.where("interval.valid_to IS NULL OR fetched < interval.valid_to").select("row", *series)
+
+
 def filter_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page_id", url_col: str = "url", fetched_col: str = "fetched") -> DataFrame:
     """One row per row of ``captures``: ``id_col``, url, fetched, blocked and matched (the "list:value" in force at the fetch).
 
@@ -53,9 +82,7 @@ def filter_captures(captures: DataFrame, entries: DataFrame, id_col: str = "page
     """
     rows = durable(captures.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).alias("id"), F.col(url_col).alias("url"), F.col(fetched_col).alias("fetched")))
     asked = rows.where(F.col("fetched").isNotNull()).select("row", "fetched", F.explode(url_values(F.col("url"))).alias("value"))
-    # one host may have most captures: its few intervals go to all tasks that hold some of them
-    met = spread_lookup(asked, validity_intervals(entries), ["value"], F.xxhash64("row"), "inner")
-    met = met.where((F.col("fetched") >= F.col("valid_from")) & (F.col("valid_to").isNull() | (F.col("fetched") < F.col("valid_to"))))
+    met = entries_in_force(asked, validity_intervals(entries))
     met = met.groupBy("row").agg(F.array_sort(F.collect_set(F.concat_ws(":", "list", "value"))).alias("matched"))
     none = F.array().cast("array<string>")
     return rows.join(met.hint("merge"), "row", "left").select(

@@ -1,7 +1,7 @@
 import random
 from datetime import datetime, timedelta
 
-from silverline.llm.url_lists import filter_captures
+from silverline.llm.url_lists import entries_in_force, filter_captures
 
 CAPTURES, ENTRIES = "page_id long, url string, fetched timestamp, value string, row int", "list string, value string, action string, dated timestamp, url string"
 DAY0 = datetime(2024, 1, 1)
@@ -46,6 +46,27 @@ def test_entries_may_end_in_a_slash(spark):
         assert sorted(r.page_id for r in got if r.blocked) == hits
 
 
+def test_a_long_history_does_not_multiply_a_busy_hosts_captures(spark):
+    hours = 10_000
+    entries = [("one", "busy.example", "remove" if i % 3 == 2 else "add", DAY0 + timedelta(hours=i), "") for i in range(hours)]
+    captures = [(i, "http://busy.example/", DAY0 + timedelta(minutes=37 * i), "", 0) for i in range(20_000)]
+    got = filter_captures(spark.createDataFrame(captures, CAPTURES), spark.createDataFrame(entries, ENTRIES))
+    last = hours - 1
+    expected = {i for i, *_ in captures if min(37 * i // 60, last) % 3 != 2}
+    assert {r.page_id for r in got.where("blocked").collect()} == expected and 0 < len(expected) < len(captures)
+
+
+def test_every_capture_meets_only_the_last_interval_begun(spark):
+    rng = random.Random(2)
+    marks = sorted(rng.sample(range(5000), 400))
+    intervals = [("one", "v", DAY0 + timedelta(minutes=a), DAY0 + timedelta(minutes=b)) for a, b in zip(marks[::2], marks[1::2])]
+    intervals.append(("two", "v", DAY0 + timedelta(minutes=100), None))
+    asked = [(i, "v", DAY0 + timedelta(minutes=i)) for i in range(5100)]
+    got = entries_in_force(spark.createDataFrame(asked, "row long, value string, fetched timestamp"), spark.createDataFrame(intervals, "list string, value string, valid_from timestamp, valid_to timestamp"))
+    expected = sorted((i, name) for i, _, at in asked for name, _, start, end in intervals if start <= at and (end is None or at < end))
+    assert sorted((r.row, r.list) for r in got.collect()) == expected
+
+
 def test_no_rows(spark):
     captures, entries = spark.createDataFrame([], CAPTURES), spark.createDataFrame([], ENTRIES)
     assert filter_captures(captures, entries).count() == 0
