@@ -53,12 +53,14 @@ def near_ids(ids: DataFrame, known: DataFrame) -> DataFrame:
 
     Two numbers are one error apart only if leaving out at most one digit of
     each can make them equal. So both sides are joined on such shortened
-    forms, a dozen per id, and only those that meet are compared.
+    forms, a dozen per id, and only those that meet are compared. Spark takes
+    the forms to be as small as the ids and would send them all to every task;
+    the join is told to shuffle them instead.
     """
     def forms(df: DataFrame, name: str) -> DataFrame:
         return df.toDF(name).distinct().withColumn("FORM", F.explode(_with_one_character_less(F.col(name).cast("string"))))
 
-    met = forms(ids, "ID").join(forms(known, "NEAR_ID"), "FORM").select("ID", "NEAR_ID").distinct()
+    met = forms(ids, "ID").join(forms(known, "NEAR_ID").hint("merge"), "FORM").select("ID", "NEAR_ID").distinct()
     return met.where(F.levenshtein(F.col("ID").cast("string"), F.col("NEAR_ID").cast("string")) == 1)
 
 
@@ -68,15 +70,16 @@ def likely_contracts(claims: DataFrame, contracts: DataFrame) -> DataFrame:
     NEAR_IDS counts the contract ids one typing error away, COVERING_IDS those
     of them that covered the loss date; PROPOSED_ID is the covering one if
     there is just one. All is worked out once per contract id and loss date.
+    Contracts are always shuffled to the joins: there may be too many to send to every task.
     """
     known = contracts.where(F.col("CONTRACT_ID").isNotNull()).select("CONTRACT_ID").distinct()
     orphans = claims.where(F.col("CONTRAT_ID").isNotNull())
-    orphans = orphans.join(known, F.col("CONTRAT_ID") == F.col("CONTRACT_ID"), "left_anti")
+    orphans = orphans.join(known.hint("merge"), F.col("CONTRAT_ID") == F.col("CONTRACT_ID"), "left_anti")
     near = near_ids(orphans.select("CONTRAT_ID"), known)
     counts = near.groupBy(F.col("ID").alias("CONTRAT_ID")).agg(F.count(F.lit(1)).alias("NEAR_IDS"))
     asked = orphans.where(F.col("DATE_OF_LOSS").isNotNull()).select(F.col("CONTRAT_ID").alias("ID"), F.col("DATE_OF_LOSS").alias("LOST")).distinct()
     periods = contracts.select(F.col("CONTRACT_ID").alias("NEAR_ID"), "INSURED_PERIOD_FROM", "INSUDRED_PERIOD_TO").distinct()
-    covering = asked.join(near, "ID").join(periods, "NEAR_ID").where("LOST BETWEEN INSURED_PERIOD_FROM AND INSUDRED_PERIOD_TO")
+    covering = asked.join(near, "ID").join(periods.hint("merge"), "NEAR_ID").where("LOST BETWEEN INSURED_PERIOD_FROM AND INSUDRED_PERIOD_TO")
     covering = covering.select("ID", "LOST", "NEAR_ID").distinct().groupBy("ID", "LOST")
     covering = covering.agg(F.count(F.lit(1)).alias("COVERING_IDS"), F.min("NEAR_ID").alias("PROPOSED_ID"))
     found = orphans.join(counts, "CONTRAT_ID", "left").join(
