@@ -15,6 +15,10 @@ from pyspark.sql.types import StringType
 from silverline.functions.md4 import md4_hex_array
 
 
+# Texts digested at a time; a digest's working memory is many times its text.
+TEXTS_AT_A_TIME = 10_000
+
+
 def sum_of_hex(numbers: pa.Array) -> str:
     """The sum modulo 2^128 of numbers of 32 hex digits; NULLs are left out."""
     digits = "".join(numbers.drop_null().to_pylist())
@@ -25,7 +29,8 @@ def sum_of_hex(numbers: pa.Array) -> str:
 
 @arrow_udf(StringType())
 def fingerprint_udf(texts: pa.Array) -> str:
-    return sum_of_hex(md4_hex_array(texts))
+    parts = [sum_of_hex(md4_hex_array(texts.slice(i, TEXTS_AT_A_TIME))) for i in range(0, len(texts), TEXTS_AT_A_TIME)]
+    return sum_of_hex(pa.array(parts, pa.string()))
 
 
 @arrow_udf(StringType())

@@ -69,11 +69,11 @@ FROM e JOIN d ON d.C = e.C AND d.D BETWEEN e.D AND e.D + 6 GROUP BY 1, 2
 
 
 # A user query calling a named aggregate: rows and claim-id fingerprint of each delivery and recording system.
-# No group is larger than an input split, as the splits' fingerprints add up.
+# A group is at most 2^17 consecutive rows of an input split, however large the split, as their fingerprints add up.
 DELIVERY_FINGERPRINTS_QUERY = """
 WITH PARTS AS (
   SELECT DELIVERY_DATE, SOURCE_SYSTEM, FINGERPRINT(CLAIM_ID) AS PART
-  FROM CLAIMS GROUP BY DELIVERY_DATE, SOURCE_SYSTEM, SPARK_PARTITION_ID()),
+  FROM CLAIMS GROUP BY DELIVERY_DATE, SOURCE_SYSTEM, SHIFTRIGHT(MONOTONICALLY_INCREASING_ID(), 17)),
 PRINTS AS (
   SELECT DELIVERY_DATE, SOURCE_SYSTEM, FINGERPRINT_TOTAL(PART) AS FINGERPRINT FROM PARTS GROUP BY DELIVERY_DATE, SOURCE_SYSTEM),
 ROWS_OF AS (SELECT DELIVERY_DATE, SOURCE_SYSTEM, COUNT(*) AS CLAIM_ROWS FROM CLAIMS GROUP BY DELIVERY_DATE, SOURCE_SYSTEM)

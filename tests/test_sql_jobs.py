@@ -1,9 +1,12 @@
+import tracemalloc
 from collections import defaultdict
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from silverline.functions.md4 import md4_hex, md4_hex_bytes
+from silverline.functions.fingerprints import fingerprint_udf
+from silverline.functions.md4 import md4_hex, md4_hex_array, md4_hex_bytes
 from silverline.operators.sql import UnknownFunctionError
 from silverline.plans import sql_jobs
 from tests.conftest import data_dir
@@ -99,3 +102,15 @@ def test_a_fingerprint_depends_on_neither_order_nor_spread(spark):
 def test_unknown_aggregates_fail_before_any_work(spark):
     with pytest.raises(UnknownFunctionError):
         sql_jobs.delivery_fingerprints(spark, "/nowhere", functions=("FINGERPRINT", "CHECKSUM"))
+
+
+def test_a_large_group_is_fingerprinted_in_little_memory():
+    ids = pa.array([f"CL_{i}" for i in range(100_000)])
+    tracemalloc.start()
+    try:
+        got = fingerprint_udf.func(ids)
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert got == f"{sum(int(d, 16) for d in md4_hex_array(ids).to_pylist()) % 2**128:032x}"
+    assert peak < 30_000_000
