@@ -174,7 +174,10 @@ def stage_decisions(
 
 
 def _numbered(paired: DataFrame, batch_col: str, values: Sequence[Any]) -> DataFrame:
-    """Rows of ``paired`` in one of the batches ``values``, with the batch's place in that list."""
+    """Rows of ``paired`` in one of the batches ``values``, with the batch's place in that list.
+
+    The filter repeats what the join does, but Spark applies it to the claims before they are paired.
+    """
     schema = StructType([StructField("_VALUE", paired.schema[batch_col].dataType), StructField(BATCH_NO, IntegerType())])
     order = paired.sparkSession.createDataFrame([(v, i) for i, v in enumerate(values)], schema)
     return paired.join(order, F.col(batch_col) == F.col("_VALUE"), "inner").drop("_VALUE")
@@ -183,6 +186,7 @@ def _numbered(paired: DataFrame, batch_col: str, values: Sequence[Any]) -> DataF
 def load_batches(
     spark: SparkSession,
     paired: DataFrame,
+    paired = paired.where(F.col(batch_col).isin(list(values)))
     target_path: str,
     batch_col: str,
     *,

@@ -5,9 +5,11 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
+from silverline import paths
 from silverline.functions.columns import day_start_utc
 from silverline.operators.transactions import claims_to_transactions, keyed_pairs, pair_claims_with_contracts
 from silverline.operators.merge import read_target
+from silverline.plans import loads
 from silverline.plans.loads import (
     committed_values,
     failed_batches,
@@ -323,3 +325,11 @@ def test_file_by_file_csv_load_equals_a_sequential_merge(spark):
         keys |= {r[:3] for r in new}
     got = Counter(tuple(_norm(v) for v in r) for r in delivery_jobs.csv_deliveries_to_transactions(spark, d).collect())
     assert got == target
+
+
+def test_only_the_claims_of_pending_deliveries_are_paired(spark, scratch, capsys):
+    claims, contracts = frames(spark)
+    claims.write.parquet(f"{scratch}/claims")
+    paired = pair_claims_with_contracts(spark.read.parquet(f"{scratch}/claims"), contracts, keep=("DELIVERY_DATE",))
+    loads._numbered(paired, "DELIVERY_DATE", loads.batch_values(claims, "DELIVERY_DATE")[:2]).explain()
+    assert "In(DELIVERY_DATE" in capsys.readouterr().out
