@@ -31,7 +31,8 @@ A batch that pairs a claim whose number token is unusable fails. With
 ``on_failure="stop"`` it and all later batches are not loaded and earlier
 ones stay; with ``"skip"`` only that batch is left out and later batches go
 on. With ``"skip"``, a batch that pairs no rows at all also fails (an empty
-result is not loaded).
+result is not loaded), and all batches are published together: one stored
+plan decides them all, so they may be moved in any order and many at a time.
 """
 
 from __future__ import annotations
@@ -39,6 +40,7 @@ from __future__ import annotations
 import json
 import uuid
 from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import date, datetime, timezone
 from typing import Any
@@ -64,6 +66,7 @@ from silverline.schemas import TRANSACTION_KEYS, TRANSACTIONS_SCHEMA
 COMMITS = LOADS
 STAGED = "_staged"
 PUBLISHING = "_publishing"
+TOGETHER = "_publishing_together"
 WITHDRAWN = "_withdrawn"
 PUBLISHED = "batch-"
 BATCH_NO = "BATCH_NO"
@@ -72,6 +75,9 @@ BAD = "BAD"
 # Largest number of rows in one published file.
 ROWS_PER_FILE = 1_000_000
 
+# Batches moved into the target at the same time when many are published together.
+MOVES_AT_ONCE = 16
+
 
 @dataclass
 class BatchResult:
@@ -180,13 +186,13 @@ def _numbered(paired: DataFrame, batch_col: str, values: Sequence[Any]) -> DataF
     """
     schema = StructType([StructField("_VALUE", paired.schema[batch_col].dataType), StructField(BATCH_NO, IntegerType())])
     order = paired.sparkSession.createDataFrame([(v, i) for i, v in enumerate(values)], schema)
+    paired = paired.where(F.col(batch_col).isin(list(values)))
     return paired.join(order, F.col(batch_col) == F.col("_VALUE"), "inner").drop("_VALUE")
 
 
 def load_batches(
     spark: SparkSession,
     paired: DataFrame,
-    paired = paired.where(F.col(batch_col).isin(list(values)))
     target_path: str,
     batch_col: str,
     *,
@@ -269,6 +275,7 @@ def load_batches(
         companions = beside(staged.where(~F.col(BAD)).drop(BAD), target) if beside is not None else {}
         published = [n for n in paths.list_names(spark, target_path) if n.startswith(PUBLISHED)]
         place = max((int(n.split("-")[1]) for n in published), default=0)
+        together = {} if on_failure == "skip" and before_publish is None else None
         for v in pending:
             status = refused.get(v) or ("failed" if counts.get((number[v], True)) else None)
             if status:
@@ -280,7 +287,7 @@ def load_batches(
             inserts = counts.get((number[v], False), 0)
             if before_publish is not None:
                 before_publish(v)
-            half_published = True
+            half_published = together is None
             record = {"batch": v.isoformat() if isinstance(v, date) else str(v), "rows_inserted": inserts}
             moves = []
             if inserts:
@@ -290,9 +297,19 @@ def load_batches(
                 moves = [(staged_batch, f"{target_path.rstrip('/')}/{record['folder']}")]
             if number[v] in companions:
                 moves.append(companions[number[v]])
-            _publish(spark, target_path, run, v, moves, record | (commit_note or {}))
-            half_published = False
+            if together is None:
+                _publish(spark, target_path, run, v, moves, record | (commit_note or {}))
+                half_published = False
+            else:
+                together[_marker_name(v)] = _plan(moves, record | (commit_note or {}))
             report.batches.append(BatchResult(v, inserts, "loaded" if inserts else "nothing_new"))
+        if together:
+            half_published = True
+            paths.write_marker(
+                spark, f"{target_path}/{COMMITS}/{run}/{TOGETHER}/{uuid.uuid4().hex}.json", json.dumps(together)
+            )
+            _finish_plans(spark, target_path, run, together)
+            half_published = False
     finally:
         # The folder of a batch stopped halfway stays for the next load to finish. Everything
         # else in the folder was made by this call and is either moved or not needed.
@@ -301,6 +318,10 @@ def load_batches(
     return report
 
 
+def _plan(moves: Sequence[tuple[str, str]], record: dict) -> dict:
+    return {"moves": moves, "record": record | {"committed_at": datetime.now(timezone.utc).isoformat()}}
+
+
 def _publish(
     spark: SparkSession, target_path: str, run: str, value: Any, moves: Sequence[tuple[str, str]], record: dict
 ) -> None:
@@ -309,7 +330,7 @@ def _publish(
     The plan is stored first; from then on the batch is decided, and
     ``finish_publishing`` completes it after a stop.
     """
-    plan = {"moves": moves, "record": record | {"committed_at": datetime.now(timezone.utc).isoformat()}}
+    plan = _plan(moves, record)
     if moves:
         paths.write_marker(
             spark, f"{target_path}/{COMMITS}/{run}/{PUBLISHING}/{_marker_name(value)}", json.dumps(plan)
@@ -323,6 +344,11 @@ def _finish_plan(spark: SparkSession, target_path: str, run: str, marker: str, p
     paths.write_marker(spark, f"{target_path}/{COMMITS}/{run}/{marker}", json.dumps(plan["record"]))
 
 
+def _finish_plans(spark: SparkSession, target_path: str, run: str, plans: Mapping[str, dict]) -> None:
+    with ThreadPoolExecutor(MOVES_AT_ONCE) as pool:
+        list(pool.map(lambda marker: _finish_plan(spark, target_path, run, marker, plans[marker]), plans))
+
+
 def finish_publishing(spark: SparkSession, target_path: str) -> None:
     """Complete every batch whose load stopped between its rename into the target and its commit."""
     for run in paths.list_names(spark, f"{target_path}/{COMMITS}"):
@@ -333,6 +359,11 @@ def finish_publishing(spark: SparkSession, target_path: str) -> None:
         for marker in paths.list_names(spark, plans):
             if marker.endswith(".json") and marker not in done:
                 _finish_plan(spark, target_path, run, marker, json.loads(paths.read_text(spark, f"{plans}/{marker}")))
+        shared = f"{target_path}/{COMMITS}/{run}/{TOGETHER}"
+        for name in paths.list_names(spark, shared):
+            if name.endswith(".json"):
+                planned = json.loads(paths.read_text(spark, f"{shared}/{name}"))
+                _finish_plans(spark, target_path, run, {m: p for m, p in planned.items() if m not in done})
 
 
 def commit_record(spark: SparkSession, target: str, run: str, value: Any) -> dict | None:

@@ -333,3 +333,32 @@ def test_only_the_claims_of_pending_deliveries_are_paired(spark, scratch, capsys
     paired = pair_claims_with_contracts(spark.read.parquet(f"{scratch}/claims"), contracts, keep=("DELIVERY_DATE",))
     loads._numbered(paired, "DELIVERY_DATE", loads.batch_values(claims, "DELIVERY_DATE")[:2]).explain()
     assert "In(DELIVERY_DATE" in capsys.readouterr().out
+
+
+def test_batches_published_together_are_completed_after_a_stop(spark, scratch, monkeypatch):
+    claims, contracts = frames(spark)
+    paired = keyed_pairs(pair_claims_with_contracts(claims, contracts, keep=("DELIVERY_DATE",)))
+    stamp = F.lit(dt.datetime(2024, 1, 1))
+
+    def load(name):
+        path = f"{scratch}/{name}"
+        return load_batches(spark, paired, path, "DELIVERY_DATE", system_timestamp=stamp, on_failure="skip"), path
+
+    whole, expected = load("whole")
+    move = paths.move
+    moved = []
+
+    def stop_after_one(spark, source, destination):
+        if moved:
+            raise OSError("stopped")
+        moved.append(source)
+        move(spark, source, destination)
+
+    monkeypatch.setattr(loads, "MOVES_AT_ONCE", 1)
+    monkeypatch.setattr(paths, "move", stop_after_one)
+    with pytest.raises(OSError):
+        load("stopped")
+    monkeypatch.setattr(paths, "move", move)
+    again, path = load("stopped")
+    assert again.skipped_committed == len(whole.batches) > 2
+    assert rows(spark, path) == rows(spark, expected)
