@@ -8,10 +8,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from datetime import date
+from math import ceil
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from silverline.operators.skew import ROWS_PER_TASK
+
 
 def claim_history(claims: DataFrame) -> DataFrame:
     """Each claim id's versions with the period in which each was the known one.
@@ -21,6 +24,8 @@ def claim_history(claims: DataFrame) -> DataFrame:
     carry it until the id's next delivery (NULL when there is none). A
     version that comes back later gets a new row; versions that differ
     within one delivery each have their own. Rows without an id are left out.
+    The claims are counted first and dealt over so many tasks that each can
+    sort its share in little memory, however many claims there are.
     """
     version = [c for c in claims.columns if c not in ("CLAIM_ID", "DELIVERY_DATE")]
     by_date = Window.partitionBy("CLAIM_ID").orderBy("DELIVERY_DATE")
@@ -28,6 +33,7 @@ def claim_history(claims: DataFrame) -> DataFrame:
     by_version = Window.partitionBy("CLAIM_ID", *version).orderBy("_NO")
     return (
         claims.where(F.col("CLAIM_ID").isNotNull())
+        .repartition(max(1, ceil(claims.count() / ROWS_PER_TASK)), "CLAIM_ID")
         .distinct()
         .withColumn("_NO", F.dense_rank().over(by_date))
         .withColumn("_NEXT", F.min("DELIVERY_DATE").over(following))

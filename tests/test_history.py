@@ -3,7 +3,7 @@ import random
 from collections import Counter
 from decimal import Decimal
 
-from silverline.operators import history
+from silverline.operators import development, history
 
 
 def test_top_k_with_ties_matches_brute_force_with_a_hot_group(spark):
@@ -100,3 +100,9 @@ def test_latest_claim_version_keeps_distinct_rows_of_the_last_delivery(spark):
     )
     got = Counter(tuple(r) for r in history.latest_claim_version(df).collect())
     assert got == Counter({("CL_1", 2, d2): 1, ("CL_1", 3, d2): 1, ("cl_1", 9, d1): 1})
+
+
+def test_more_claims_are_dealt_over_more_tasks(spark, monkeypatch, capsys):
+    monkeypatch.setattr(development, "ROWS_PER_TASK", 10)
+    development.claim_history(spark.range(101).selectExpr("'CL_' || id AS CLAIM_ID", "DATE'2021-01-31' AS DELIVERY_DATE", "id AS AMOUNT")).explain()
+    assert ", 11), REPARTITION_BY_NUM" in capsys.readouterr().out
