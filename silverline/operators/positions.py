@@ -21,8 +21,9 @@ def positions_by_batch(transactions: DataFrame, batch: str) -> DataFrame:
     FIRST_LOSS, LAST_LOSS and LAST_LOADED are the extremes so far. Batches
     are in the order of ``batch``, an integer column, which the result keeps.
     """
-    # a large contract's rows are spread by claim before they are summed up per contract
-    claims = transactions.groupBy(*CONTRACT, "NSE_ID", batch).agg(
+    # a large contract's rows are spread by claim before they are summed up per contract;
+    # all of a claim's batches meet in one task, so the rows move only once
+    claims = transactions.repartition(*CONTRACT, "NSE_ID").groupBy(*CONTRACT, "NSE_ID", batch).agg(
         F.count(F.lit(1)).alias("N"),
         F.sum("CONFORMED_VALUE").alias("VALUE"),
         F.min("BUSINESS_DATE").alias("FIRST_LOSS"),

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from silverline import paths
 from silverline.operators.merge import read_target
+from silverline.operators.positions import positions_by_batch
 from silverline.plans.gold import contract_positions, load_with_positions
 from silverline.plans.loads import seed_target
 from silverline.plans.transaction_jobs import positions_of_loaded_contracts
@@ -94,3 +95,10 @@ def test_positions_of_the_shared_tables_equal_a_fresh_calculation(spark, scratch
     expected = afresh(map(tuple, read_target(spark, f"{scratch}/target").collect()))
     assert Counter(tuple(map(_norm, r)) for r in got.collect()) == Counter(tuple(map(_norm, r)) for r in expected)
     assert got.agg(F.sum("TRANSACTIONS")).first()[0] == read_target(spark, f"{scratch}/target").count()
+
+
+def test_transactions_move_once_to_be_summed_up_per_claim(spark, capsys):
+    rows = spark.createDataFrame([], TRANSACTIONS_SCHEMA).withColumn("NO", F.lit(1))
+    positions_by_batch(rows.union(rows), "NO").explain()
+    moves = [line for line in capsys.readouterr().out.splitlines() if "Exchange" in line and "NSE_ID" in line]
+    assert len(moves) <= 1
