@@ -79,6 +79,15 @@ def test_first_claims_keep_one_row_per_id_from_its_first_delivery(spark):
     assert first.select(*cols).exceptAll(claims.select(*cols)).count() == 0
 
 
+def test_the_seen_claim_ids_are_kept_on_disk(spark, scratch):
+    claims, _ = frames(spark)
+    _deliveries(spark, claims, f"{scratch}/arrivals")
+    before = {k: spark.conf.get(k, None) for k in streams.DISK_STATE}
+    query = streams.stream_first_claims(spark, f"{scratch}/arrivals", f"{scratch}/out", f"{scratch}/ckpt")
+    assert any(k.startswith("rocksdb") for k in query.lastProgress["stateOperators"][0]["customMetrics"])
+    assert {k: spark.conf.get(k, None) for k in streams.DISK_STATE} == before
+
+
 def test_work_dirs_live_under_the_checkpoint_folder(spark):
     assert paths.fresh_dir(spark, "x").startswith(paths.checkpoint_root(spark))
 
