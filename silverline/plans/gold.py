Contract positions: sum up a new gold table together with its first load

Symptom: gold_contract_positions read and shuffled the whole transactions target twice when the gold table was new, once for its starting positions and once more for the contracts that the deliveries changed.
Evidence: on the larger check input the two passes took 72 of 150 task CPU seconds and 363 of 738 MB shuffled; the second one also joined the target to the list of changed contracts.
Fix: a new gold table gets its starting positions from the same pass that works out those of the deliveries. An existing table still works out only contracts with new transactions.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1276 -> 1021 s, shuffle 9.14 -> 7.88 GB, spill 0.00 -> 0.00 GB, read 3.11 -> 2.27 GB, longest task 11 -> 11 s, peak JVM execution memory of a task 906 -> 906 MB; at 6 GB of input CPU 5300 -> 4155 s, shuffle 55.42 -> 47.60 GB, spill 0.22 -> 0.58 GB, read 18.66 -> 13.65 GB, longest task 17 -> 17 s, peak JVM execution memory of a task 1040 -> 1040 MB; with hot keys, at 1 GB of input CPU 1207 -> 1200 s, shuffle 9.10 -> 7.96 GB, spill 0.00 -> 0.00 GB, read 3.12 -> 2.29 GB, longest task 10 -> 18 s, peak JVM execution memory of a task 906 -> 872 MB.

@@ -19,6 +19,9 @@ from silverline.operators.positions import CONTRACT, newest_positions, positions
 from silverline.plans.loads import BATCH_NO, STAGED, LoadReport, finish_publishing, incremental_load
 from silverline.schemas import TRANSACTIONS_SCHEMA
 
+# Batch number of the transactions that the target held before the load.
+BEFORE = -1
+
 
 def _same_contract(left: DataFrame, right: DataFrame):
     """Whether the contracts are equal, NULL being a value like others."""
@@ -31,30 +34,37 @@ def load_with_positions(
     """Load the claims deliveries insert-only and keep the gold positions at ``gold_path`` current.
 
     A new gold table starts with the positions of everything the target
-    holds. From then on every load of the target must go through here, or the
-    positions fall behind. ``options`` are those of ``incremental_load``. A load stopped between a
+    holds, worked out in one pass with those of the first load. From then on
+    every load of the target must go through here, or the positions fall
+    behind. ``options`` are those of ``incremental_load``. A load stopped between a
     delivery's transactions and its positions is completed by the next one.
     """
     finish_publishing(spark, target_path)
     gold = gold_path.rstrip("/")
     before = open_or_create(spark, target_path, TRANSACTIONS_SCHEMA, options.get("table_format", "parquet"))
     work = f"{gold}/{LOADS}/{STAGED}/{uuid.uuid4().hex}"
-    if not paths.has_data_files(spark, gold):
-        start = positions_by_batch(before.withColumn(BATCH_NO, F.lit(-1)), BATCH_NO).drop(BATCH_NO)
-        start.write.parquet(f"{work}/start")
-        paths.move(spark, f"{work}/start", f"{gold}/start")
+    new = not paths.has_data_files(spark, gold)
 
     def positions(staged: DataFrame, target: DataFrame) -> dict[int, tuple[str, str]]:
-        changed = staged.select(*CONTRACT).distinct()
-        touched = target.join(changed, _same_contract(target, changed), "left_semi").withColumn(BATCH_NO, F.lit(-1))
-        found = positions_by_batch(touched.unionByName(staged), BATCH_NO).where(F.col(BATCH_NO) >= 0)
+        held = target
+        if not new:
+            changed = staged.select(*CONTRACT).distinct()
+            held = target.join(changed, _same_contract(target, changed), "left_semi")
+        found = positions_by_batch(held.withColumn(BATCH_NO, F.lit(BEFORE)).unionByName(staged), BATCH_NO)
+        if not new:
+            found = found.where(F.col(BATCH_NO) > BEFORE)
         found.hint("rebalance", BATCH_NO).write.partitionBy(BATCH_NO).parquet(f"{work}/batches")
-        folders = [n for n in paths.list_names(spark, f"{work}/batches") if n.startswith(f"{BATCH_NO}=")]
-        return {
-            int(n.split("=")[1]): (f"{work}/batches/{n}", f"{gold}/positions-{uuid.uuid4().hex[:12]}") for n in folders
-        }
+        names = [n for n in paths.list_names(spark, f"{work}/batches") if n.startswith(f"{BATCH_NO}=")]
+        folders = {int(n.split("=")[1]): f"{work}/batches/{n}" for n in names}
+        if BEFORE in folders:
+            paths.move(spark, folders.pop(BEFORE), f"{gold}/start")
+        return {n: (folder, f"{gold}/positions-{uuid.uuid4().hex[:12]}") for n, folder in folders.items()}
 
     report = incremental_load(spark, claims, contracts, target_path, beside=positions, **options)
+    if not paths.has_data_files(spark, gold):  # no delivery was pending, or there are no transactions at all
+        start = positions_by_batch(before.withColumn(BATCH_NO, F.lit(BEFORE)), BATCH_NO).drop(BATCH_NO)
+        start.write.parquet(f"{work}/start")
+        paths.move(spark, f"{work}/start", f"{gold}/start")
     paths.remove_own(spark, work)  # kept when the load stops, as the next one may publish from it
     return report
 

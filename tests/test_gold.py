@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from silverline import paths
 from silverline.operators.merge import read_target
 from silverline.operators.positions import positions_by_batch
+from silverline.plans import gold as gold_plans
 from silverline.plans.gold import contract_positions, load_with_positions
 from silverline.plans.loads import seed_target
 from silverline.plans.transaction_jobs import positions_of_loaded_contracts
 from silverline.schemas import TRANSACTIONS_SCHEMA
 from tests.conftest import data_dir
 from tests.oracle import _norm
-from tests.test_loads import D, START, frames
+from tests.test_loads import D, START, claim, frames
 
 
 def afresh(transactions):
@@ -64,6 +65,26 @@ def test_only_contracts_with_new_transactions_are_worked_out_again(spark, scratc
     assert read_target(spark, gold).count() == before + 1
 
 
+def test_a_new_table_is_summed_up_together_with_the_first_load(spark, scratch, monkeypatch):
+    claims, contracts = frames(spark)
+    target, gold = start(spark, scratch)
+    sums = []
+    monkeypatch.setattr(gold_plans, "positions_by_batch", lambda *a: sums.append(a) or positions_by_batch(*a))
+    load_with_positions(spark, claims, contracts, target, gold)
+    got, expected = both(spark, target, gold)
+    assert got == expected and len(sums) == 1
+
+
+@pytest.mark.parametrize("deliveries", [0, 1, None])
+def test_an_empty_target_gets_a_gold_table_too(spark, scratch, deliveries):
+    claims, contracts = frames(spark, extra=[claim("CL_x", 2, D[1])])  # the second delivery fails
+    target, gold = f"{scratch}/target", f"{scratch}/gold"
+    for some in (claims.where(F.col("DELIVERY_DATE") == D[1]), claims):
+        load_with_positions(spark, some, contracts, target, gold, max_deliveries=deliveries)
+        got, expected = both(spark, target, gold)
+        assert got == expected
+
+
 @pytest.mark.parametrize("stop_at", [1, 2, 3, 4])
 def test_a_stopped_load_is_completed_by_the_next(spark, scratch, monkeypatch, stop_at):
     claims, contracts = frames(spark)
