@@ -51,7 +51,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, IntegerType, StructField, StructType
 
 from silverline import paths
-from silverline.functions.columns import day_start_utc
+from silverline.functions.columns import claim_number_or_null, day_start_utc
 from silverline.functions.md4 import md4_hex
 from silverline.operators.conform import conform_to_schema
 from silverline.operators.merge import FILE_FORMATS, LOADS, new_key_rows, open_or_create, read_target
@@ -455,9 +455,9 @@ def withdraw_delivery(
     """Take a loaded delivery out of an insert-only target, as if it had never been loaded.
 
     Its folder is moved out of the table in one step and stays among the
-    target's load records. Then the later deliveries that ``run`` has loaded
-    are merged again: only rows come in whose key the withdrawn delivery had
-    held, each with its own delivery's SYSTEM_TIMESTAMP. A stopped withdrawal
+    target's load records. Then the claims of later deliveries that ``run`` has
+    loaded are merged again where the withdrawn delivery had held their key,
+    each with its own delivery's SYSTEM_TIMESTAMP. A stopped withdrawal
     is completed by calling it again. Withdrawing a delivery twice, or one
     that was never loaded, changes nothing.
     """
@@ -469,21 +469,36 @@ def withdraw_delivery(
     aside = f"{root}/{COMMITS}/{WITHDRAWN}"
     if not paths.exists(spark, f"{aside}/{_marker_name(delivery)}"):
         paths.write_marker(spark, f"{aside}/{_marker_name(delivery)}", "{}")
+    freed = []
     for name in paths.list_names(spark, f"{root}/{COMMITS}"):
         # after earlier withdrawals, rows of this delivery may have come in later
         record = commit_record(spark, target_path, name, delivery) if name == run or name.startswith(again) else None
-        if record and record.get("folder") and paths.exists(spark, f"{root}/{record['folder']}"):
-            paths.move(spark, f"{root}/{record['folder']}", f"{aside}/{record['folder']}")
+        if record and record.get("folder"):
+            freed.append(f"{aside}/{record['folder']}")
+            if paths.exists(spark, f"{root}/{record['folder']}"):
+                paths.move(spark, f"{root}/{record['folder']}", freed[-1])
     withdrawn = paths.list_names(spark, aside)
     later = [d for d in loaded if d > delivery and _marker_name(d) not in withdrawn]
-    return incremental_load(
-        spark,
-        claims.where(F.col("DELIVERY_DATE").isin(later)),
-        contracts,
-        target_path,
-        run=again + delivery.isoformat(),
-        table_format=table_format,
+    if not freed or not later:
+        return LoadReport(target_path, again + delivery.isoformat())
+    keys = spark.read.format(table_format).load(freed).select("CONTRACT_SOURCE_SYSTEM_ID", "SOURCE_SYSTEM_ID")
+    held = (F.col("CONTRAT_ID") == keys["CONTRACT_SOURCE_SYSTEM_ID"]) & (
+        claim_number_or_null("CLAIM_ID") == keys["SOURCE_SYSTEM_ID"]
     )
+    # few claims are left, and the load reads them several times
+    waiting = f"{root}/{COMMITS}/{STAGED}/{uuid.uuid4().hex}"
+    try:
+        claims.where(F.col("DELIVERY_DATE").isin(later)).join(keys, held, "left_semi").write.parquet(waiting)
+        return incremental_load(
+            spark,
+            spark.read.parquet(waiting),
+            contracts,
+            target_path,
+            run=again + delivery.isoformat(),
+            table_format=table_format,
+        )
+    finally:
+        paths.remove_own(spark, waiting)
 
 
 def seed_target(spark: SparkSession, source: DataFrame, target_path: str, table_format: str = "parquet") -> str:

@@ -228,6 +228,16 @@ def test_withdrawn_deliveries_are_as_if_never_loaded(spark, scratch):
     assert rows(spark, path) == Counter(START)
 
 
+def test_a_withdrawal_merges_only_claims_whose_key_it_freed(spark, scratch):
+    # CL_1 and RX_2 came again a delivery later; CL_02 names the number of CL_2 on its contract
+    claims, contracts = frames(spark, extra=[claim("CL_02", 2, D[3]), claim("CL_1", 3, D[3]), claim("CL_x", 99, D[3])])
+    path = fresh_target(spark, scratch)
+    incremental_load(spark, claims, contracts, path)
+    report = withdraw_delivery(spark, claims, contracts, path, D[0])
+    assert [(b.batch, b.rows_inserted) for b in report.batches] == [(D[1], 3), (D[3], 0)]
+    assert rows(spark, path) == brute_force(spark, claims.where(F.col("DELIVERY_DATE") != D[0]), contracts, START)
+
+
 def test_orc_target_holds_the_same_rows(spark, scratch):
     claims, contracts = frames(spark)
     path = f"{scratch}/orc"
