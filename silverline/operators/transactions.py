@@ -84,10 +84,15 @@ def pair_claims_with_contracts(
     ).drop("_PAIR_ID")
 
 
-def hot_contracts(spark: SparkSession, claims: DataFrame, min_share: float = 0.001) -> DataFrame | None:
-    """The contract ids whose claims are too many for one task, with their salt buckets."""
+def hot_contracts(
+    spark: SparkSession, claims: DataFrame, min_share: float = 0.001, total: int | None = None
+) -> DataFrame | None:
+    """The contract ids whose claims are too many for one task, with their salt buckets.
+
+    ``total`` is the number of claims with an id, when already counted.
+    """
     ids = claims.where(F.col("CLAIM_ID").isNotNull()).select(F.col("CONTRAT_ID"))
-    return hot_key_buckets(spark, ids, "CONTRAT_ID", min_share)
+    return hot_key_buckets(spark, ids, "CONTRAT_ID", min_share, total=total)
 
 
 def keyed_pairs(paired: DataFrame) -> DataFrame:

@@ -190,6 +190,18 @@ def _numbered(paired: DataFrame, batch_col: str, values: Sequence[Any]) -> DataF
     return paired.join(order, F.col(batch_col) == F.col("_VALUE"), "inner").drop("_VALUE")
 
 
+def _with_pairs(
+    paired: DataFrame, batch_col: str, pending: Sequence[Any], staged: set[int], keys: Sequence[str]
+) -> list[Any]:
+    """The ``pending`` batches that pair rows; ``staged`` has the places of those with rows to insert.
+
+    Without ``keys`` every paired row is inserted. With them, a batch may hold only rows that the target has.
+    """
+    quiet = [v for i, v in enumerate(pending) if i not in staged]
+    old = batch_values(paired.where(F.col(batch_col).isin(quiet)), batch_col) if quiet and keys else []
+    return [v for v in pending if v not in quiet or v in old]
+
+
 def load_batches(
     spark: SparkSession,
     paired: DataFrame,
@@ -203,6 +215,7 @@ def load_batches(
     keys: Sequence[str] = TRANSACTION_KEYS,
     before_publish: Callable[[Any], None] | None = None,
     batches: Sequence[Any] | None = None,
+    candidates: Sequence[Any] | None = None,
     commit_note: dict | None = None,
     table_format: str = "parquet",
     beside: Callable[[DataFrame, DataFrame], Mapping[int, tuple[str, str]]] | None = None,
@@ -214,6 +227,9 @@ def load_batches(
     restart continues). ``before_publish`` is called when a batch's rows are
     written but not yet visible in the target. ``batches`` lists every
     batch when some may pair no rows at all (they are reported ``empty``).
+    ``candidates`` lists them too, but those that pair no rows are left out, as if
+    they had not been listed; it saves pairing all rows only to find the batches.
+    It is not used with ``max_batches`` or ``on_failure="skip"``.
     ``commit_note`` is stored in each commit marker (for example the stream
     micro-batch that committed the batch). ``table_format`` is the target's
     format, one of ``FILE_FORMATS``. ``beside`` keeps another table in step: it
@@ -225,6 +241,8 @@ def load_batches(
         raise ValueError("on_failure must be 'stop' or 'skip'")
     if table_format not in FILE_FORMATS:
         raise ValueError(f"ordered loads publish files; the target's format must be one of {FILE_FORMATS}")
+    if on_failure == "skip" or batches is not None or max_batches is not None:
+        candidates = None  # a limit counts only batches that pair rows
     finish_publishing(spark, target_path)
     target = open_or_create(spark, target_path, TRANSACTIONS_SCHEMA, table_format)
     done = committed_batches(spark, target_path, run)
@@ -240,7 +258,8 @@ def load_batches(
         values = sorted(batches) if batches is not None else sorted(v for v in stats if v is not None)
     else:
         stats = {}
-        values = sorted(batches) if batches is not None else batch_values(paired, batch_col)
+        known = batches if batches is not None else candidates
+        values = sorted(known) if known is not None else batch_values(paired, batch_col)
 
     pending = [v for v in values if _marker_name(v) not in done]
     report.skipped_committed = len(values) - len(pending)
@@ -272,6 +291,8 @@ def load_batches(
         )
         staged = spark.read.schema(decisions.schema).format(table_format).load(staged_path)
         counts = {(r[BATCH_NO], r[BAD]): int(r["count"]) for r in staged.groupBy(BATCH_NO, BAD).count().collect()}
+        if candidates is not None:
+            pending = _with_pairs(paired, batch_col, pending, {n for n, _ in counts}, keys)
         companions = beside(staged.where(~F.col(BAD)).drop(BAD), target) if beside is not None else {}
         published = [n for n in paths.list_names(spark, target_path) if n.startswith(PUBLISHED)]
         place = max((int(n.split("-")[1]) for n in published), default=0)
@@ -395,7 +416,8 @@ def incremental_load(
     With ``balance_hot_contracts`` the claims of very large contracts are
     salted across tasks in the join (one extra count per contract id).
     """
-    hot = hot_contracts(spark, claims) if balance_hot_contracts else None
+    sizes = dict(claims.where(F.col("CLAIM_ID").isNotNull()).groupBy("DELIVERY_DATE").count().collect())
+    hot = hot_contracts(spark, claims, total=sum(sizes.values())) if balance_hot_contracts else None
     paired = keyed_pairs(pair_claims_with_contracts(claims, contracts, keep=("DELIVERY_DATE",), hot=hot))
     return load_batches(
         spark,
@@ -408,6 +430,7 @@ def incremental_load(
         max_batches=max_deliveries,
         keys=keys,
         before_publish=before_publish,
+        candidates=[d for d in sizes if d is not None],
         table_format=table_format,
         beside=beside,
     )

@@ -205,6 +205,24 @@ def test_a_redelivered_claim_replaces_its_earlier_rows(spark, scratch):
     assert set(seeds) <= files < set(read_target(spark, path).inputFiles())
 
 
+def test_deliveries_are_found_without_pairing_their_claims(spark, scratch, monkeypatch):
+    claims, contracts = frames(spark, extra=[claim("CL_8", 1, None)])
+    path = fresh_target(spark, scratch)
+    monkeypatch.setattr(loads, "batch_values", lambda *a: pytest.fail("claims are paired only to list deliveries"))
+    assert [b.batch for b in replacing_load(spark, claims, contracts, path).batches] == D
+
+
+@pytest.mark.parametrize("load", [incremental_load, replacing_load])
+def test_a_delivery_without_known_contracts_is_loaded_once_they_are_there(spark, scratch, load):
+    late = dt.date(2021, 5, 31)
+    claims, contracts = frames(spark, extra=[claim("CL_8", 99, late)])
+    path = fresh_target(spark, scratch)
+    assert [b.batch for b in load(spark, claims, contracts, path).batches] == D
+    more = spark.createDataFrame([*CONTRACTS, ("South", 99, "Direct", None, None, None)], CONTRACTS_SCHEMA)
+    report = load(spark, claims, more, path)
+    assert [(b.batch, b.rows_inserted) for b in report.batches] == [(late, 1)] and report.skipped_committed == 4
+
+
 def test_a_failing_delivery_replaces_nothing(spark, scratch):
     claims, contracts = frames(spark, extra=[claim("CL_x", 2, D[2])])
     path = fresh_target(spark, scratch)
